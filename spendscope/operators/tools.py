@@ -12,19 +12,23 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import ratio, round_half_even, round_half_up
 
-_IS_DECISION = F.col("event_type") == F.lit("decision")
-_IS_RESULT = F.col("event_type") == F.lit("result")
+def _is_decision():
+    return F.col("event_type") == F.lit("decision")
+
+
+def _is_result():
+    return F.col("event_type") == F.lit("result")
 
 
 def tool_popularity(tools: DataFrame) -> DataFrame:
     """Per tool: all events, decisions accepted and rejected, results and successes."""
     return tools.groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.count_if(_IS_DECISION).alias("decisions"),
-        F.count_if(_IS_DECISION & (F.col("decision") == F.lit("accept"))).alias("accepted"),
-        F.count_if(_IS_DECISION & (F.col("decision") == F.lit("reject"))).alias("rejected"),
-        F.count_if(_IS_RESULT).alias("results"),
-        F.count_if(_IS_RESULT & F.col("success")).alias("successes"),
+        F.count_if(_is_decision()).alias("decisions"),
+        F.count_if(_is_decision() & (F.col("decision") == F.lit("accept"))).alias("accepted"),
+        F.count_if(_is_decision() & (F.col("decision") == F.lit("reject"))).alias("rejected"),
+        F.count_if(_is_result()).alias("results"),
+        F.count_if(_is_result() & F.col("success")).alias("successes"),
     ).orderBy(F.desc("total_events"), "tool_name")
 
 
@@ -42,7 +46,7 @@ FROM tool_facts GROUP BY tool_name ORDER BY total_events DESC, tool_name
 
 def tool_success_rates(tools: DataFrame) -> DataFrame:
     """Result rows per tool: count, successes, percentage to 1 decimal, halves up."""
-    g = tools.where(_IS_RESULT).groupBy("tool_name").agg(
+    g = tools.where(_is_result()).groupBy("tool_name").agg(
         F.count(F.lit(1)).alias("total_results"),
         F.count_if(F.col("success")).alias("successes"),
     )
@@ -63,7 +67,7 @@ GROUP BY tool_name ORDER BY success_rate, tool_name
 def tool_durations(tools: DataFrame) -> DataFrame:
     """Result rows with a duration per tool: executions, mean and maximum duration."""
     return (
-        tools.where(_IS_RESULT & F.col("duration_ms").isNotNull())
+        tools.where(_is_result() & F.col("duration_ms").isNotNull())
         .groupBy("tool_name")
         .agg(
             F.count(F.lit(1)).alias("executions"),
@@ -124,7 +128,7 @@ def tool_efficiency(tools: DataFrame) -> DataFrame:
     The duration and success figures both come from the result rows, so one
     aggregation stands in for joining the two per-tool tables.
     """
-    g = tools.where(_IS_RESULT).groupBy("tool_name").agg(
+    g = tools.where(_is_result()).groupBy("tool_name").agg(
         F.count("duration_ms").alias("executions"),
         F.coalesce(F.avg("duration_ms"), F.lit(0.0)).alias("avg_duration_ms"),
         F.coalesce(F.max("duration_ms"), F.lit(0).cast("bigint")).alias("max_duration_ms"),
@@ -190,7 +194,7 @@ def tool_usage_by_practice(tools: DataFrame, staff: DataFrame) -> DataFrame:
     Results are counted per (email, tool) first, so the join to staff sees
     one row per user and tool rather than one per event.
     """
-    per_user = tools.where(_IS_RESULT).groupBy("user_email", "tool_name").agg(F.count(F.lit(1)).alias("n"))
+    per_user = tools.where(_is_result()).groupBy("user_email", "tool_name").agg(F.count(F.lit(1)).alias("n"))
     joined = per_user.join(staff.select(F.col("email").alias("user_email"), "practice"), "user_email", "inner")
     return (
         joined.groupBy("tool_name", "practice")
@@ -210,7 +214,7 @@ GROUP BY t.tool_name, s.practice ORDER BY usage_count DESC, t.tool_name, s.pract
 def decision_source_distribution(tools: DataFrame) -> DataFrame:
     """Decision rows per (decision_source, decision), nulls as their own value."""
     return (
-        tools.where(_IS_DECISION)
+        tools.where(_is_decision())
         .groupBy("decision_source", "decision")
         .agg(F.count(F.lit(1)).alias("count"))
         .orderBy(F.desc("count"), "decision_source", "decision")
@@ -231,7 +235,7 @@ def decision_source_rollup(tools: DataFrame) -> DataFrame:
     apart from a genuine null decision.
     """
     r = (
-        tools.where(_IS_DECISION)
+        tools.where(_is_decision())
         .rollup("decision_source", "decision")
         .agg(
             F.count(F.lit(1)).alias("count"),
