@@ -59,8 +59,12 @@ def _band(fit: Column, sigma: Column) -> list[Column]:
 
 
 def _future_days(params: DataFrame, horizon: int) -> DataFrame:
-    """The ``horizon`` calendar days after each key's last observed day."""
-    return params.select(
+    """The ``horizon`` calendar days after each key's last observed day.
+
+    A keyless aggregate over no rows still yields one row of nulls; it has
+    no last day and gives no future days.
+    """
+    return params.where(F.col("_last").isNotNull()).select(
         "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")
     ).withColumn("ds", F.date_add("_last", F.col("_step"))).withColumn(
         "_x", F.datediff("ds", "_first").cast("double")
