@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import MONEY_DECIMAL
-from spendscope.operators import approx, costs, errors, forecast, normalize, overview, tools, users, validation
+from spendscope.operators import approx, costs, errors, forecast, normalize, overview, reports, tools, users, validation
 from spendscope.plans import etl
 from spendscope.sources import logs, sinks
 from spendscope.sources.directory import read_employees as _read_employees
@@ -428,3 +428,22 @@ def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:
     return approx.approx_daily_active_users(
         _requests(spark, base), _tools(spark, base), _t(spark, base, "prompt_facts"), _errors(spark, base)
     )
+
+
+# ---- display tables ----------------------------------------------------------
+
+
+def model_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.model_report(costs.model_comparison(_requests(spark, base)))
+
+
+def tool_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.tool_report(tools.tool_overview(_tools(spark, base)))
+
+
+def user_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.user_report(users.user_activity(_staff(spark, base), _sessions(spark, base)))
+
+
+def error_report(spark: SparkSession, base: str) -> DataFrame:
+    return reports.error_report(errors.error_summary(_errors(spark, base)))

@@ -9,7 +9,7 @@ operator against an independent engine.
 
 from __future__ import annotations
 
-from spendscope.operators import costs, errors, forecast, overview, tools, users
+from spendscope.operators import costs, errors, forecast, overview, reports, tools, users
 
 
 def by_query() -> dict[str, str]:
@@ -61,4 +61,8 @@ def by_query() -> dict[str, str]:
         "usage_growth_by_model": forecast.USAGE_GROWTH_BY_MODEL_SQL,
         "forecast_costs": forecast.FORECAST_COSTS_SQL,
         "forecast_costs_by_model": forecast.FORECAST_COSTS_BY_MODEL_SQL,
+        "model_report": reports.MODEL_REPORT_SQL,
+        "tool_report": reports.TOOL_REPORT_SQL,
+        "user_report": reports.USER_REPORT_SQL,
+        "error_report": reports.ERROR_REPORT_SQL,
     }
