@@ -2,7 +2,7 @@
 
 At large scale exact distinct counts and exact quantiles need state that
 grows with the data. These operators keep fixed-size sketches instead
-(HyperLogLog++ registers, quantile summaries) that merge map-side, with error
+(HyperLogLog registers, quantile summaries) that merge map-side, with error
 bounds chosen well inside what each report tolerates.
 """
 
@@ -13,18 +13,26 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import money_sum_decimal
 
-# Relative standard deviation of the distinct-count sketches. 0.005 keeps the
-# usual error four times below a 2% tolerance; 0.01 is five times below 5%.
-DAILY_USERS_RSD = 0.005
-GROUP_USERS_RSD = 0.01
+# Register counts (log2) of the HyperLogLog sketches. A sketch of 2^k
+# registers has a relative standard error near 1.04 / 2^(k/2): 0.4% at 16,
+# five times inside a 2% tolerance, and 0.8% at 14, six times inside 5%.
+# Below a few thousand values the sketch still holds the values themselves
+# and counts exactly.
+DAILY_USERS_LG_K = 16
+GROUP_USERS_LG_K = 14
 # Quantile summary accuracy: rank error at most n / 10000.
 QUANTILE_ACCURACY = 10000
 
 
+def _distinct_estimate(column: str, lg_k: int) -> F.Column:
+    """Estimated distinct count from a HyperLogLog sketch merged map-side."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(column, lg_k))
+
+
 def approx_unique_users_by_practice(requests: DataFrame, staff: DataFrame) -> DataFrame:
     """Per practice request cost with an approximate distinct-user count.
 
-    Counts and cost are exact; ``unique_users`` comes from a HyperLogLog++
+    Counts and cost are exact; ``unique_users`` comes from a HyperLogLog
     sketch of the emails, so the join needs no per-user pre-aggregation.
     """
     joined = requests.select("user_email", "cost_usd").join(
@@ -33,7 +41,7 @@ def approx_unique_users_by_practice(requests: DataFrame, staff: DataFrame) -> Da
     g = joined.groupBy("practice").agg(
         F.count(F.lit(1)).alias("request_count"),
         money_sum_decimal("cost_usd").cast("double").alias("total_cost"),
-        F.approx_count_distinct("user_email", GROUP_USERS_RSD).alias("unique_users"),
+        _distinct_estimate("user_email", GROUP_USERS_LG_K).alias("unique_users"),
     )
     return g.select(
         "practice",
@@ -74,6 +82,6 @@ def approx_daily_active_users(*facts: DataFrame) -> DataFrame:
         union = union.unionByName(p)
     return (
         union.groupBy("date")
-        .agg(F.approx_count_distinct("user_email", DAILY_USERS_RSD).alias("active_users"))
+        .agg(_distinct_estimate("user_email", DAILY_USERS_LG_K).alias("active_users"))
         .orderBy("date")
     )

@@ -175,7 +175,7 @@ def _exact(base: str, sql: str):
     return con.execute(sql).fetchall()
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir", "odd_dir"])
 def test_approx_daily_active_users_within_two_percent(spark, request, folder):
     base = request.getfixturevalue(folder)
     exact = dict(_exact(base, """
@@ -189,7 +189,7 @@ def test_approx_daily_active_users_within_two_percent(spark, request, folder):
         assert abs(got[d] - n) <= 0.02 * n
 
 
-@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+@pytest.mark.parametrize("folder", ["medium_dir", "large_dir", "odd_dir"])
 def test_approx_unique_users_within_five_percent(spark, request, folder):
     base = request.getfixturevalue(folder)
     exact = {r[0]: r for r in _exact(base, """
