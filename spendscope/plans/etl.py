@@ -36,8 +36,8 @@ from spendscope.sources.directory import read_employees
 from spendscope.sources.logs import ingest_counters, unpack_events
 from spendscope.sources.storage import (
     list_children,
-    path_exists,
-    read_text,
+    advance_pointer,
+    read_pointer,
     shared_root,
     write_text_atomically,
 )
@@ -129,8 +129,8 @@ def _snapshots_dir(root: str) -> str:
 
 def current_snapshot(spark: SparkSession, root: str) -> str | None:
     """Folder of the published snapshot under ``root``, or None."""
-    name = read_text(spark, f"{root}/CURRENT")
-    return f"{_snapshots_dir(root)}/{name.strip()}" if name else None
+    name = read_pointer(spark, f"{root}/_current")
+    return f"{_snapshots_dir(root)}/{name}" if name else None
 
 
 def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
@@ -172,8 +172,8 @@ def load_warehouse(
     2. Write the six tables into the new snapshot folder (facts partitioned
        by event date, so date filters prune files).
     3. Check integrity on the written tables. Only when every count is zero
-       is the snapshot marked complete and ``root/CURRENT`` switched to it, as
-       the very last step. A run stopped earlier leaves the previous snapshot
+       is the snapshot marked complete and the pointer ``root/_current``
+       advanced to it, as the very last step. A run stopped earlier leaves the previous snapshot
        current; a rerun writes a fresh snapshot with identical content.
 
     Returns ``table_name, row_count, published`` for the candidate tables.
@@ -197,7 +197,7 @@ def load_warehouse(
     published = not violations
     if published:
         write_text_atomically(spark, f"{snap}/_COMPLETE", snap_name)
-        write_text_atomically(spark, f"{root}/CURRENT", snap_name)
+        advance_pointer(spark, f"{root}/_current", snap_name)
         wh = Warehouse(
             staff=written["employees"],
             sessions=written["sessions"],
@@ -288,7 +288,7 @@ def merge_sessions_incremental(
     The merged table is written as a new version under ``root`` and read
     back; the input table is never modified. A rerun after a stop therefore
     starts again from the same old table and the same lines, and cannot count
-    the new lines twice. The version becomes visible through ``root/CURRENT``
+    the new lines twice. The version becomes visible through ``root/_current``
     only once it is completely written.
     """
     new = derive_sessions(typed_events(lines, prefix), prefix)
@@ -296,12 +296,12 @@ def merge_sessions_incremental(
     version = f"version-{int(time.time())}-{uuid.uuid4().hex[:8]}"
     path = f"{root}/versions/{version}"
     merged.write.mode("overwrite").parquet(path)
-    write_text_atomically(spark, f"{root}/CURRENT", version)
+    advance_pointer(spark, f"{root}/_current", version)
     return spark.read.parquet(path)
 
 
 def snapshot_exists(spark: SparkSession, root: str) -> bool:
-    return path_exists(spark, f"{root}/CURRENT")
+    return read_pointer(spark, f"{root}/_current") is not None
 
 
 def snapshot_names(spark: SparkSession, root: str) -> list[str]:

@@ -1,4 +1,4 @@
-"""Shared storage helpers: the job folder and atomic markers.
+"""Shared storage helpers: the job folder, atomic markers and pointers.
 
 Jobs that write (loads, merges, streams) place their output under the shared
 folder named by ``spark.checkpoint.dir``, so that any executor and any rerun
@@ -9,6 +9,7 @@ same on HDFS, object stores and local disks.
 from __future__ import annotations
 
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import SparkSession
@@ -54,23 +55,48 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def write_text_atomically(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small text file so that readers see the old or the new content.
+def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
+    """Create a small text file that readers see whole or not at all.
 
     The text goes to a unique temporary name beside ``path`` and is renamed
-    over it; on stores without atomic rename the old file is replaced last.
+    to ``path``. An existing file is never replaced: if ``path`` already
+    exists the call leaves it as it is and returns False.
     """
     fs, target = _fs(spark, path)
+    if fs.exists(target):
+        return False
     jvm = spark.sparkContext._jvm
     tmp = jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}.tmp")
-    out = fs.create(tmp, True)
+    out = fs.create(tmp, False)
     try:
         out.write(bytearray(text.encode("utf-8")))
     finally:
         out.close()
-    if fs.exists(target):
-        fs.delete(target, False)
-    fs.rename(tmp, target)
+    moved = bool(fs.rename(tmp, target))
+    if not moved:
+        fs.delete(tmp, False)
+    return moved
+
+
+def advance_pointer(spark: SparkSession, folder: str, value: str, order: int | None = None) -> None:
+    """Append a new entry to the pointer ``folder``; the newest entry is current.
+
+    Entries are named by ``order`` (a batch id, say) or else by the clock,
+    zero-padded so that names sort in time. Nothing is overwritten or removed:
+    switching to a new value adds a file, and a replayed ``order`` finds its
+    entry already written.
+    """
+    key = f"{order:020d}" if order is not None else f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    write_text_atomically(spark, f"{folder}/{key}", value)
+
+
+def read_pointer(spark: SparkSession, folder: str) -> str | None:
+    """Value of the newest entry of the pointer ``folder``, or None."""
+    entries = sorted(n for n in list_children(spark, folder) if n[:1].isdigit() and not n.endswith(".tmp"))
+    if not entries:
+        return None
+    text = read_text(spark, f"{folder}/{entries[-1]}")
+    return text.strip() if text is not None else None
 
 
 def read_text(spark: SparkSession, path: str) -> str | None:

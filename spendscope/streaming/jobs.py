@@ -25,7 +25,7 @@ from spendscope.operators.normalize import (
 from spendscope.operators.validation import DEFAULT_PREFIX, type_attributes, validate_events
 from spendscope.sources.directory import read_employees
 from spendscope.sources.logs import LINE_SCHEMA, ingest_counters
-from spendscope.sources.storage import list_children, read_text, write_text_atomically
+from spendscope.sources.storage import advance_pointer, list_children, read_pointer
 
 _FACTS = {
     "api_requests": extract_api_requests,
@@ -104,7 +104,7 @@ def stream_load_lines(
             previous = spark.read.parquet(f"{state}/batch_id={earlier[-1]}")
             partial = merge_session_partials(previous.unionByName(partial))
         partial.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        write_text_atomically(spark, f"{root}/SESSIONS_VERSION", str(batch_id))
+        advance_pointer(spark, f"{root}/_sessions_version", str(batch_id), order=batch_id)
 
     _run_available(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return stream_table_counts(spark, root)
@@ -114,9 +114,9 @@ def stream_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     """The six tables of a streaming load as they stand now."""
     tables = f"{root}/tables"
     out = {"employees": spark.read.parquet(f"{tables}/employees")}
-    version = read_text(spark, f"{root}/SESSIONS_VERSION")
+    version = read_pointer(spark, f"{root}/_sessions_version")
     if version:
-        out["sessions"] = finish_sessions(spark.read.parquet(f"{root}/state/sessions/batch_id={version.strip()}"))
+        out["sessions"] = finish_sessions(spark.read.parquet(f"{root}/state/sessions/batch_id={version}"))
     for name in _FACTS:
         if _batch_versions(spark, f"{tables}/{name}"):
             out[name] = spark.read.parquet(f"{tables}/{name}")
@@ -137,13 +137,13 @@ def _complete_result(spark: SparkSession, aggregated: DataFrame, root: str) -> D
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
-        write_text_atomically(spark, f"{root}/LATEST", str(batch_id))
+        advance_pointer(spark, f"{root}/_latest", str(batch_id), order=batch_id)
 
     _run_available(aggregated.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/_checkpoint")
-    latest = read_text(spark, f"{root}/LATEST")
+    latest = read_pointer(spark, f"{root}/_latest")
     if latest is None:
         return spark.createDataFrame([], aggregated.schema)
-    return spark.read.parquet(f"{results}/batch_id={latest.strip()}")
+    return spark.read.parquet(f"{results}/batch_id={latest}")
 
 
 def stream_daily_costs(spark: SparkSession, lines: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
