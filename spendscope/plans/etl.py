@@ -72,9 +72,10 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, not-null and parent violations of a set of warehouse tables.
 
     One row per (table_name, rule) of a fixed list, zero counts included.
-    Parent checks are anti joins against the distinct parent keys; the
-    employee side is small and broadcast by the planner when its measured
-    size allows, the session side is joined by shuffle.
+    Parent checks count the rows per key first and anti-join those counts
+    against the distinct parent keys, so a key holding a large share of the
+    rows never crowds one join task. The employee side is broadcast by the
+    planner when its measured size allows.
     """
     employees = tables["employees"]
     sessions = tables["sessions"]
@@ -82,34 +83,36 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     emails = employees.select(F.col("email").alias("_parent_email")).distinct()
     session_ids = sessions.select(F.col("session_id").alias("_parent_session")).distinct()
 
-    def count_of(df: DataFrame) -> F.Column:
-        return df.select(F.count(F.lit(1))).scalar()
-
-    def missing_employee(df: DataFrame) -> F.Column:
-        rows = df.where(F.col("user_email").isNotNull())
-        return count_of(rows.join(emails, rows["user_email"] == emails["_parent_email"], "left_anti"))
-
-    def missing_session(df: DataFrame) -> F.Column:
-        rows = df.where(F.col("session_id").isNotNull())
-        return count_of(rows.join(session_ids, rows["session_id"] == session_ids["_parent_session"], "left_anti"))
+    def orphans(counted: DataFrame, key: str, parents: DataFrame, parent_key: str) -> F.Column:
+        # Rows arrive counted per key, so the anti join sees one row per email
+        # or session however many events a key carries.
+        per_key = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_rows").alias("_rows"))
+        missing = per_key.join(parents, per_key[key] == parents[parent_key], "left_anti")
+        return missing.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
 
+    per_email = employees.groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
+    sessions_by_email = sessions.groupBy("user_email").agg(F.count(F.lit(1)).alias("_rows"))
     required_extra = {"api_requests": "model", "tool_events": "tool_name"}
     checks: list[tuple[str, str, F.Column]] = [
         (
             "employees",
             "duplicate_key",
-            count_of(employees) - count_of(employees.select("email").distinct()),
+            per_email.select(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))).scalar(),
         ),
-        ("sessions", "missing_employee", missing_employee(sessions)),
+        ("sessions", "missing_employee", orphans(sessions_by_email, "user_email", emails, "_parent_email")),
     ]
     for name in _FACT_TABLES:
         df = tables[name]
         null_cond = F.col("session_id").isNull() | F.col("user_email").isNull() | F.col("timestamp").isNull()
         if name in required_extra:
             null_cond = null_cond | F.col(required_extra[name]).isNull()
-        checks.append((name, "null_required", count_of(df.where(null_cond))))
-        checks.append((name, "missing_session", missing_session(df)))
-        checks.append((name, "missing_employee", missing_employee(df)))
+        # One aggregate per fact table feeds all three of its checks.
+        pairs = df.groupBy("session_id", "user_email").agg(
+            F.count(F.lit(1)).alias("_rows"), F.count_if(null_cond).alias("_nulls")
+        )
+        checks.append((name, "null_required", pairs.select(F.coalesce(F.sum("_nulls"), F.lit(0))).scalar()))
+        checks.append((name, "missing_session", orphans(pairs, "session_id", session_ids, "_parent_session")))
+        checks.append((name, "missing_employee", orphans(pairs, "user_email", emails, "_parent_email")))
 
     rows = [
         spark.range(1).select(

@@ -26,8 +26,8 @@ LINE_SCHEMA = T.StructType(
 
 # Surrounding white space of a line, Unicode spaces included.
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
-# JSON's own insignificant white space.
-_JSON_SPACE = " \t\n\r"
+# Any visible character, Unicode included: a line without one is blank.
+_VISIBLE = r"(?U)\S"
 
 
 def read_jsonl_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
@@ -56,8 +56,10 @@ def _is_object_text(text: Column) -> Column:
 
 
 def _strip_line(lines: DataFrame) -> DataFrame:
-    text = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
-    return lines.select("line_id", "file_name", text.alias("_text")).where(F.col("_text") != "")
+    # The blank test stops at the first visible character; only the lines
+    # that pass are stripped, once.
+    kept = lines.where(F.col("line").rlike(_VISIBLE))
+    return kept.select("line_id", "file_name", F.regexp_replace(F.col("line"), _EDGE_SPACE, "").alias("_text"))
 
 
 def _line_document() -> Column:
@@ -89,26 +91,38 @@ def _message_entries(lines: DataFrame) -> DataFrame:
     """All log events of all non-blank lines, outer-exploded.
 
     Each non-blank line yields its events (``pos`` 0..n-1), or one row with a
-    null ``pos`` when it has none or did not parse. The message of each event
-    is parsed inside the generator's input, so filters on the parsed value sit
-    above the generator and never repeat the parse.
+    null ``pos`` when it has none or did not parse. Every event field is read
+    inside the generator's input: the message is parsed once and only
+    ``id``, ``present``, ``parsed``, ``body``, ``attributes`` and
+    ``has_attributes`` leave the generator. Filters above it then refer to
+    plain columns, so the optimizer cannot copy the parse or the attribute
+    map into them, and the message text is not carried further.
     """
     parsed = _strip_line(lines).select("line_id", "file_name", _line_document().alias("_doc"))
     entries = F.expr(
         """
         transform(
           transform(
-            try_variant_get(_doc, '$.logEvents', 'array<variant>'),
-            e -> named_struct('id', try_variant_get(e, '$.id', 'string'),
-                              'message', try_variant_get(e, '$.message', 'string'))),
-          m -> named_struct(
-                 'id', m.id,
-                 'message', m.message,
-                 'doc', CASE
-                          WHEN startswith(trim(BOTH ' \\t\\n\\r' FROM m.message), '{')
-                           AND endswith(trim(BOTH ' \\t\\n\\r' FROM m.message), '}')
-                          THEN try_parse_json(m.message)
-                        END))
+            transform(
+              try_variant_get(_doc, '$.logEvents', 'array<variant>'),
+              e -> named_struct('id', try_variant_get(e, '$.id', 'string'),
+                                'message', try_variant_get(e, '$.message', 'string'))),
+            m -> named_struct(
+                   'id', m.id,
+                   'present', m.message IS NOT NULL AND m.message != '',
+                   'doc', CASE
+                            WHEN startswith(trim(BOTH ' \t\n\r' FROM m.message), '{')
+                             AND endswith(trim(BOTH ' \t\n\r' FROM m.message), '}')
+                            THEN try_parse_json(m.message)
+                          END)),
+          d -> named_struct(
+                 'id', d.id,
+                 'present', d.present,
+                 'parsed', d.doc IS NOT NULL,
+                 'body', CASE WHEN schema_of_variant(variant_get(d.doc, '$.body')) = 'STRING'
+                              THEN variant_get(d.doc, '$.body', 'string') END,
+                 'attributes', try_variant_get(d.doc, '$.attributes', 'map<string,string>'),
+                 'has_attributes', variant_get(d.doc, '$.attributes') IS NOT NULL))
         """
     )
     return parsed.select(
@@ -120,20 +134,24 @@ def _message_entries(lines: DataFrame) -> DataFrame:
 
 
 def _event_columns() -> list[Column]:
-    doc = "_entry.doc"
     return [
         F.col("line_id"),
         F.col("pos"),
         F.col("_entry.id").alias("log_event_id"),
-        F.expr(
-            f"CASE WHEN schema_of_variant(variant_get({doc}, '$.body')) = 'STRING' "
-            f"THEN variant_get({doc}, '$.body', 'string') END"
-        ).alias("body"),
-        F.expr(f"try_variant_get({doc}, '$.attributes', 'map<string,string>')").alias("attributes"),
-        F.expr(f"variant_get({doc}, '$.attributes') IS NOT NULL").alias("has_attributes"),
+        F.col("_entry.body").alias("body"),
+        F.col("_entry.attributes").alias("attributes"),
+        F.col("_entry.has_attributes").alias("has_attributes"),
     ]
 
 
+def _is_event() -> Column:
+    return F.coalesce(F.col("_entry.parsed"), F.lit(False))
+
+
+def _is_bad_message() -> Column:
+    return F.coalesce(F.col("_entry.present") & ~F.col("_entry.parsed"), F.lit(False))
+
+
 def unpack_events(lines: DataFrame) -> DataFrame:
     """One row per telemetry event of every parsed line, in array order.
 
@@ -141,7 +159,7 @@ def unpack_events(lines: DataFrame) -> DataFrame:
     Absent, null or empty messages are skipped; messages that are not a JSON
     object are malformed and give no row. Replayed lines are not collapsed.
     """
-    return _message_entries(lines).where(F.col("_entry.doc").isNotNull()).select(*_event_columns())
+    return _message_entries(lines).where(_is_event()).select(*_event_columns())
 
 
 def ingest_stats(lines: DataFrame) -> DataFrame:
@@ -152,14 +170,10 @@ def ingest_stats(lines: DataFrame) -> DataFrame:
     messages that are not a JSON object.
     """
     first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
-    present = F.col("_entry.message").isNotNull() & (F.col("_entry.message") != "")
     return _message_entries(lines).agg(
         F.count_if(first_of_line).alias("batches"),
-        F.count_if(F.col("_entry.doc").isNotNull()).alias("events"),
-        (
-            F.count_if(first_of_line & ~F.col("_line_parsed"))
-            + F.count_if(present & F.col("_entry.doc").isNull())
-        ).alias("errors"),
+        F.count_if(_is_event()).alias("events"),
+        (F.count_if(first_of_line & ~F.col("_line_parsed")) + F.count_if(_is_bad_message())).alias("errors"),
     )
 
 
@@ -172,14 +186,10 @@ def ingest_counters(lines: DataFrame) -> DataFrame:
     :func:`unpack_events`. Usable on a stream, since it keeps no state.
     """
     first_of_line = F.col("pos").isNull() | (F.col("pos") == 0)
-    present = F.col("_entry.message").isNotNull() & (F.col("_entry.message") != "")
     entries = _message_entries(lines)
     return entries.select(
         *_event_columns(),
         first_of_line.cast("long").alias("batch"),
-        F.col("_entry.doc").isNotNull().cast("long").alias("event"),
-        (
-            (first_of_line & ~F.col("_line_parsed")).cast("long")
-            + (present & F.col("_entry.doc").isNull()).cast("long")
-        ).alias("ingest_error"),
+        _is_event().cast("long").alias("event"),
+        ((first_of_line & ~F.col("_line_parsed")).cast("long") + _is_bad_message().cast("long")).alias("ingest_error"),
     )
