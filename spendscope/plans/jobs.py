@@ -28,7 +28,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return _t(spark, base, "telemetry_lines")
+    return logs.spread_lines(_t(spark, base, "telemetry_lines"))
 
 
 def _validated(spark: SparkSession, base: str) -> DataFrame:

@@ -45,6 +45,23 @@ def read_jsonl_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread a narrowly stored table of lines over the session's cores.
+
+    A Parquet row group is read by one task, so a line table stored as a few
+    large row groups would be parsed by a few tasks. When the scan yields
+    fewer partitions than the default parallelism, the lines are dealt
+    round-robin to that many partitions before the parse; a table that is
+    already read by enough tasks is returned as it is, with no shuffle.
+    """
+    if lines.isStreaming:
+        return lines
+    target = lines.sparkSession.sparkContext.defaultParallelism
+    if lines.rdd.getNumPartitions() >= target:
+        return lines
+    return lines.repartition(target)
+
+
 def _is_object_text(text: Column) -> Column:
     """Cheap shape test: the text starts with ``{`` and ends with ``}``.
 
