@@ -79,27 +79,28 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """
     employees = tables["employees"]
     sessions = tables["sessions"]
-    spark = employees.sparkSession
     emails = employees.select(F.col("email").alias("_parent_email")).distinct()
     session_ids = sessions.select(F.col("session_id").alias("_parent_session")).distinct()
 
-    def orphans(counted: DataFrame, key: str, parents: DataFrame, parent_key: str) -> F.Column:
+    def check(table: str, rule: str, counts: DataFrame, value: F.Column) -> DataFrame:
+        return counts.agg(F.coalesce(value, F.lit(0)).cast("bigint").alias("violation_count")).select(
+            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violation_count"
+        )
+
+    def orphans(table: str, counted: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
         # Rows arrive counted per key, so the anti join sees one row per email
         # or session however many events a key carries.
         per_key = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_rows").alias("_rows"))
         missing = per_key.join(parents, per_key[key] == parents[parent_key], "left_anti")
-        return missing.select(F.coalesce(F.sum("_rows"), F.lit(0))).scalar()
+        rule = "missing_employee" if key == "user_email" else "missing_session"
+        return check(table, rule, missing, F.sum("_rows"))
 
     per_email = employees.groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
     sessions_by_email = sessions.groupBy("user_email").agg(F.count(F.lit(1)).alias("_rows"))
     required_extra = {"api_requests": "model", "tool_events": "tool_name"}
-    checks: list[tuple[str, str, F.Column]] = [
-        (
-            "employees",
-            "duplicate_key",
-            per_email.select(F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))).scalar(),
-        ),
-        ("sessions", "missing_employee", orphans(sessions_by_email, "user_email", emails, "_parent_email")),
+    parts = [
+        check("employees", "duplicate_key", per_email, F.sum(F.col("_rows") - 1)),
+        orphans("sessions", sessions_by_email, "user_email", emails, "_parent_email"),
     ]
     for name in _FACT_TABLES:
         df = tables[name]
@@ -110,19 +111,13 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
         pairs = df.groupBy("session_id", "user_email").agg(
             F.count(F.lit(1)).alias("_rows"), F.count_if(null_cond).alias("_nulls")
         )
-        checks.append((name, "null_required", pairs.select(F.coalesce(F.sum("_nulls"), F.lit(0))).scalar()))
-        checks.append((name, "missing_session", orphans(pairs, "session_id", session_ids, "_parent_session")))
-        checks.append((name, "missing_employee", orphans(pairs, "user_email", emails, "_parent_email")))
+        parts.append(check(name, "null_required", pairs, F.sum("_nulls")))
+        parts.append(orphans(name, pairs, "session_id", session_ids, "_parent_session"))
+        parts.append(orphans(name, pairs, "user_email", emails, "_parent_email"))
 
-    rows = [
-        spark.range(1).select(
-            F.lit(t).alias("table_name"), F.lit(r).alias("rule"), c.cast("bigint").alias("violation_count")
-        )
-        for t, r, c in checks
-    ]
-    out = rows[0]
-    for r in rows[1:]:
-        out = out.unionByName(r)
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
     return out
 
 
@@ -141,12 +136,18 @@ def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFr
 
 
 def _write_table(df: DataFrame, path: str, name: str) -> None:
-    writer = df
+    """Write one warehouse table; facts are partitioned by event date.
+
+    Facts are rebalanced on the date before the write: adaptive execution
+    gathers each date's rows into about one file, and splits a date that is
+    larger than the advisory partition size into several, so neither many
+    tiny files nor one oversized task arise.
+    """
     if name in _FACT_TABLES:
-        writer = df.withColumn("event_date", F.to_date("timestamp"))
-        writer.write.mode("overwrite").partitionBy("event_date").parquet(path)
+        dated = df.withColumn("event_date", F.to_date("timestamp")).hint("rebalance", "event_date")
+        dated.write.mode("overwrite").partitionBy("event_date").parquet(path)
     else:
-        writer.write.mode("overwrite").parquet(path)
+        df.write.mode("overwrite").parquet(path)
 
 
 def staged_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
