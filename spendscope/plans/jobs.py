@@ -132,7 +132,11 @@ def merge_sessions_incremental(spark: SparkSession, base: str) -> DataFrame:
 
 
 def _line_stream(spark: SparkSession, base: str) -> DataFrame:
-    return streams.read_line_stream(spark, base, file_pattern="telemetry_lines.parquet")
+    # The files present now tell whether micro-batches would be read by too
+    # few tasks; if so the stream spreads its lines before parsing.
+    narrow = logs.is_narrow(_t(spark, base, "telemetry_lines"))
+    spread_to = spark.sparkContext.defaultParallelism if narrow else None
+    return streams.read_line_stream(spark, base, file_pattern="telemetry_lines.parquet", spread_to=spread_to)
 
 
 def stream_load_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -54,12 +54,14 @@ def spread_lines(lines: DataFrame) -> DataFrame:
     round-robin to that many partitions before the parse; a table that is
     already read by enough tasks is returned as it is, with no shuffle.
     """
-    if lines.isStreaming:
+    if lines.isStreaming or not is_narrow(lines):
         return lines
-    target = lines.sparkSession.sparkContext.defaultParallelism
-    if lines.rdd.getNumPartitions() >= target:
-        return lines
-    return lines.repartition(target)
+    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
+
+
+def is_narrow(lines: DataFrame) -> bool:
+    """Whether a batch scan of lines yields fewer tasks than the default parallelism."""
+    return lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
 
 
 def _is_object_text(text: Column) -> Column:
