@@ -128,3 +128,25 @@ def test_anomaly_flags_follow_centred_window(spark):
         z = (arr[i] - mean) / max(std, 0.001)
         assert got[d]["z_score"] == pytest.approx(z, rel=1e-6, abs=1e-3)
         assert got[d]["is_anomaly"] == (abs(z) > 2.0)
+
+
+@pytest.mark.parametrize("folder", ["medium_dir", "odd_dir"])
+def test_seasonal_forecast_by_practice_treats_each_practice_alone(spark, request, folder):
+    import duckdb
+
+    base = request.getfixturevalue(folder)
+    rows = duckdb.sql(f"""
+        SELECT s.practice, CAST(r.timestamp AS DATE) AS ds, SUM(CAST(r.cost_usd AS DECIMAL(38,10)))::DOUBLE AS y
+        FROM read_parquet('{base}/request_facts.parquet') r JOIN read_parquet('{base}/staff.parquet') s
+          ON r.user_email = s.email
+        GROUP BY 1, 2 ORDER BY 1, 2""").fetchall()
+    series: dict = {}
+    for practice, ds, y in rows:
+        series.setdefault(practice, []).append((ds, y))
+    expected = []
+    for practice, points in series.items():
+        ds = [d for d, _ in points]
+        y = np.array([v for _, v in points])
+        expected += [r + (practice,) for r in weekday_forecast(ds, y)]
+    got = jobs.seasonal_forecast_by_practice(spark, base).collect()
+    assert_same_rows(got, expected, digits=5)
