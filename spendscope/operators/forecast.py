@@ -287,6 +287,12 @@ SELECT model AS _k, CAST(timestamp AS DATE) AS ds,
 FROM request_facts GROUP BY 1, 2
 """
 
+_PRACTICE_COST_SERIES_SQL = """
+SELECT s.practice AS _k, CAST(r.timestamp AS DATE) AS ds,
+       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS y
+FROM request_facts r JOIN staff s ON r.user_email = s.email GROUP BY 1, 2
+"""
+
 _USER_COST_SERIES_SQL = """
 SELECT user_email AS _k, CAST(timestamp AS DATE) AS ds,
        CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS y
@@ -378,6 +384,7 @@ DETECT_ANOMALIES_SQL = anomalies_sql(_DAILY_COST_SERIES_SQL, None)
 DETECT_ANOMALIES_BY_USER_SQL = anomalies_sql(_USER_COST_SERIES_SQL, "user_email")
 USAGE_GROWTH_SQL = growth_sql(_DAILY_COST_SERIES_SQL, None)
 USAGE_GROWTH_BY_MODEL_SQL = growth_sql(_MODEL_COST_SERIES_SQL, "model")
+USAGE_GROWTH_BY_PRACTICE_SQL = growth_sql(_PRACTICE_COST_SERIES_SQL, "practice")
 ANOMALY_DETAILS_SQL = f"""
 WITH a AS ({DETECT_ANOMALIES_SQL.replace('ORDER BY _k, ds', '')})
 SELECT ds, round_even(y * 100.0, 0) / 100.0 AS y, round_even(rolling_mean * 100.0, 0) / 100.0 AS rolling_mean,

@@ -62,6 +62,11 @@ def validate_events(spark: SparkSession, base: str) -> DataFrame:
     return validation.validation_report(_validated(spark, base))
 
 
+def rejected_events(spark: SparkSession, base: str) -> DataFrame:
+    """Events that fail validation, with the first rule each breaks, for review."""
+    return validation.validation_report(validation.rejected_events(_validated(spark, base))).drop("is_valid")
+
+
 def validation_stats(spark: SparkSession, base: str) -> DataFrame:
     return validation.validation_stats(_validated(spark, base))
 
@@ -409,6 +414,11 @@ def usage_growth_by_model(spark: SparkSession, base: str) -> DataFrame:
     return forecast.usage_growth(_model_series(spark, base), keys=["model"])
 
 
+def usage_growth_by_practice(spark: SparkSession, base: str) -> DataFrame:
+    """Growth figures of daily cost for each staff practice's own series."""
+    return forecast.usage_growth(_practice_series(spark, base), keys=["practice"])
+
+
 def forecast_export(spark: SparkSession, base: str) -> DataFrame:
     """Forecast rows as JSON records, written as JSON lines and read back."""
     records = sinks.json_records(forecast.forecast_costs(_cost_series(spark, base)))

@@ -59,6 +59,7 @@ def by_query() -> dict[str, str]:
         "anomaly_details": forecast.ANOMALY_DETAILS_SQL,
         "usage_growth": forecast.USAGE_GROWTH_SQL,
         "usage_growth_by_model": forecast.USAGE_GROWTH_BY_MODEL_SQL,
+        "usage_growth_by_practice": forecast.USAGE_GROWTH_BY_PRACTICE_SQL,
         "forecast_costs": forecast.FORECAST_COSTS_SQL,
         "forecast_costs_by_model": forecast.FORECAST_COSTS_BY_MODEL_SQL,
         "model_report": reports.MODEL_REPORT_SQL,
