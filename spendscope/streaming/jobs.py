@@ -75,21 +75,51 @@ def _typed_batch(batch: DataFrame, prefix: str) -> DataFrame:
     return type_attributes(validated.withColumnRenamed("error", "reject_reason"), keep=("is_valid", "reject_reason"))
 
 
+def _session_partials_upto(spark: SparkSession, root: str, upto: int) -> DataFrame | None:
+    """Session partials of all batches up to ``upto``: the latest compaction
+    at or before it plus the per-batch deltas written after that compaction.
+    """
+    state = f"{root}/state/sessions"
+    compacted = [v for v in _batch_versions(spark, f"{state}/compacted") if v <= upto]
+    deltas = [v for v in _batch_versions(spark, f"{state}/deltas") if v <= upto]
+    last = compacted[-1] if compacted else -1
+    parts = []
+    if compacted:
+        parts.append(spark.read.parquet(f"{state}/compacted/batch_id={last}"))
+    if any(v > last for v in deltas):
+        # The deltas folder is read as one table partitioned by batch id, so
+        # only the batches after the compaction are scanned.
+        later = spark.read.parquet(f"{state}/deltas").where(
+            (F.col("batch_id") > last) & (F.col("batch_id") <= upto)
+        )
+        parts.append(later.drop("batch_id"))
+    if not parts:
+        return None
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
 def stream_load_lines(
     spark: SparkSession,
     lines: DataFrame,
     directory: DataFrame,
     root: str,
     prefix: str = DEFAULT_PREFIX,
+    compact_every: int = 10,
 ) -> DataFrame:
     """Load a stream of lines into the six warehouse tables, restart-safe.
 
     Per micro-batch: the batch's typed events are staged once; the four fact
-    tables receive the batch's rows; session partial aggregates of the batch
-    are merged into the previous session state, giving a new state version;
-    rejected events are counted. Sessions keep the ordinal of their last
-    event, so the owner stays right across batches. Returns ``table_name,
-    row_count`` of the tables after all available lines are processed.
+    tables receive the batch's rows; the batch's session partial aggregates
+    are written as a delta; rejected events are counted. Every
+    ``compact_every`` batches the deltas are folded into a compacted session
+    state, so a batch writes work in proportion to its own size and readers
+    merge at most ``compact_every`` deltas onto the last compaction. Sessions
+    keep the ordinal of their last event, so the owner stays right across
+    batches. Returns ``table_name, row_count`` of the tables after all
+    available lines are processed.
     """
     tables = f"{root}/tables"
     state = f"{root}/state/sessions"
@@ -105,12 +135,10 @@ def stream_load_lines(
         events.where(~F.col("is_valid")).groupBy("reject_reason").agg(
             F.count(F.lit(1)).alias("event_count")
         ).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
-        partial = session_partials(valid, prefix)
-        earlier = [v for v in _batch_versions(spark, state) if v < batch_id]
-        if earlier:
-            previous = spark.read.parquet(f"{state}/batch_id={earlier[-1]}")
-            partial = merge_session_partials(previous.unionByName(partial))
-        partial.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
+        session_partials(valid, prefix).write.mode("overwrite").parquet(f"{state}/deltas/batch_id={batch_id}")
+        if (batch_id + 1) % compact_every == 0:
+            merged = merge_session_partials(_session_partials_upto(spark, root, batch_id))
+            merged.write.mode("overwrite").parquet(f"{state}/compacted/batch_id={batch_id}")
         advance_pointer(spark, f"{root}/_sessions_version", str(batch_id), order=batch_id)
 
     _run_available(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint")
@@ -123,7 +151,9 @@ def stream_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     out = {"employees": spark.read.parquet(f"{tables}/employees")}
     version = read_pointer(spark, f"{root}/_sessions_version")
     if version:
-        out["sessions"] = finish_sessions(spark.read.parquet(f"{root}/state/sessions/batch_id={version}"))
+        partials = _session_partials_upto(spark, root, int(version))
+        if partials is not None:
+            out["sessions"] = finish_sessions(merge_session_partials(partials))
     for name in _FACTS:
         if _batch_versions(spark, f"{tables}/{name}"):
             out[name] = spark.read.parquet(f"{tables}/{name}")

@@ -38,17 +38,24 @@ def _split_lines(base: str, folder: str, parts: int) -> list[list[dict]]:
     return [rows[i * size:(i + 1) * size] for i in range(parts)]
 
 
-def test_stream_load_survives_restart(spark, small_dir, scratch):
+@pytest.mark.parametrize("compact_every", [2, 10])
+def test_stream_load_survives_restart(spark, small_dir, scratch, compact_every):
     src, root = f"{scratch}/lines", f"{scratch}/load"
-    chunks = _split_lines(small_dir, src, 3)
+    chunks = _split_lines(small_dir, src, 4)
     directory = spark.read.parquet(f"{small_dir}/employee_directory.parquet")
+
+    def run(**options):
+        lines = streams.read_line_stream(spark, src, **options)
+        return streams.stream_load_lines(spark, lines, directory, root, compact_every=compact_every)
+
     _write_lines(src, "part-0", chunks[0])
     _write_lines(src, "part-1", chunks[1])
-    streams.stream_load_lines(spark, streams.read_line_stream(spark, src, max_files_per_trigger=1), directory, root)
+    run(max_files_per_trigger=1)
     _write_lines(src, "part-2", chunks[2])
-    streams.stream_load_lines(spark, streams.read_line_stream(spark, src, max_files_per_trigger=1), directory, root)
+    _write_lines(src, "part-3", chunks[3])
+    run(max_files_per_trigger=1)
     # A run with nothing new must not change anything.
-    counts = streams.stream_load_lines(spark, streams.read_line_stream(spark, src), directory, root)
+    counts = run()
 
     load = Load(small_dir)
     tables = streams.stream_tables(spark, root)
