@@ -85,14 +85,15 @@ def rejected_events(validated: DataFrame) -> DataFrame:
 def validation_stats(validated: DataFrame) -> DataFrame:
     """Counts per error message, plus a null-error row for the valid events.
 
-    Overall totals are attached as scalar subqueries, so no window gathers the
+    Overall totals are sums over the per-message counts, attached as scalar
+    subqueries: the events are aggregated once, and no window gathers the
     (possibly large) set of messages into one task.
     """
     per_error = validated.groupBy("error").agg(F.count(F.lit(1)).alias("event_count"))
-    totals = validated.agg(
-        F.count(F.lit(1)).alias("total_events"),
-        F.count_if(F.col("is_valid")).alias("valid_events"),
-        F.count_if(~F.col("is_valid")).alias("invalid_events"),
+    totals = per_error.agg(
+        F.sum("event_count").alias("total_events"),
+        F.coalesce(F.sum(F.when(F.col("error").isNull(), F.col("event_count"))), F.lit(0)).alias("valid_events"),
+        F.coalesce(F.sum(F.when(F.col("error").isNotNull(), F.col("event_count"))), F.lit(0)).alias("invalid_events"),
     )
     return per_error.select(
         "error",
