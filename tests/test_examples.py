@@ -8,6 +8,7 @@ window, growth halves, forecast floors and concentration measures.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -162,3 +163,38 @@ def test_forecast_degree_by_length_and_floors(spark):
     future = [r for r in falling if r["is_forecast"]]
     assert all(r["yhat"] == 0.0 and r["yhat_lower"] == 0.0 for r in future)
     assert all(r["yhat_upper"] < 0 for r in future)
+
+
+def test_jsonl_files_become_ordered_lines(spark, scratch):
+    from spendscope.sources.logs import read_jsonl_lines, read_log_batches
+
+    # Made-up log files: a valid batch, a blank line, a broken line and a list.
+    folder = f"{scratch}/logs"
+    os.makedirs(folder)
+    with open(f"{folder}/a.jsonl", "w", encoding="utf-8") as f:
+        f.write('{"logEvents": [{"id": "1", "message": "{}"}, {"id": "2", "message": ""}]}\n')
+        f.write("   \n")
+        f.write('{"logEvents": [\n')
+    with open(f"{folder}/b.jsonl", "w", encoding="utf-8") as f:
+        f.write("[]\n")
+        f.write('{"messageType": "CONTROL_MESSAGE"}\n')
+    lines = read_jsonl_lines(spark, folder)
+    got = sorted((r["file_name"].rsplit("/", 1)[-1], r["line"]) for r in lines.collect())
+    assert len(got) == 5 and got[0][0] == "a.jsonl"
+    ids = {(r["file_name"].rsplit("/", 1)[-1], r["line"]): r["line_id"] for r in lines.collect()}
+    assert len(set(ids.values())) == 5
+    batches = sorted((r["parsed"], r["n_log_events"]) for r in read_log_batches(lines).collect())
+    assert batches == [(False, None), (False, None), (True, 0), (True, 2)]
+
+
+def test_directory_csv_binds_columns_by_name(spark, scratch):
+    from spendscope.sources.directory import read_directory_csv, read_employees
+
+    # Made-up directory: columns reordered, one missing, padded values.
+    path = f"{scratch}/staff.csv"
+    with open(path, "w", encoding="utf-8") as f:
+        f.write("level,email,full_name,cost_center,location\n")
+        f.write(" L3 ,\tAna@Example.com ,Ana Lima,cc1,Lisbon\n")
+        f.write("L5,bo@example.com,,cc2,\n")
+    rows = [tuple(r) for r in read_employees(read_directory_csv(spark, path)).collect()]
+    assert sorted(rows) == [("Ana@Example.com", "Ana Lima", "", "L3", "Lisbon"), ("bo@example.com", "", "", "L5", "")]
