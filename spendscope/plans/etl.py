@@ -38,7 +38,6 @@ from spendscope.sources.storage import (
     list_children,
     advance_pointer,
     read_pointer,
-    shared_root,
     write_text_atomically,
 )
 from spendscope.sources.tables import Warehouse
@@ -229,41 +228,51 @@ def etl_run_report(
 ) -> DataFrame:
     """One row of load counts: ingest, validation and rows per output table.
 
-    The lines are parsed once into a reliable checkpoint in the shared folder;
-    every counter, including the session count, is read from that copy.
+    A single pass: every counter is summed per session id (events that form
+    no session fall into one null group, combined map-side), and the per
+    session rows are then summed again. The session count is the number of
+    non-null groups whose last event carries an email, the rule the session
+    table uses, so no copy of the parsed events is needed.
     """
-    shared_root(spark)
     counters = ingest_counters(lines)
     validated = validate_events(counters, prefix).withColumnRenamed("error", "reject_reason")
-    rows = type_attributes(validated, keep=("batch", "event", "ingest_error", "is_valid")).checkpoint(eager=True)
+    rows = type_attributes(validated, keep=("batch", "event", "ingest_error", "is_valid"))
 
     is_event = F.col("event") == 1
     ok = is_event & F.col("is_valid")
+    forms_session = ok & F.col("session_id").isNotNull() & (F.col("session_id") != "")
 
     def body_is(*kinds: str) -> F.Column:
         return F.col("body").isin(*[prefix + k for k in kinds])
 
-    totals = rows.agg(
-        F.sum("batch").alias("batches"),
-        F.sum("event").alias("events"),
-        F.sum("ingest_error").alias("ingest_errors"),
-        F.count_if(ok).alias("valid_events"),
-        F.count_if(is_event & ~F.col("is_valid")).alias("invalid_events"),
-        F.count_if(ok & body_is("api_request")).alias("api_requests"),
-        F.count_if(ok & body_is("tool_decision", "tool_result")).alias("tool_events"),
-        F.count_if(ok & body_is("user_prompt")).alias("user_prompts"),
-        F.count_if(ok & body_is("api_error")).alias("api_errors"),
+    counts = {
+        "batches": F.col("batch"),
+        "events": F.col("event"),
+        "ingest_errors": F.col("ingest_error"),
+        "valid_events": ok.cast("long"),
+        "invalid_events": (is_event & ~F.col("is_valid")).cast("long"),
+        "api_requests": (ok & body_is("api_request")).cast("long"),
+        "tool_events": (ok & body_is("tool_decision", "tool_result")).cast("long"),
+        "user_prompts": (ok & body_is("user_prompt")).cast("long"),
+        "api_errors": (ok & body_is("api_error")).cast("long"),
+    }
+    per_session = rows.groupBy(F.when(forms_session, F.col("session_id")).alias("_session")).agg(
+        *[F.sum(c).alias(name) for name, c in counts.items()],
+        F.max_by("user_email", F.struct("line_id", "pos")).alias("_owner"),
+    )
+    totals = per_session.agg(
+        *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in counts],
+        F.count_if(F.col("_session").isNotNull() & F.col("_owner").isNotNull()).alias("sessions"),
     )
-    sessions = derive_sessions(rows.where(ok), prefix).select(F.count(F.lit(1))).scalar()
     employees = directory.select(F.count(F.lit(1))).scalar()
     return totals.select(
-        F.coalesce(F.col("batches"), F.lit(0)).cast("bigint").alias("batches"),
-        F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"),
-        F.coalesce(F.col("ingest_errors"), F.lit(0)).cast("bigint").alias("ingest_errors"),
+        "batches",
+        "events",
+        "ingest_errors",
         "valid_events",
         "invalid_events",
         employees.alias("employees"),
-        sessions.alias("sessions"),
+        "sessions",
         "api_requests",
         "tool_events",
         "user_prompts",
