@@ -38,6 +38,7 @@ from spendscope.sources.storage import (
     list_children,
     advance_pointer,
     read_pointer,
+    remove_own_folder,
     write_text_atomically,
 )
 from spendscope.sources.tables import Warehouse
@@ -170,8 +171,9 @@ def load_warehouse(
     """Full refresh of the warehouse under ``root``, all or nothing.
 
     1. Parse and validate the lines once; the typed events, with their
-       verdicts, are written to the new snapshot's staging folder and the
-       rejected events are kept beside the tables for review.
+       verdicts, are written to the new snapshot's staging folder (removed
+       once the tables are written) and the rejected events are kept beside
+       the tables for review.
     2. Write the six tables into the new snapshot folder (facts partitioned
        by event date, so date filters prune files).
     3. Check integrity on the written tables. Only when every count is zero
@@ -197,6 +199,9 @@ def load_warehouse(
 
     violations = integrity_violations(written).where(F.col("violation_count") > 0).collect()
     counts = {name: written[name].count() for name in TABLE_NAMES}
+    # The staged copy of every parsed event was only needed to build the
+    # tables; this run wrote it, so it removes it.
+    remove_own_folder(spark, f"{snap}/_staging")
     published = not violations
     if published:
         write_text_atomically(spark, f"{snap}/_COMPLETE", snap_name)

@@ -99,6 +99,17 @@ def read_pointer(spark: SparkSession, folder: str) -> str | None:
     return text.strip() if text is not None else None
 
 
+def remove_own_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job created earlier in the same run.
+
+    Only for a job's own scratch output (a staging copy it no longer needs);
+    never for a path that came from an argument, a setting or the data.
+    """
+    fs, p = _fs(spark, path)
+    if fs.exists(p):
+        fs.delete(p, True)
+
+
 def read_text(spark: SparkSession, path: str) -> str | None:
     """Content of a small text file, or None when it does not exist."""
     fs, p = _fs(spark, path)

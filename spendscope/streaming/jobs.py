@@ -25,7 +25,7 @@ from spendscope.operators.normalize import (
 from spendscope.operators.validation import DEFAULT_PREFIX, type_attributes, validate_events
 from spendscope.sources.directory import read_employees
 from spendscope.sources.logs import LINE_SCHEMA, ingest_counters
-from spendscope.sources.storage import advance_pointer, list_children, read_pointer
+from spendscope.sources.storage import advance_pointer, list_children, read_pointer, remove_own_folder
 
 _FACTS = {
     "api_requests": extract_api_requests,
@@ -140,6 +140,9 @@ def stream_load_lines(
             merged = merge_session_partials(_session_partials_upto(spark, root, batch_id))
             merged.write.mode("overwrite").parquet(f"{state}/compacted/batch_id={batch_id}")
         advance_pointer(spark, f"{root}/_sessions_version", str(batch_id), order=batch_id)
+        # The batch's staged events were written above and are no longer needed;
+        # a replay of the batch stages them again from its input files.
+        remove_own_folder(spark, staging)
 
     _run_available(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint")
     return stream_table_counts(spark, root)
