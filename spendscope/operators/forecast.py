@@ -1,10 +1,15 @@
 """Trend forecasts, anomaly flags and growth figures for daily series.
 
 Every operator takes a series ``(ds DATE, y)`` and optional key columns
-``keys``. With keys, each key's series is handled on its own: windows are
-partitioned by the keys, so one job forecasts every model, practice or user
-in parallel and no series ever mixes with another. Without keys the whole
-input is one series of one row per day, which is small by nature.
+``keys``. With keys, each key's series is handled on its own, so one job
+forecasts every model, practice or user in parallel and no series ever mixes
+with another. Without keys the whole input is one series of one row per day,
+which is small by nature.
+
+The forecasts group each series into one row holding its days in order (at
+most one entry per calendar day) and fit the model with array functions on
+that row: the input is read and shuffled once. Anomaly flags and growth
+figures use windows partitioned by the keys.
 
 Least squares are solved in closed form from population covariances, with
 the day index centred first for numerical stability.
@@ -12,7 +17,7 @@ the day index centred first for numerical stability.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -43,11 +48,42 @@ def _whole(keys: Sequence[str]):
     return Window.partitionBy(*keys) if keys else Window.partitionBy()
 
 
-def _prepare(series: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
-    w = _whole(keys)
-    s = series.select(*keys, F.col("ds").cast("date").alias("ds"), F.col("y").cast("double").alias("y"))
-    s = s.withColumns({"_n": F.count(F.lit(1)).over(w), "_first": F.min("ds").over(w)})
-    return s.where(F.col("_n") >= min_rows).withColumn("_x", F.datediff("ds", "_first").cast("double"))
+def _points(series: DataFrame, keys: Sequence[str], min_rows: int) -> DataFrame:
+    """One row per series: its days in order as an array, with day offsets.
+
+    The series is grouped once by its keys; each key's list holds one entry
+    per observed day, so its length is bounded by the calendar, not by the
+    data behind the series. ``x`` counts calendar days from the first day
+    (gaps count) and ``wd`` is the day of week (1 = Sunday).
+    """
+    point = F.struct(F.col("ds").cast("date").alias("ds"), F.col("y").cast("double").alias("y"))
+    g = series.groupBy(*keys).agg(F.sort_array(F.collect_list(point)).alias("_pts"))
+    g = g.where(F.size("_pts") >= min_rows)
+    first = F.col("_pts")[0]["ds"]
+    return g.select(
+        *keys,
+        F.size("_pts").cast("double").alias("_n"),
+        first.alias("_first"),
+        F.element_at("_pts", -1)["ds"].alias("_last"),
+        F.transform(
+            "_pts",
+            lambda q: F.struct(
+                q["ds"].alias("ds"),
+                q["y"].alias("y"),
+                F.datediff(q["ds"], first).cast("double").alias("x"),
+                F.dayofweek(q["ds"]).alias("wd"),
+            ),
+        ).alias("_p"),
+    )
+
+
+def _sum(fn, points: str = "_p") -> Column:
+    """Sum of ``fn(point)`` over the series' points."""
+    return F.aggregate(points, F.lit(0.0), lambda acc, q: acc + fn(q))
+
+
+def _mean(fn, points: str = "_p") -> Column:
+    return _sum(fn, points) / F.col("_n")
 
 
 def _band(fit: Column, sigma: Column) -> list[Column]:
@@ -58,69 +94,146 @@ def _band(fit: Column, sigma: Column) -> list[Column]:
     ]
 
 
-def _future_days(params: DataFrame, horizon: int) -> DataFrame:
-    """The ``horizon`` calendar days after each key's last observed day.
+def _rows(with_fit: DataFrame, keys: Sequence[str], fit_at, horizon: int) -> DataFrame:
+    """Observed and future rows with their band, from per-series parameters.
 
-    A keyless aggregate over no rows still yields one row of nulls; it has
-    no last day and gives no future days.
+    ``fit_at(x, wd)`` gives the fitted value at day offset ``x`` and weekday
+    ``wd``. The residual spread is the population standard deviation of
+    ``y - fit`` over the observed days.
     """
-    return params.where(F.col("_last").isNotNull()).select(
-        "*", F.explode(F.sequence(F.lit(1), F.lit(horizon))).alias("_step")
-    ).withColumn("ds", F.date_add("_last", F.col("_step"))).withColumn(
-        "_x", F.datediff("ds", "_first").cast("double")
+    # Each observed day's fit is computed once and reused for the residual
+    # spread and the output rows.
+    fitted = with_fit.withColumn(
+        "_pf",
+        F.transform(
+            "_p",
+            lambda q: F.struct(q["ds"].alias("ds"), q["y"].alias("y"), fit_at(q["x"], q["wd"]).alias("fit")),
+        ),
+    )
+
+    def resid(q: Column) -> Column:
+        return q["y"] - q["fit"]
+
+    mean_r = _mean(resid, "_pf")
+    sigma = F.sqrt(F.greatest(_mean(lambda q: resid(q) * resid(q), "_pf") - mean_r * mean_r, F.lit(0.0)))
+    observed = F.transform(
+        "_pf", lambda q: F.struct(q["ds"].alias("ds"), q["y"].alias("y"), q["fit"].alias("fit"), F.lit(False).alias("f"))
     )
 
+    def future_point(i: Column) -> Column:
+        day = F.date_add(F.col("_last"), i)
+        x = F.datediff(day, F.col("_first")).cast("double")
+        return F.struct(
+            day.alias("ds"), F.lit(None).cast("double").alias("y"), fit_at(x, F.dayofweek(day)).alias("fit"),
+            F.lit(True).alias("f"),
+        )
+
+    future = F.transform(F.sequence(F.lit(1), F.lit(horizon)), future_point)
+    rows = fitted.select(*keys, sigma.alias("_sigma"), F.explode(F.concat(observed, future)).alias("_r"))
+    return rows.select(
+        *keys,
+        F.col("_r.ds").alias("ds"),
+        F.col("_r.y").alias("y"),
+        *_band(F.col("_r.fit"), F.col("_sigma")),
+        F.col("_r.f").alias("is_forecast"),
+    )
+
+
+def _polynomial_fit(points: DataFrame) -> tuple[DataFrame, Callable[[Column, Column], Column]]:
+    """Least-squares trend: degree 1 below 20 days, degree 2 from 20 days.
+
+    With ``u = x - mean(x)`` and ``v = u^2`` the normal equations are solved
+    from population covariances ``a = cov(u,u)``, ``b = cov(u,v)``,
+    ``c = cov(v,v)``, ``p = cov(u,y)``, ``q = cov(v,y)``.
+    """
+    s = points.withColumn("_mx", _mean(lambda q: q["x"]))
+
+    def u(q: Column) -> Column:
+        return q["x"] - F.col("_mx")
 
-def _polynomial(prepared: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """Least-squares trend: degree 1 below 20 rows, degree 2 from 20 rows."""
-    w = _whole(keys)
-    s = prepared.withColumn("_mx", F.avg("_x").over(w))
-    s = s.withColumn("_u", F.col("_x") - F.col("_mx")).withColumn("_v", F.col("_u") * F.col("_u"))
     s = s.withColumns(
         {
-            "_a": F.covar_pop("_u", "_u").over(w),
-            "_b": F.covar_pop("_u", "_v").over(w),
-            "_c": F.covar_pop("_v", "_v").over(w),
-            "_p": F.covar_pop("_u", "y").over(w),
-            "_q": F.covar_pop("_v", "y").over(w),
-            "_my": F.avg("y").over(w),
-            "_mu": F.avg("_u").over(w),
-            "_mv": F.avg("_v").over(w),
-            "_last": F.max("ds").over(w),
+            "_mu": _mean(u),
+            "_mv": _mean(lambda q: u(q) * u(q)),
+            "_my": _mean(lambda q: q["y"]),
+            "_muu": _mean(lambda q: u(q) * u(q)),
+            "_muv": _mean(lambda q: u(q) * u(q) * u(q)),
+            "_mvv": _mean(lambda q: u(q) * u(q) * u(q) * u(q)),
+            "_muy": _mean(lambda q: u(q) * q["y"]),
+            "_mvy": _mean(lambda q: u(q) * u(q) * q["y"]),
         }
     )
-    quadratic = F.col("_n") >= 20
-    det = F.col("_a") * F.col("_c") - F.col("_b") * F.col("_b")
+    c = F.col
+    a = c("_muu") - c("_mu") * c("_mu")
+    b = c("_muv") - c("_mu") * c("_mv")
+    cc = c("_mvv") - c("_mv") * c("_mv")
+    p = c("_muy") - c("_mu") * c("_my")
+    q = c("_mvy") - c("_mv") * c("_my")
+    det = a * cc - b * b
+    quadratic = c("_n") >= 20
     s = s.withColumns(
         {
-            "_b1": F.when(quadratic, F.try_divide(F.col("_p") * F.col("_c") - F.col("_q") * F.col("_b"), det)).otherwise(
-                F.try_divide(F.col("_p"), F.col("_a"))
-            ),
-            "_b2": F.when(quadratic, F.try_divide(F.col("_q") * F.col("_a") - F.col("_p") * F.col("_b"), det)).otherwise(
-                F.lit(0.0)
-            ),
+            "_b1": F.when(quadratic, F.try_divide(p * cc - q * b, det)).otherwise(F.try_divide(p, a)),
+            "_b2": F.when(quadratic, F.try_divide(q * a - p * b, det)).otherwise(F.lit(0.0)),
         }
     )
-    s = s.withColumn("_b0", F.col("_my") - F.col("_b1") * F.col("_mu") - F.col("_b2") * F.col("_mv"))
+    s = s.withColumn("_b0", c("_my") - c("_b1") * c("_mu") - c("_b2") * c("_mv"))
+
+    def fit_at(x: Column, wd: Column) -> Column:
+        d = x - c("_mx")
+        return c("_b0") + c("_b1") * d + c("_b2") * d * d
+
+    return s, fit_at
 
-    def fit_at(x: Column) -> Column:
-        u = x - F.col("_mx")
-        return F.col("_b0") + F.col("_b1") * u + F.col("_b2") * u * u
 
-    s = s.withColumn("_fit", fit_at(F.col("_x")))
-    s = s.withColumn("_sigma", F.stddev_pop(F.col("y") - F.col("_fit")).over(w))
-    observed = s.select(*keys, "ds", "y", *_band(F.col("_fit"), F.col("_sigma")), F.lit(False).alias("is_forecast"))
-    params = s.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ("_first", "_last", "_mx", "_b0", "_b1", "_b2", "_sigma")]
+def _weekday_fit(points: DataFrame) -> tuple[DataFrame, Callable[[Column, Column], Column]]:
+    """Trend plus weekday effects: one common slope over weekday-centred values.
+
+    Per weekday ``w``: ``mx_w``, ``my_w`` are the means of ``x`` and ``y``;
+    ``b = sum((x - mx_w)(y - my_w)) / sum((x - mx_w)^2)`` and the fit is
+    ``my_w + b (x - mx_w)``. A weekday never observed uses the overall means.
+    """
+    zero = F.struct(F.lit(0.0).alias("c"), F.lit(0.0).alias("sx"), F.lit(0.0).alias("sy"))
+    per_weekday = F.transform(
+        F.sequence(F.lit(1), F.lit(7)),
+        lambda w: F.aggregate(
+            F.filter("_p", lambda q: q["wd"] == w),
+            zero,
+            lambda acc, q: F.struct(
+                (acc["c"] + 1.0).alias("c"), (acc["sx"] + q["x"]).alias("sx"), (acc["sy"] + q["y"]).alias("sy")
+            ),
+        ),
     )
-    future = _future_days(params, horizon).select(
-        *keys,
-        "ds",
-        F.lit(None).cast("double").alias("y"),
-        *_band(fit_at(F.col("_x")), F.col("_sigma")),
-        F.lit(True).alias("is_forecast"),
+    s = points.withColumn("_wk", per_weekday).withColumns(
+        {"_mx_all": _mean(lambda q: q["x"]), "_my_all": _mean(lambda q: q["y"])}
     )
-    return observed.unionByName(future)
+
+    def mean_of(wd: Column, field: str, overall: str) -> Column:
+        slot = F.element_at(F.col("_wk"), wd)
+        return F.coalesce(F.try_divide(slot[field], F.when(slot["c"] > 0, slot["c"])), F.col(overall))
+
+    def mx(wd: Column) -> Column:
+        return mean_of(wd, "sx", "_mx_all")
+
+    def my(wd: Column) -> Column:
+        return mean_of(wd, "sy", "_my_all")
+
+    s = s.withColumn(
+        "_pc",
+        F.transform(
+            "_p",
+            lambda q: F.struct((q["x"] - mx(q["wd"])).alias("dx"), (q["y"] - my(q["wd"])).alias("dy")),
+        ),
+    )
+    s = s.withColumn(
+        "_beta",
+        F.try_divide(_sum(lambda q: q["dx"] * q["dy"], "_pc"), _sum(lambda q: q["dx"] * q["dx"], "_pc")),
+    ).drop("_pc")
+
+    def fit_at(x: Column, wd: Column) -> Column:
+        return my(wd) + F.col("_beta") * (x - mx(wd))
+
+    return s, fit_at
 
 
 def _finish(df: DataFrame, columns: Sequence[str], keys: Sequence[str]) -> DataFrame:
@@ -133,50 +246,13 @@ def forecast_costs(series: DataFrame, horizon: int = 14, keys: Sequence[str] = (
     Series with fewer than 7 rows give no rows. ``x`` counts calendar days
     from the first date, so gaps count. The band is ``fit +- 1.96 s`` with
     ``s`` the population standard deviation of the residuals; ``yhat`` and
-    ``yhat_lower`` are floored at 0, ``yhat_upper`` is not.
+    ``yhat_lower`` are floored at 0, ``yhat_upper`` is not. Each series is
+    fitted inside one grouped row, so the input is read and shuffled once.
     """
     _check_range("horizon", horizon, 1, 60)
     keys = list(keys)
-    return _finish(_polynomial(_prepare(series, keys, 7), keys, horizon), FORECAST_COLUMNS, keys)
-
-
-def _weekday_model(prepared: DataFrame, keys: Sequence[str], horizon: int) -> DataFrame:
-    """Trend plus weekday effects: a common slope over weekday-centred values."""
-    w = _whole(keys)
-    wk = Window.partitionBy(*keys, "_wd")
-    s = prepared.withColumn("_wd", F.dayofweek("ds"))
-    s = s.withColumns({"_mxw": F.avg("_x").over(wk), "_myw": F.avg("y").over(wk)})
-    dx = F.col("_x") - F.col("_mxw")
-    dy = F.col("y") - F.col("_myw")
-    s = s.withColumns(
-        {
-            "_beta": F.try_divide(F.sum(dx * dy).over(w), F.sum(dx * dx).over(w)),
-            "_mx_all": F.avg("_x").over(w),
-            "_my_all": F.avg("y").over(w),
-            "_last": F.max("ds").over(w),
-        }
-    )
-    s = s.withColumn("_fit", F.col("_myw") + F.col("_beta") * dx)
-    s = s.withColumn("_sigma", F.stddev_pop(F.col("y") - F.col("_fit")).over(w))
-    observed = s.select(*keys, "ds", "y", *_band(F.col("_fit"), F.col("_sigma")), F.lit(False).alias("is_forecast"))
-
-    params = s.groupBy(*keys).agg(
-        *[F.first(c).alias(c) for c in ("_first", "_last", "_beta", "_mx_all", "_my_all", "_sigma")]
-    )
-    weekday_means = s.groupBy(*keys, "_wd").agg(F.first("_mxw").alias("_mxw"), F.first("_myw").alias("_myw"))
-    future = _future_days(params, horizon).withColumn("_wd", F.dayofweek("ds"))
-    future = future.join(weekday_means, [*keys, "_wd"], "left")
-    mx = F.coalesce(F.col("_mxw"), F.col("_mx_all"))
-    my = F.coalesce(F.col("_myw"), F.col("_my_all"))
-    fit = my + F.col("_beta") * (F.col("_x") - mx)
-    future = future.select(
-        *keys,
-        "ds",
-        F.lit(None).cast("double").alias("y"),
-        *_band(fit, F.col("_sigma")),
-        F.lit(True).alias("is_forecast"),
-    )
-    return observed.unionByName(future)
+    fitted, fit_at = _polynomial_fit(_points(series, keys, 7))
+    return _finish(_rows(fitted, keys, fit_at, horizon), FORECAST_COLUMNS, keys)
 
 
 def seasonal_forecast(series: DataFrame, horizon: int = 14, keys: Sequence[str] = ()) -> DataFrame:
@@ -186,14 +262,20 @@ def seasonal_forecast(series: DataFrame, horizon: int = 14, keys: Sequence[str]
     :func:`forecast_costs`, and from 14 rows the fit is
     ``my_w + b * (x - mx_w)`` with weekday means ``mx_w, my_w`` and one slope
     ``b`` over all weekdays. A future weekday never observed uses the overall
-    means. Band and floors follow :func:`forecast_costs`.
+    means. Band and floors follow :func:`forecast_costs`. Both models are
+    evaluated on the same grouped rows; each series takes the one its length
+    calls for.
     """
     _check_range("horizon", horizon, 1, 60)
     keys = list(keys)
-    prepared = _prepare(series, keys, 7)
-    short = _polynomial(prepared.where(F.col("_n") < 14), keys, horizon)
-    long = _weekday_model(prepared.where(F.col("_n") >= 14), keys, horizon)
-    return _finish(short.unionByName(long), FORECAST_COLUMNS, keys)
+    points = _points(series, keys, 7)
+    trend, trend_at = _polynomial_fit(points)
+    both, weekly_at = _weekday_fit(trend)
+
+    def fit_at(x: Column, wd: Column) -> Column:
+        return F.when(F.col("_n") >= 14, weekly_at(x, wd)).otherwise(trend_at(x, wd))
+
+    return _finish(_rows(both, keys, fit_at, horizon), FORECAST_COLUMNS, keys)
 
 
 def detect_anomalies(series: DataFrame, threshold: float = 2.0, keys: Sequence[str] = ()) -> DataFrame:
