@@ -171,15 +171,33 @@ def stream_table_counts(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
-def _complete_result(spark: SparkSession, aggregated: DataFrame, root: str) -> DataFrame:
-    """Run a complete-mode aggregation to the end of the input; return its last result."""
+# State partitions of the small running aggregates (one row per date, or one
+# row of counters): more would only add empty state stores per micro-batch.
+SMALL_STATE_PARTITIONS = 8
+
+
+def _complete_result(
+    spark: SparkSession, aggregated: DataFrame, root: str, state_partitions: int = SMALL_STATE_PARTITIONS
+) -> DataFrame:
+    """Run a complete-mode aggregation to the end of the input; return its last result.
+
+    The aggregation's state is split into ``state_partitions`` stores; the
+    number is fixed in the checkpoint when the query first starts, so a
+    restart keeps it. The session's own shuffle setting is restored after.
+    """
     results = f"{root}/results"
 
     def publish(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").parquet(f"{results}/batch_id={batch_id}")
         advance_pointer(spark, f"{root}/_latest", str(batch_id), order=batch_id)
 
-    _run_available(aggregated.writeStream.outputMode("complete").foreachBatch(publish), f"{root}/_checkpoint")
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
+    try:
+        writer = aggregated.writeStream.outputMode("complete").foreachBatch(publish)
+        _run_available(writer, f"{root}/_checkpoint")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
     latest = read_pointer(spark, f"{root}/_latest")
     if latest is None:
         return spark.createDataFrame([], aggregated.schema)
