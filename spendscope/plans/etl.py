@@ -198,7 +198,14 @@ def load_warehouse(
     written = {name: read_snapshot_table(spark, snap, name) for name in TABLE_NAMES}
 
     violations = integrity_violations(written).where(F.col("violation_count") > 0).collect()
-    counts = {name: written[name].count() for name in TABLE_NAMES}
+    counted = [
+        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        for name in TABLE_NAMES
+    ]
+    all_counts = counted[0]
+    for part in counted[1:]:
+        all_counts = all_counts.unionByName(part)
+    counts = {r["table_name"]: r["row_count"] for r in all_counts.collect()}
     # The staged copy of every parsed event was only needed to build the
     # tables; this run wrote it, so it removes it.
     remove_own_folder(spark, f"{snap}/_staging")
