@@ -164,10 +164,19 @@ def stream_tables(spark: SparkSession, root: str) -> dict[str, DataFrame]:
 
 
 def stream_table_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts of the six tables as they stand now, in one query."""
     current = stream_tables(spark, root)
-    rows = []
+    parts = []
     for name in ("employees", "sessions", *_FACTS):
-        rows.append((name, current[name].count() if name in current else 0))
+        if name in current:
+            counted = current[name].agg(F.count(F.lit(1)).alias("row_count"))
+        else:
+            counted = spark.range(1).select(F.lit(0).cast("bigint").alias("row_count"))
+        parts.append(counted.select(F.lit(name).alias("table_name"), "row_count"))
+    out = parts[0]
+    for part in parts[1:]:
+        out = out.unionByName(part)
+    rows = [(r["table_name"], r["row_count"]) for r in out.collect()]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
