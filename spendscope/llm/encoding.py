@@ -46,13 +46,71 @@ class WordCache:
             self.young[word] = ids
 
 
-class ByteLevelEncoder:
+class WordEncoder:
+    """Encodes texts word by word; a subclass says how words and whole texts are encoded.
+
+    A word is what stands between single spaces, with the space before it; a line
+    break also begins one. ``start`` is put before the first word of a text, and
+    texts that match ``uncut`` are encoded whole.
+    """
+
+    start = ""
+    uncut: str
+
+    def __init__(self):
+        self.cache = WordCache()
+
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
+    def encode_words(self, words: list[str]) -> list[bytes]:
+        raise NotImplementedError
+
+    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """All ids of the texts (null: empty) in a row, and how many each text has."""
+        texts = pc.fill_null(texts.cast(pa.large_string()), "")
+        if len(texts) == 0:
+            return np.empty(0, dtype=_ID), np.empty(0, dtype=np.int64)
+        odd = pc.match_substring_regex(texts, self.uncut)
+        cut = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), "\n", " \n"), " ")
+        offsets = cut.offsets.to_numpy()
+        pieces = cut.values.slice(offsets[0], offsets[-1] - offsets[0])
+        offsets = offsets - offsets[0]
+        coded = pieces.dictionary_encode()
+        first = pieces.take(pa.array(offsets[:-1])).dictionary_encode()
+        words = [w if w[:1] == "\n" else " " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
+        heads = [self.start + w for w in first.dictionary.to_numpy(zero_copy_only=False)]
+        codes = coded.indices.to_numpy().astype(np.int64)
+        codes[offsets[:-1]] = first.indices.to_numpy() + len(words)
+        places = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
+        codes[offsets[places]] = len(words) + len(heads) + np.arange(len(places))
+        whole = [ids for text in texts.filter(odd).to_pylist() for ids in self.encode_whole([text])]
+        return _spread(self.encode_words(words) + self.encode_words(heads) + whole, codes, offsets)
+
+
+def _spread(ids: list[bytes], codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The ids of each code in turn, and how many lie between the ``offsets``."""
+    table = np.frombuffer(b"".join(ids), dtype=_ID)
+    sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
+    starts = np.cumsum(sizes) - sizes
+    size = sizes[codes]
+    ends = np.cumsum(size)
+    kind = np.int32 if max(len(table), ends[-1]) < 1 << 30 else np.int64
+    at = np.repeat((starts[codes] - (ends - size)).astype(kind), size)
+    at += np.arange(ends[-1], dtype=kind)
+    return table[at], np.diff(np.concatenate([[0], ends])[offsets])
+
+
+class ByteLevelEncoder(WordEncoder):
     """Encodes with a byte-level BPE file whose words start at single spaces.
 
     Strings of special tokens in a text are ordinary text. No token is added.
     """
 
+    uncut = _LONG_RUN
+
     def __init__(self, path: str):
+        super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
         model = json.loads(text)["model"]
@@ -62,15 +120,14 @@ class ByteLevelEncoder:
         self.tokenizer.model = BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
         self.tokenizer.encode_special_tokens = True
         self.vocab_size = self.tokenizer.get_vocab_size()
-        self._newline_id = int(np.frombuffer(self._whole(["\n"])[0], dtype=_ID)[0])
-        self.marks = {mark: self._whole([mark])[0] for mark in ",."}
-        self.cache = WordCache()
+        self._newline_id = int(np.frombuffer(self.encode_whole(["\n"])[0], dtype=_ID)[0])
+        self.marks = {mark: self.encode_whole([mark])[0] for mark in ",."}
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
+    def encode_whole(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype=_ID).tobytes() for e in found]
 
-    def _encode_words(self, words: list[str]) -> list[bytes]:
+    def _joined(self, words: list[str]) -> list[bytes]:
         """Ids of words of the form " word": a hundred at a time, a line break between them."""
         out: list[bytes] = []
         lines = ["\n".join(words[i : i + 100]) for i in range(0, len(words), 100)]
@@ -88,14 +145,15 @@ class ByteLevelEncoder:
         """Ids of a space and ASCII letters, which the pre-tokenizer never cuts."""
         return np.array([t.id for t in self.tokenizer.model.tokenize("\u0120" + word[1:])], dtype=_ID).tobytes()
 
-    def _ids_of(self, words: list[str]) -> list[bytes]:
+    def encode_words(self, words: list[str]) -> list[bytes]:
         """Ids of each word; a letter and then a comma or full stop are always different tokens."""
         get, put, out = self.cache.get, self.cache.put, []
         plain, other = [], []
         for i, word in enumerate(words):
             ids = get(word)
             if ids is None and word[:1] == " ":
-                stem, end = (word[:-1], self.marks[word[-1]]) if word[-1] in self.marks and word[-2].isalpha() else (word, b"")
+                marked = word[-1] in self.marks and word[-2].isalpha()
+                stem, end = (word[:-1], self.marks[word[-1]]) if marked else (word, b"")
                 letters = stem[1:]
                 if letters.isalpha() and letters.isascii():
                     if (ids := get(stem)) is None:
@@ -108,7 +166,7 @@ class ByteLevelEncoder:
             elif ids is None:
                 other.append(i)
             out.append(ids)
-        for places, encode in ((plain, self._encode_words), (other, self._whole)):
+        for places, encode in ((plain, self._joined), (other, self.encode_whole)):
             for k in range(0, len(places), 20_000):
                 part = places[k : k + 20_000]
                 for i, ids in zip(part, encode([words[i] for i in part]), strict=True):
@@ -116,36 +174,6 @@ class ByteLevelEncoder:
                     put(words[i], ids)
         return out
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """All ids of the texts (null: empty) in a row, and how many each text has."""
-        texts = pc.fill_null(texts.cast(pa.large_string()), "")
-        if len(texts) == 0:
-            return np.empty(0, dtype=_ID), np.empty(0, dtype=np.int64)
-        odd = pc.match_substring_regex(texts, _LONG_RUN)
-        cut = pc.split_pattern(pc.replace_substring(pc.if_else(odd, "", texts), "\n", " \n"), " ")
-        offsets = cut.offsets.to_numpy()
-        pieces = cut.values.slice(offsets[0], offsets[-1] - offsets[0])
-        offsets = offsets - offsets[0]
-        coded = pieces.dictionary_encode()
-        first = pieces.take(pa.array(offsets[:-1])).dictionary_encode()
-        words = [w if w[:1] == "\n" else " " + w for w in coded.dictionary.to_numpy(zero_copy_only=False)]
-        heads = first.dictionary.to_numpy(zero_copy_only=False).tolist()
-        whole = texts.filter(odd).to_pylist()
-        codes = coded.indices.to_numpy().astype(np.int64)
-        codes[offsets[:-1]] = first.indices.to_numpy() + len(words)
-        places = np.flatnonzero(odd.to_numpy(zero_copy_only=False))
-        codes[offsets[places]] = len(words) + len(heads) + np.arange(len(places))
-        ids = self._ids_of(words) + self._ids_of(heads) + [x for w in whole for x in self._whole([w])]
-        table = np.frombuffer(b"".join(ids), dtype=_ID)
-        sizes = np.fromiter(map(len, ids), dtype=np.int64, count=len(ids)) // 4
-        starts = np.cumsum(sizes) - sizes
-        size = sizes[codes]
-        ends = np.cumsum(size)
-        kind = np.int32 if max(len(table), ends[-1]) < 1 << 30 else np.int64
-        at = np.repeat((starts[codes] - (ends - size)).astype(kind), size)
-        at += np.arange(ends[-1], dtype=kind)
-        return table[at], np.diff(np.concatenate([[0], ends])[offsets])
-
 
 @lru_cache(maxsize=2)
 def byte_level_encoder(path: str) -> ByteLevelEncoder:
