@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spendscope.llm.common import stored
 
 
-def _nearest(pairs: DataFrame) -> DataFrame:
-    """``pairs`` of (a, b) with ``low``, the smallest of a and all its b."""
+def _handed_on(pairs: DataFrame, keep: Column, name: str, tasks: int) -> DataFrame:
+    """Stored pairs (a, b) after each a of ``pairs`` hands what it knows to the smallest node that it knows."""
     lows = pairs.groupBy("a").agg(F.min("b").alias("low"))
-    return pairs.join(lows.select("a", F.least("a", "low").alias("low")), "a")
+    known = pairs.join(lows, "a").withColumn("low", F.least("a", "low")).coalesce(tasks)
+    return stored(known.select(F.inline(keep)).where("a != b").distinct().coalesce(tasks), name)
+
+
+def _pair(a: str, b: str) -> Column:
+    return F.struct(F.col(a).alias("a"), F.col(b).alias("b"))
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -26,13 +31,10 @@ def components(edges: DataFrame) -> DataFrame:
     before = None
     while (state := now.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
-        both = now.unionByName(now.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        above = _nearest(both).where("b > a").select(F.col("b").alias("a"), F.col("low").alias("b")).distinct()
-        near = _nearest(above)
-        below = near.where("b != low").select(F.col("b").alias("a"), F.col("low").alias("b")).unionByName(
-            near.select("a", F.col("low").alias("b"))
-        )
-        now = stored(below.distinct(), "components")
+        tasks = 6 + state[0] // 500_000  # small graphs need few tasks and files
+        both = now.select(F.inline(F.array(_pair("a", "b"), _pair("b", "a"))))
+        above = _handed_on(both, F.when(F.col("b") > F.col("a"), F.array(_pair("b", "low"))), "components-above", tasks)
+        now = _handed_on(above, F.array(_pair("b", "low"), _pair("a", "low")), "components", tasks)
     return now.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
         now.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     )
