@@ -57,7 +57,8 @@ def shingle_sets(texts: pa.Array, words: int) -> list[np.ndarray]:
     hashes, places = word_hashes(texts)
     chained = hashes.copy()
     for k in range(1, words):
-        chained[: len(hashes) - k] = mixed(chained[: len(hashes) - k] + np.uint64(k)) + hashes[k:]
+        n = max(0, len(hashes) - k)
+        chained[:n] = mixed(chained[:n] + np.uint64(k)) + hashes[k:]
     chained = mixed(chained)
     out = []
     for start, end in zip(places[:-1].tolist(), places[1:].tolist(), strict=True):
