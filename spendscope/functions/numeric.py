@@ -23,8 +23,15 @@ def money_sum_decimal(c: Column | str) -> Column:
 
 
 def money_sum(c: Column | str) -> Column:
-    """Exact, order-independent sum of a double money column, as a double."""
-    return money_sum_decimal(c).cast("double")
+    """Order-independent sum of a double money column, as a double.
+
+    What the decimal can't hold, a value beyond its range or digits past its
+    scale, is summed as a double beside it, so no amount is lost or fails.
+    """
+    amount = _as_col(c)
+    exact = amount.try_cast(MONEY_DECIMAL)
+    rest = F.when(exact.isNull(), amount).otherwise(amount - exact.cast("double"))
+    return F.coalesce(F.sum(exact).cast("double"), F.when(F.count(amount) > 0, F.lit(0.0))) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import money_sum_decimal
+from spendscope.functions.numeric import money_sum
 
 # Register counts (log2) of the HyperLogLog sketches. A sketch of 2^k
 # registers has a relative standard error near 1.04 / 2^(k/2): 0.4% at 16,
@@ -40,7 +40,7 @@ def approx_unique_users_by_practice(requests: DataFrame, staff: DataFrame) -> Da
     )
     g = joined.groupBy("practice").agg(
         F.count(F.lit(1)).alias("request_count"),
-        money_sum_decimal("cost_usd").cast("double").alias("total_cost"),
+        money_sum("cost_usd").alias("total_cost"),
         _distinct_estimate("user_email", GROUP_USERS_LG_K).alias("unique_users"),
     )
     return g.select(

@@ -386,7 +386,9 @@ def user_cost_histogram(staff: DataFrame, sessions: DataFrame, bins: int = 20) -
     lo = stats.select("lo").scalar()
     hi = stats.select("hi").scalar()
     w = (hi - lo) / F.lit(float(bins))
-    raw = F.floor((F.col("total_cost") - lo) / w) + 1
+    # Division can put a cost on an edge into the bin below; the printed edges decide.
+    near = F.floor((F.col("total_cost") - lo) / w) + 1
+    raw = near + F.when(F.col("total_cost") >= lo + near * w, 1).when(F.col("total_cost") < lo + (near - 1) * w, -1).otherwise(0)
     b = F.when(hi == lo, F.lit(1)).otherwise(F.least(F.greatest(raw, F.lit(1)), F.lit(bins))).cast("int")
     counted = ua.groupBy(b.alias("bin")).agg(F.count(F.lit(1)).alias("user_count"))
     return counted.select(

@@ -19,7 +19,7 @@ from spendscope.plans import etl
 from spendscope.sources import logs, sinks
 from spendscope.sources.directory import read_employees as _read_employees
 from spendscope.sources.storage import new_run_folder, shared_root
-from spendscope.sources.tables import Warehouse, read_table
+from spendscope.sources.tables import Warehouse, read_table, table_path
 from spendscope.streaming import jobs as streams
 
 
@@ -28,7 +28,7 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
 
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return logs.spread_lines(_t(spark, base, "telemetry_lines"))
+    return _t(spark, base, "telemetry_lines")
 
 
 def _validated(spark: SparkSession, base: str) -> DataFrame:
@@ -136,12 +136,9 @@ def merge_sessions_incremental(spark: SparkSession, base: str) -> DataFrame:
 # ---- streaming -------------------------------------------------------------
 
 
-def _line_stream(spark: SparkSession, base: str) -> DataFrame:
-    # The files present now tell whether micro-batches would be read by too
-    # few tasks; if so the stream spreads its lines before parsing.
-    narrow = logs.is_narrow(_t(spark, base, "telemetry_lines"))
-    spread_to = spark.sparkContext.defaultParallelism if narrow else None
-    return streams.read_line_stream(spark, base, file_pattern="telemetry_lines.parquet", spread_to=spread_to)
+def _line_stream(spark: SparkSession, base: str, files_per_trigger: int = 1000) -> DataFrame:
+    # The pattern matches a table stored as one file as well as a folder of part files.
+    return streams.read_line_stream(spark, f"{table_path(base, 'telemetry_lines')}*", files_per_trigger)
 
 
 def stream_load_lines(spark: SparkSession, base: str) -> DataFrame:

@@ -45,33 +45,20 @@ def read_jsonl_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     )
 
 
-def spread_lines(lines: DataFrame) -> DataFrame:
-    """Spread a narrowly stored table of lines over the session's cores.
-
-    A Parquet row group is read by one task, so a line table stored as a few
-    large row groups would be parsed by a few tasks. When the scan yields
-    fewer partitions than the default parallelism, the lines are dealt
-    round-robin to that many partitions before the parse; a table that is
-    already read by enough tasks is returned as it is, with no shuffle.
-    """
-    if lines.isStreaming or not is_narrow(lines):
-        return lines
-    return lines.repartition(lines.sparkSession.sparkContext.defaultParallelism)
-
-
-def is_narrow(lines: DataFrame) -> bool:
-    """Whether a batch scan of lines yields fewer tasks than the default parallelism."""
-    return lines.rdd.getNumPartitions() < lines.sparkSession.sparkContext.defaultParallelism
+def _is_object_text(text: Column) -> Column:
+    """Cheap shape test: the text starts with ``{`` and ends with ``}``."""
+    return text.startswith("{") & text.endswith("}")
 
 
-def _is_object_text(text: Column) -> Column:
-    """Cheap shape test: the text starts with ``{`` and ends with ``}``.
+def _whole_value(text: str) -> str:
+    """SQL for the one JSON value that fills the SQL expression ``text``, else null.
 
-    The variant parser tolerates text after a complete value, so a line only
-    counts as an object when the parse succeeds and its last character closes
-    the object as well.
+    The parser ignores text after a complete value. Here the text is read as the
+    first of exactly two elements of an array, so two joined objects or trailing
+    characters make it malformed.
     """
-    return text.startswith("{") & text.endswith("}")
+    parsed = f"from_json(concat('[', {text}, ',{{}}]'), 'array<variant>')"
+    return f"get(filter(array({parsed}), found -> size(found) = 2), 0)[0]"
 
 
 def _strip_line(lines: DataFrame) -> DataFrame:
@@ -82,7 +69,7 @@ def _strip_line(lines: DataFrame) -> DataFrame:
 
 
 def _line_document() -> Column:
-    return F.when(_is_object_text(F.col("_text")), F.try_parse_json(F.col("_text")))
+    return F.when(_is_object_text(F.col("_text")), F.expr(_whole_value("_text")))
 
 
 def read_log_batches(lines: DataFrame) -> DataFrame:
@@ -119,7 +106,7 @@ def _message_entries(lines: DataFrame) -> DataFrame:
     """
     parsed = _strip_line(lines).select("line_id", "file_name", _line_document().alias("_doc"))
     entries = F.expr(
-        """
+        f"""
         transform(
           transform(
             transform(
@@ -130,9 +117,9 @@ def _message_entries(lines: DataFrame) -> DataFrame:
                    'id', m.id,
                    'present', m.message IS NOT NULL AND m.message != '',
                    'doc', CASE
-                            WHEN startswith(trim(BOTH ' \t\n\r' FROM m.message), '{')
-                             AND endswith(trim(BOTH ' \t\n\r' FROM m.message), '}')
-                            THEN try_parse_json(m.message)
+                            WHEN startswith(trim(BOTH ' \t\n\r' FROM m.message), '{{')
+                             AND endswith(trim(BOTH ' \t\n\r' FROM m.message), '}}')
+                            THEN {_whole_value('m.message')}
                           END)),
           d -> named_struct(
                  'id', d.id,

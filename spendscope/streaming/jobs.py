@@ -35,26 +35,12 @@ _FACTS = {
 }
 
 
-def read_line_stream(
-    spark: SparkSession,
-    source: str,
-    file_pattern: str | None = None,
-    max_files_per_trigger: int | None = None,
-    spread_to: int | None = None,
-) -> DataFrame:
-    """Stream of raw lines ``(line_id, file_name, line)`` from Parquet files in ``source``.
-
-    ``spread_to`` deals each micro-batch's lines round-robin over that many
-    partitions before the parse, for sources whose files are read by only a
-    few tasks each.
-    """
+def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream of raw lines ``(line_id, file_name, line)`` from the Parquet files or folders that ``source`` matches."""
     reader = spark.readStream.schema(LINE_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    lines = reader.parquet(source)
-    return lines.repartition(spread_to) if spread_to else lines
+    return reader.parquet(source)
 
 
 def _run_available(stream_writer, checkpoint: str) -> None:
