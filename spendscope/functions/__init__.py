@@ -3,8 +3,12 @@
 from spendscope.functions.numeric import (
     MONEY_DECIMAL,
     finite_or_null,
+    merged_money_sums,
+    money_parts,
     money_sum,
     money_sum_decimal,
+    money_sums,
+    money_total,
     ratio,
     round_half_even,
     round_half_up,
@@ -18,8 +22,12 @@ __all__ = [
     "event_time",
     "finite_or_null",
     "integer_or",
+    "merged_money_sums",
+    "money_parts",
     "money_sum",
     "money_sum_decimal",
+    "money_sums",
+    "money_total",
     "ratio",
     "round_half_even",
     "round_half_up",

@@ -22,16 +22,42 @@ def money_sum_decimal(c: Column | str) -> Column:
     return F.sum(_as_col(c).cast(MONEY_DECIMAL))
 
 
-def money_sum(c: Column | str) -> Column:
-    """Order-independent sum of a double money column, as a double.
+def money_parts(c: Column | str) -> tuple[Column, Column]:
+    """A double amount as an exact decimal and the double it leaves over.
 
-    What the decimal can't hold, a value beyond its range or digits past its
-    scale, is summed as a double beside it, so no amount is lost or fails.
+    The decimal holds all of an ordinary amount. What it can't hold, a value
+    beyond its range or digits past its scale, is in the second part.
     """
     amount = _as_col(c)
     exact = amount.try_cast(MONEY_DECIMAL)
-    rest = F.when(exact.isNull(), amount).otherwise(amount - exact.cast("double"))
-    return F.coalesce(F.sum(exact).cast("double"), F.when(F.count(amount) > 0, F.lit(0.0))) + F.coalesce(F.sum(rest), F.lit(0.0))
+    return exact, F.when(exact.isNull(), amount).otherwise(amount - exact.cast("double"))
+
+
+def money_sum(c: Column | str) -> Column:
+    """Order-independent sum of a double money column, as a double.
+
+    Both parts of each amount are summed, so no amount is lost or fails.
+    """
+    exact, rest = money_parts(c)
+    some = F.when(F.count(_as_col(c)) > 0, F.lit(0.0))
+    return F.coalesce(F.sum(exact).cast("double"), some) + F.coalesce(F.sum(rest), F.lit(0.0))
+
+
+def money_sums(c: Column | str, name: str) -> list[Column]:
+    """Partial sums ``<name>_exact`` and ``<name>_rest`` that :func:`merged_money_sums` adds up."""
+    exact, rest = money_parts(c)
+    return [F.sum(exact).alias(f"{name}_exact"), F.sum(rest).alias(f"{name}_rest")]
+
+
+def merged_money_sums(name: str) -> list[Column]:
+    """Partial sums of partial sums, under the same two names."""
+    return [F.sum(f"{name}_exact").alias(f"{name}_exact"), F.sum(f"{name}_rest").alias(f"{name}_rest")]
+
+
+def money_total(name: str) -> Column:
+    """The double total of the two partial sums of ``name``, 0 where both are null."""
+    zero = F.lit(0.0)
+    return F.coalesce(F.col(f"{name}_exact").cast("double"), zero) + F.coalesce(F.col(f"{name}_rest"), zero)
 
 
 def round_half_even(c: Column | str, digits: int) -> Column:

@@ -473,3 +473,42 @@ SELECT ds, round_even(y * 100.0, 0) / 100.0 AS y, round_even(rolling_mean * 100.
        round_even(z_score * 100.0, 0) / 100.0 AS z_score, anomaly_type, COUNT(*) OVER () AS anomaly_days
 FROM a WHERE is_anomaly ORDER BY ds
 """
+
+
+def forecast_backtest(series: DataFrame, horizon: int = 14) -> DataFrame:
+    """How far off both forecasts would have been on past days, by days ahead.
+
+    Every observed day with at least 14 rows up to it is a cut-off: both forecasts
+    are made from the rows up to it alone and compared with the days observed
+    later. One row per method and number of days ahead, with the mean absolute
+    error, the mean error and the percentage of days inside the band.
+
+    The series has one row per day, so its prefixes are small; they are forecast
+    in parallel as series of their own.
+    """
+    point = F.struct(F.col("ds").cast("date").alias("ds"), F.col("y").cast("double").alias("y"))
+    days = series.agg(F.sort_array(F.collect_list(point)).alias("days"))
+    cut_offs = days.where(F.size("days") >= 15).select("days", F.explode(F.sequence(F.lit(14), F.size("days"))).alias("n"))
+    prefixes = cut_offs.select(
+        F.element_at("days", F.col("n"))["ds"].alias("cut_off"), F.explode(F.slice("days", F.lit(1), F.col("n"))).alias("day")
+    ).select("cut_off", "day.*")
+    actual = series.select(F.col("ds").cast("date").alias("ds"), F.col("y").cast("double").alias("actual"))
+
+    def compared(method: str, forecast: DataFrame) -> DataFrame:
+        ahead = forecast.where("is_forecast").drop("y").join(actual, "ds")
+        return ahead.select(
+            F.lit(method).alias("method"),
+            F.datediff("ds", "cut_off").alias("days_ahead"),
+            (F.col("yhat") - F.col("actual")).alias("error"),
+            F.col("actual").between(F.col("yhat_lower"), F.col("yhat_upper")).alias("inside"),
+        )
+
+    both = compared("trend", forecast_costs(prefixes, horizon, ["cut_off"])).unionAll(
+        compared("seasonal", seasonal_forecast(prefixes, horizon, ["cut_off"]))
+    )
+    return both.groupBy("method", "days_ahead").agg(
+        F.count(F.lit(1)).alias("comparisons"),
+        F.avg(F.abs("error")).alias("mean_abs_error"),
+        F.avg("error").alias("bias"),
+        (100.0 * F.count_if("inside") / F.count(F.lit(1))).alias("coverage_pct"),
+    )

@@ -35,7 +35,6 @@ from spendscope.operators.validation import (
 from spendscope.sources.directory import read_employees
 from spendscope.sources.logs import ingest_counters, unpack_events
 from spendscope.sources.storage import (
-    list_children,
     advance_pointer,
     read_pointer,
     remove_own_folder,
@@ -135,6 +134,12 @@ def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFr
     return spark.read.parquet(f"{snapshot}/{name}")
 
 
+def _written_table(table: DataFrame, path: str, name: str) -> DataFrame:
+    """The table as written to ``path``; a fact table without rows has no files to take its columns from."""
+    columns = table.withColumn("event_date", F.to_date("timestamp")) if name in _FACT_TABLES else table
+    return table.sparkSession.read.schema(columns.schema).parquet(path)
+
+
 def _write_table(df: DataFrame, path: str, name: str) -> None:
     """Write one warehouse table; facts are partitioned by event date.
 
@@ -195,7 +200,7 @@ def load_warehouse(
     tables = candidate_tables(events.where(F.col("is_valid")), read_employees(directory), prefix)
     for name in TABLE_NAMES:
         _write_table(tables[name], f"{snap}/{name}", name)
-    written = {name: read_snapshot_table(spark, snap, name) for name in TABLE_NAMES}
+    written = {name: _written_table(tables[name], f"{snap}/{name}", name) for name in TABLE_NAMES}
 
     violations = integrity_violations(written).where(F.col("violation_count") > 0).collect()
     counted = [
@@ -323,11 +328,3 @@ def merge_sessions_incremental(
     merged.write.mode("overwrite").parquet(path)
     advance_pointer(spark, f"{root}/_current", version)
     return spark.read.parquet(path)
-
-
-def snapshot_exists(spark: SparkSession, root: str) -> bool:
-    return read_pointer(spark, f"{root}/_current") is not None
-
-
-def snapshot_names(spark: SparkSession, root: str) -> list[str]:
-    return sorted(list_children(spark, _snapshots_dir(root)))

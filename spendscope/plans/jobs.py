@@ -14,11 +14,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import MONEY_DECIMAL
-from spendscope.operators import approx, costs, errors, forecast, normalize, overview, reports, tools, users, validation
-from spendscope.plans import etl
+from spendscope.operators import (
+    approx,
+    costs,
+    engagement,
+    errors,
+    forecast,
+    normalize,
+    overview,
+    replays,
+    reports,
+    tools,
+    users,
+    validation,
+)
+from spendscope.plans import clean_load, etl
 from spendscope.sources import logs, sinks
 from spendscope.sources.directory import read_employees as _read_employees
-from spendscope.sources.storage import new_run_folder, shared_root
+from spendscope.sources.storage import input_folder, new_run_folder, shared_root
 from spendscope.sources.tables import Warehouse, read_table, table_path
 from spendscope.streaming import jobs as streams
 
@@ -116,10 +129,16 @@ def integrity_violations(spark: SparkSession, base: str) -> DataFrame:
 
 
 def load_warehouse(spark: SparkSession, base: str) -> DataFrame:
-    root = new_run_folder(spark, "warehouse")
+    root = input_folder(spark, "warehouse", base)
     return etl.load_warehouse(spark, _lines(spark, base), _t(spark, base, "employee_directory"), root)
 
 
+def load_clean_warehouse(spark: SparkSession, base: str) -> DataFrame:
+    """Publish all rows that break no constraint and quarantine the others; counts by table and rule."""
+    root = input_folder(spark, "clean-warehouse", base)
+    return clean_load.load_clean_warehouse(spark, _lines(spark, base), _t(spark, base, "employee_directory"), root)
+
+
 def etl_run_report(spark: SparkSession, base: str) -> DataFrame:
     return etl.etl_run_report(spark, _lines(spark, base), _t(spark, base, "employee_directory"))
 
@@ -128,6 +147,12 @@ def daily_spend_from_logs(spark: SparkSession, base: str) -> DataFrame:
     return etl.daily_spend_from_logs(_lines(spark, base))
 
 
+def replayed_spend(spark: SparkSession, base: str) -> DataFrame:
+    """Daily request cost, and how much of it log events delivered again add."""
+    typed = validation.type_attributes(validation.valid_events(_validated(spark, base)), keep=("log_event_id",))
+    return replays.replayed_spend(typed)
+
+
 def merge_sessions_incremental(spark: SparkSession, base: str) -> DataFrame:
     root = new_run_folder(spark, "sessions")
     return etl.merge_sessions_incremental(spark, _t(spark, base, "session_facts"), _lines(spark, base), root)
@@ -343,6 +368,22 @@ def error_share(spark: SparkSession, base: str) -> DataFrame:
     return errors.error_share(_errors(spark, base))
 
 
+def weekly_retention(spark: SparkSession, base: str) -> DataFrame:
+    """Users active in each week after the one they were first seen in."""
+    return engagement.weekly_retention([_t(spark, base, f"{kind}_facts") for kind in ("request", "tool", "prompt", "error")])
+
+
+def prompt_costs(spark: SparkSession, base: str) -> DataFrame:
+    """What followed each user prompt in its session."""
+    prompts = _t(spark, base, "prompt_facts")
+    return engagement.prompt_costs(prompts, _requests(spark, base), _tools(spark, base), _errors(spark, base))
+
+
+def peak_concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
+    """The most sessions open at once on each day."""
+    return engagement.peak_concurrent_sessions(_sessions(spark, base))
+
+
 # ---- forecasting and anomalies ---------------------------------------------
 
 
@@ -395,6 +436,11 @@ def seasonal_forecast(spark: SparkSession, base: str) -> DataFrame:
     return forecast.seasonal_forecast(_cost_series(spark, base))
 
 
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    """Errors that the cost forecasts would have made on past days."""
+    return forecast.forecast_backtest(_cost_series(spark, base))
+
+
 def forecast_costs_by_model(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_costs(_model_series(spark, base), keys=["model"])
 

@@ -16,8 +16,11 @@ _EDGE_SPACE = r"(?U)^\s+|\s+$"
 
 
 def read_directory_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read directory CSV files with a header; every column stays text."""
-    return spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=False)
+    """Read directory CSV files with a header; every column stays text.
+
+    Quoted fields keep their line breaks, commas and doubled quotes.
+    """
+    return spark.read.csv(path, header=True, inferSchema=False, escape='"', multiLine=True)
 
 
 def read_employees(directory: DataFrame) -> DataFrame:

@@ -28,21 +28,35 @@ LINE_SCHEMA = T.StructType(
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Any visible character, Unicode included: a line without one is blank.
 _VISIBLE = r"(?U)\S"
+# Up to this many file names, some 20 MB, are sent to every task.
+_MAX_BROADCAST_FILES = 100_000
 
 
 def read_jsonl_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read JSONL log files as a table of lines in arrival order.
 
-    ``line_id`` follows file and then line order within each file, because
-    the text source keeps both and ``monotonically_increasing_id`` is taken at
-    the scan, before any shuffle.
+    ``line_id`` follows the files in the order of their paths and the lines within
+    each file, however the files are split over tasks. It is the same on every
+    read of the same files. A missing path is an error.
     """
     raw = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=False)
-    return raw.select(
-        F.monotonically_increasing_id().alias("line_id"),
+    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
+    scanned = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
+        # A file has fewer lines than bytes, and only its last slice shares a task with
+        # other slices, so twice the slice's place leaves room for the lines before it.
+        (F.col("_metadata.file_block_start") * 2 + in_task).alias("_place"),
         F.col("value").alias("line"),
     )
+    # Only the names are read here, as the driver lists them for every scan.
+    listed = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("name"))
+    names = sorted(row["name"] for row in listed.collect())
+    files = spark.createDataFrame(list(enumerate(names)), "_file bigint, file_name string")
+    if len(names) <= _MAX_BROADCAST_FILES:
+        files = F.broadcast(files)
+    return scanned.join(files, "file_name").select(
+        (F.col("_file") * F.lit(1 << 41) + F.col("_place")).alias("line_id"), "file_name", "line"
+    )
 
 
 def _is_object_text(text: Column) -> Column:

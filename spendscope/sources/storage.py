@@ -8,6 +8,7 @@ same on HDFS, object stores and local disks.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import time
 import uuid
@@ -43,6 +44,11 @@ def new_run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/{job}/run-{uuid.uuid4().hex[:12]}"
 
 
+def input_folder(spark: SparkSession, job: str, base: str) -> str:
+    """The folder of all runs of ``job`` on the tables in ``base``, so that a new run finds the last one's result."""
+    return f"{shared_root(spark)}/{job}/input-{hashlib.sha256(base.rstrip('/').encode()).hexdigest()[:12]}"
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -50,11 +56,6 @@ def _fs(spark: SparkSession, path: str):
     return p.getFileSystem(conf), p
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, p = _fs(spark, path)
-    return bool(fs.exists(p))
-
-
 def write_text_atomically(spark: SparkSession, path: str, text: str) -> bool:
     """Create a small text file that readers see whole or not at all.
 

@@ -43,12 +43,3 @@ class Warehouse:
             prompts=read_table(spark, base, "prompt_facts"),
             errors=read_table(spark, base, "error_facts"),
         )
-
-    def register_views(self) -> None:
-        """Expose the tables to Spark SQL under their stored names."""
-        self.staff.createOrReplaceTempView("staff")
-        self.sessions.createOrReplaceTempView("session_facts")
-        self.requests.createOrReplaceTempView("request_facts")
-        self.tools.createOrReplaceTempView("tool_facts")
-        self.prompts.createOrReplaceTempView("prompt_facts")
-        self.errors.createOrReplaceTempView("error_facts")
