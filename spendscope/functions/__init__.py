@@ -6,7 +6,7 @@ from spendscope.functions.numeric import (
     merged_money_sums,
     money_parts,
     money_sum,
-    money_sum_decimal,
+    money_sum_over,
     money_sums,
     money_total,
     ratio,
@@ -25,7 +25,7 @@ __all__ = [
     "merged_money_sums",
     "money_parts",
     "money_sum",
-    "money_sum_decimal",
+    "money_sum_over",
     "money_sums",
     "money_total",
     "ratio",

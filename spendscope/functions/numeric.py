@@ -6,7 +6,7 @@ order in which partitions are combined; the result is handed back as a double.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
 # Wide enough for totals up to 1e28 dollars with ten fractional digits.
@@ -17,11 +17,6 @@ def _as_col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
-def money_sum_decimal(c: Column | str) -> Column:
-    """Exact, order-independent sum of a double money column, as a decimal."""
-    return F.sum(_as_col(c).cast(MONEY_DECIMAL))
-
-
 def money_parts(c: Column | str) -> tuple[Column, Column]:
     """A double amount as an exact decimal and the double it leaves over.
 
@@ -43,6 +38,12 @@ def money_sum(c: Column | str) -> Column:
     return F.coalesce(F.sum(exact).cast("double"), some) + F.coalesce(F.sum(rest), F.lit(0.0))
 
 
+def money_sum_over(c: Column | str, window: WindowSpec) -> Column:
+    """:func:`money_sum` over the rows of a window frame."""
+    exact, rest = money_parts(c)
+    return F.coalesce(F.sum(exact).over(window).cast("double"), F.lit(0.0)) + F.coalesce(F.sum(rest).over(window), F.lit(0.0))
+
+
 def money_sums(c: Column | str, name: str) -> list[Column]:
     """Partial sums ``<name>_exact`` and ``<name>_rest`` that :func:`merged_money_sums` adds up."""
     exact, rest = money_parts(c)

@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import MONEY_DECIMAL, money_sum, money_sum_decimal, round_half_even, share_or_null
+from spendscope.functions.numeric import money_sum, money_sum_over, round_half_even, share_or_null
 
 
 def _date(c: str = "timestamp"):
@@ -98,7 +98,7 @@ def _requests_per_user(requests: DataFrame) -> DataFrame:
     """Requests pre-aggregated per email; combined map-side, so a busy account stays cheap."""
     return requests.groupBy("user_email").agg(
         F.count(F.lit(1)).alias("n"),
-        money_sum_decimal("cost_usd").alias("cost_dec"),
+        money_sum("cost_usd").alias("cost"),
     )
 
 
@@ -109,7 +109,7 @@ def _cost_by_staff_attribute(requests: DataFrame, staff: DataFrame, attribute: s
     )
     g = joined.groupBy(attribute).agg(
         F.sum("n").alias("request_count"),
-        F.sum("cost_dec").cast("double").alias("total_cost"),
+        money_sum("cost").alias("total_cost"),
         F.countDistinct("user_email").alias("unique_users"),
     )
     return g.select(
@@ -277,8 +277,8 @@ def _trailing(n_rows: int):
 
 
 def _exact_mean(c: str, w) -> F.Column:
-    """Mean over a frame from an exact decimal sum, identical on any engine."""
-    return F.sum(F.col(c).cast(MONEY_DECIMAL)).over(w).cast("double") / F.count(F.lit(1)).over(w)
+    """Mean over a frame from an exact sum, identical on any engine."""
+    return money_sum_over(c, w) / F.count(F.lit(1)).over(w)
 
 
 def cost_trends(requests: DataFrame) -> DataFrame:
@@ -292,7 +292,7 @@ def cost_trends(requests: DataFrame) -> DataFrame:
         "*",
         _exact_mean("total_cost", _trailing(7)).alias("cost_7d_ma"),
         _exact_mean("total_cost", _trailing(14)).alias("cost_14d_ma"),
-        F.sum(F.col("total_cost").cast(MONEY_DECIMAL)).over(running).cast("double").alias("cumulative_cost"),
+        money_sum_over("total_cost", running).alias("cumulative_cost"),
     ).orderBy("date")
 
 
@@ -336,7 +336,8 @@ ORDER BY date
 def model_comparison(requests: DataFrame) -> DataFrame:
     """Per-model costs with share of total cost and cost per thousand tokens."""
     m = cost_by_model(requests)
-    grand_total = m.select(money_sum("total_cost")).scalar()
+    # One row per model: a window over all of them is small, and the requests are read once.
+    grand_total = money_sum_over("total_cost", Window.partitionBy())
     tokens = F.col("total_input_tokens") + F.col("total_output_tokens")
     return m.select(
         "*",

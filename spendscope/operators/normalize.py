@@ -7,10 +7,10 @@ a filter plus a projection, so all of them can share one scan of the events.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import MONEY_DECIMAL
+from spendscope.functions.numeric import MONEY_DECIMAL, merged_money_sums, money_parts, money_sums
 from spendscope.operators.validation import DEFAULT_PREFIX
 
 _KEY_COLUMNS = ("line_id", "pos", "session_id", "user_email")
@@ -124,7 +124,7 @@ def session_partials(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
     Besides the session figures this keeps ``last_ordinal`` (line_id, pos of
     the last event in input order) so that the owner can be chosen correctly
     when partials of several loads or micro-batches are combined. The cost is
-    kept as an exact decimal until the final rounding.
+    kept in two exact parts until the final rounding.
     """
     is_request = F.col("body") == F.lit(prefix + "api_request")
     ordinal = F.struct(F.col("line_id"), F.col("pos"))
@@ -137,10 +137,7 @@ def session_partials(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
             F.count(F.lit(1)).alias("event_count"),
-            F.coalesce(
-                F.sum(F.when(is_request, F.col("cost_usd").cast(MONEY_DECIMAL))),
-                F.lit(0).cast(MONEY_DECIMAL),
-            ).alias("cost_decimal"),
+            *money_sums(F.when(is_request, F.col("cost_usd")), "cost"),
             F.coalesce(F.sum(F.when(is_request, F.col("input_tokens"))), F.lit(0).cast("bigint")).alias(
                 "total_input_tokens"
             ),
@@ -159,12 +156,18 @@ def merge_session_partials(partials: DataFrame) -> DataFrame:
         F.min("started_at").alias("started_at"),
         F.max("ended_at").alias("ended_at"),
         F.sum("event_count").alias("event_count"),
-        F.sum("cost_decimal").alias("cost_decimal"),
+        *merged_money_sums("cost"),
         F.sum("total_input_tokens").alias("total_input_tokens"),
         F.sum("total_output_tokens").alias("total_output_tokens"),
     )
 
 
+def _rounded_cost(exact: Column, rest: Column) -> Column:
+    """Half-even to 6 decimals; what the exact part can't hold is added if it is at least half a unit."""
+    extra = F.when(F.abs(rest) >= 5e-7, F.when(F.abs(rest) < 1e9, F.bround(rest, 6)).otherwise(rest)).otherwise(0.0)
+    return F.coalesce(F.bround(exact, 6).cast("double"), F.lit(0.0)) + F.coalesce(extra, F.lit(0.0))
+
+
 def finish_sessions(partials: DataFrame) -> DataFrame:
     """Final session rows: cost rounded half-even to 6 decimals, ownerless sessions dropped."""
     return partials.where(F.col("user_email").isNotNull()).select(
@@ -173,7 +176,7 @@ def finish_sessions(partials: DataFrame) -> DataFrame:
         "started_at",
         "ended_at",
         F.col("event_count").cast("bigint").alias("event_count"),
-        F.bround(F.col("cost_decimal"), 6).cast("double").alias("total_cost_usd"),
+        _rounded_cost(F.col("cost_exact"), F.col("cost_rest")).alias("total_cost_usd"),
         F.col("total_input_tokens").cast("bigint").alias("total_input_tokens"),
         F.col("total_output_tokens").cast("bigint").alias("total_output_tokens"),
     )
@@ -208,9 +211,9 @@ def merge_sessions(old: DataFrame, new: DataFrame) -> DataFrame:
             F.coalesce(F.col(f"n_{c}"), F.col(f"o_{c}"))
         )
 
-    cost = F.bround(
-        F.col("o_total_cost_usd").cast(MONEY_DECIMAL) + F.col("n_total_cost_usd").cast(MONEY_DECIMAL), 6
-    ).cast("double")
+    (old_exact, old_rest), (new_exact, new_rest) = money_parts("o_total_cost_usd"), money_parts("n_total_cost_usd")
+    zero = F.lit(0).cast(MONEY_DECIMAL)
+    cost = _rounded_cost(F.coalesce(old_exact, zero) + F.coalesce(new_exact, zero), old_rest + new_rest)
     return j.select(
         F.coalesce(F.col("n_session_id"), F.col("o_session_id")).alias("session_id"),
         F.coalesce(F.col("n_user_email"), F.col("o_user_email")).alias("user_email"),

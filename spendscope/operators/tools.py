@@ -7,7 +7,7 @@ tool events, combined map-side before its shuffle on ``tool_name``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import ratio, round_half_even, round_half_up
@@ -138,7 +138,8 @@ def tool_efficiency(tools: DataFrame) -> DataFrame:
     g = g.withColumn(
         "success_rate", round_half_up(F.lit(100.0) * F.col("successes") / F.col("total_results"), 1)
     )
-    slowest = g.select(F.max("avg_duration_ms")).scalar()
+    # One row per tool: a window over all of them is small, and the events are read once.
+    slowest = F.max("avg_duration_ms").over(Window.partitionBy())
     score = F.when(
         slowest > 0,
         round_half_even(F.col("success_rate") * (F.lit(1.0) - F.col("avg_duration_ms") / slowest), 1),

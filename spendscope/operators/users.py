@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import MONEY_DECIMAL, ratio, round_half_even, round_half_up
+from spendscope.functions.numeric import money_sum, money_sum_over, ratio, round_half_even, round_half_up
 
 _COST_BY_LEVEL_SQL_FOR_COMPARISON = """
 SELECT s.level,
@@ -41,7 +41,7 @@ USER_ACTIVITY_COLUMNS = (
 def _sessions_per_user(sessions: DataFrame) -> DataFrame:
     return sessions.groupBy(F.col("user_email").alias("email")).agg(
         F.count(F.lit(1)).alias("session_count"),
-        F.sum(F.col("total_cost_usd").cast(MONEY_DECIMAL)).alias("cost_dec"),
+        money_sum("total_cost_usd").alias("total_cost"),
         F.sum("total_input_tokens").alias("total_input_tokens"),
         F.sum("total_output_tokens").alias("total_output_tokens"),
         F.sum("event_count").alias("total_events"),
@@ -59,11 +59,10 @@ def _user_activity_unsorted(staff: DataFrame, sessions: DataFrame) -> DataFrame:
         "level",
         "location",
         F.coalesce("session_count", zero).alias("session_count"),
-        F.coalesce(F.col("cost_dec").cast("double"), F.lit(0.0)).alias("total_cost"),
+        F.coalesce("total_cost", F.lit(0.0)).alias("total_cost"),
         F.coalesce("total_input_tokens", zero).alias("total_input_tokens"),
         F.coalesce("total_output_tokens", zero).alias("total_output_tokens"),
         F.coalesce("total_events", zero).alias("total_events"),
-        F.coalesce("cost_dec", F.lit(0).cast(MONEY_DECIMAL)).alias("_cost_dec"),
     )
 
 
@@ -102,7 +101,7 @@ def _usage_by(staff: DataFrame, sessions: DataFrame, attribute: str) -> DataFram
     return ua.groupBy(attribute).agg(
         F.countDistinct("email").alias("user_count"),
         F.sum("session_count").cast("bigint").alias("session_count"),
-        F.sum("_cost_dec").cast("double").alias("total_cost"),
+        money_sum("total_cost").alias("total_cost"),
     )
 
 
@@ -205,8 +204,8 @@ FROM a ORDER BY total_cost DESC, email LIMIT 10
 """
 
 
-def session_stats(sessions: DataFrame, staff: DataFrame) -> DataFrame:
-    """Sessions of known staff with practice, level, location and whole-second duration."""
+def staff_sessions(sessions: DataFrame, staff: DataFrame) -> DataFrame:
+    """Sessions of known staff with practice, level, location and whole-second duration, in no order."""
     micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at"))
     j = sessions.join(
         staff.select(F.col("email").alias("user_email"), "practice", "level", "location"), "user_email", "inner"
@@ -224,7 +223,12 @@ def session_stats(sessions: DataFrame, staff: DataFrame) -> DataFrame:
         "level",
         "location",
         round_half_up(micros / F.lit(1e6), 0).cast("double").alias("duration_seconds"),
-    ).orderBy("started_at", "session_id")
+    )
+
+
+def session_stats(sessions: DataFrame, staff: DataFrame) -> DataFrame:
+    """:func:`staff_sessions` by start and id."""
+    return staff_sessions(sessions, staff).orderBy("started_at", "session_id")
 
 
 SESSION_STATS_SQL = """
@@ -274,45 +278,33 @@ FROM g WHERE total_sessions > 0
 """
 
 
-def _cost_groups(activity: DataFrame, buckets: int) -> DataFrame:
-    """Distinct user costs with their multiplicity, each with the exact counts
-    and sums of all strictly smaller and strictly larger costs.
+def _cost_groups(activity: DataFrame) -> DataFrame:
+    """Distinct user costs ``v`` with their number ``k``, and the count and sum of all smaller costs.
 
-    Costs are range-partitioned into ``buckets`` ordered slices; the per-slice
-    counts and sums (one row per slice) give each slice its offsets, and the
-    running totals are then computed inside each slice. No step puts all users
-    into one task.
+    Costs are dealt into slices by their magnitude, 64 to each doubling. The totals of
+    the slices (at most some 100,000 rows, whatever the number of users) give each
+    slice its offsets, and running totals are taken inside each slice. The slice
+    follows from the cost alone, so a step that is computed again gives the same.
     """
-    groups = (
-        activity.groupBy(F.col("_cost_dec").alias("v"))
-        .agg(F.count(F.lit(1)).alias("k"))
-        .repartitionByRange(buckets, "v")
-        .withColumn("bucket", F.spark_partition_id())
-    )
-    per_bucket = groups.groupBy("bucket").agg(
-        F.sum("k").alias("bk"), F.sum(F.col("v") * F.col("k")).alias("bs")
+    size = F.floor(F.log2(F.abs("v")) * 64)
+    slice_of = F.when(F.col("v") > 0, size + 100_000).when(F.col("v") < 0, -size - 100_000).otherwise(0)
+    groups = activity.groupBy(F.col("total_cost").alias("v")).agg(F.count(F.lit(1)).alias("k")).withColumn("slice", slice_of)
+    groups = groups.withColumn("s", F.col("v") * F.col("k"))
+    per_slice = groups.groupBy("slice").agg(F.sum("k").alias("k"), money_sum("s").alias("s"))
+    order = Window.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = per_slice.select(
+        "slice", F.coalesce(F.sum("k").over(order), F.lit(0)).alias("k_before"), money_sum_over("s", order).alias("s_before")
     )
-    # One row per bucket: the ordered window over them is tiny by construction.
-    order = Window.orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = per_bucket.select(
-        "bucket",
-        F.coalesce(F.sum("bk").over(order), F.lit(0)).alias("k_before_bucket"),
-        F.coalesce(F.sum("bs").over(order), F.lit(0).cast(MONEY_DECIMAL)).alias("s_before_bucket"),
-    )
-    inside = Window.partitionBy("bucket").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
-    g = groups.join(F.broadcast(offsets), "bucket").select(
+    inside = Window.partitionBy("slice").orderBy("v").rowsBetween(Window.unboundedPreceding, -1)
+    return groups.join(F.broadcast(offsets), "slice").select(
         "v",
         "k",
-        (F.col("k_before_bucket") + F.coalesce(F.sum("k").over(inside), F.lit(0))).alias("k_below"),
-        (
-            F.col("s_before_bucket")
-            + F.coalesce(F.sum(F.col("v") * F.col("k")).over(inside), F.lit(0).cast(MONEY_DECIMAL))
-        ).alias("s_below"),
+        (F.col("k_before") + F.coalesce(F.sum("k").over(inside), F.lit(0))).alias("k_below"),
+        (F.col("s_before") + money_sum_over("s", inside)).alias("s_below"),
     )
-    return g
 
 
-def usage_distribution(staff: DataFrame, sessions: DataFrame, buckets: int = 64) -> DataFrame:
+def usage_distribution(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     """How concentrated spend is across staff.
 
     One row: ``total_users``, ``active_users`` (with sessions),
@@ -330,38 +322,38 @@ def usage_distribution(staff: DataFrame, sessions: DataFrame, buckets: int = 64)
     totals = activity.agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(F.col("session_count") > 0).alias("active"),
-        F.sum("_cost_dec").alias("t"),
+        money_sum("total_cost").alias("t"),
     )
     n = totals.select("n").scalar()
     t = totals.select("t").scalar()
     active = totals.select("active").scalar()
 
-    g = _cost_groups(activity, buckets)
+    g = _cost_groups(activity)
     # Ascending ranks of a tie group are k_below+1 .. k_below+k.
     rank_sum = F.col("k") * F.col("k_below") + F.col("k") * (F.col("k") + 1) / 2
     # Descending: cost strictly above this group.
     s_above = t - F.col("s_below") - F.col("v") * F.col("k")
-    threshold = t * F.lit(0.8).cast("decimal(2,1)")
+    threshold = t * 0.8
     # Members j = 0..k-1 of the group have s_above + j*v of cost before them.
-    need = F.when(
-        F.col("v") > 0,
-        F.least(F.col("k"), F.greatest(F.lit(0), F.ceil((threshold - s_above) / F.col("v")))),
-    ).otherwise(F.when(s_above < threshold, F.col("k")).otherwise(F.lit(0)))
+    # Rounding keeps the last bits of a double from adding a user at an exact 80%.
+    members = F.ceil(F.round((threshold - s_above) / F.col("v"), 6))
+    need = F.when(F.col("v") > 0, F.least(F.col("k"), F.greatest(F.lit(0), members))).otherwise(
+        F.when(s_above < threshold, F.col("k")).otherwise(F.lit(0))
+    )
     parts = g.agg(
-        F.sum(rank_sum.cast("double") * F.col("v").cast("double")).alias("weighted"),
+        F.sum(rank_sum.cast("double") * F.col("v")).alias("weighted"),
         F.sum(need).alias("k80"),
     )
-    t_double = t.cast("double")
     n_double = n.cast("double")
     gini = F.when(
-        t_double == 0, F.lit(0.0)
+        t == 0, F.lit(0.0)
     ).otherwise(
         F.greatest(
             F.lit(0.0),
-            F.lit(2.0) * parts.select("weighted").scalar() / (n_double * t_double) - (n_double + 1) / n_double,
+            F.lit(2.0) * parts.select("weighted").scalar() / (n_double * t) - (n_double + 1) / n_double,
         )
     )
-    pareto = F.when(t_double <= 0, F.lit(0.0)).otherwise(
+    pareto = F.when(t <= 0, F.lit(0.0)).otherwise(
         F.lit(100.0) * parts.select("k80").scalar().cast("double") / n_double
     )
     spark = staff.sparkSession
@@ -371,7 +363,7 @@ def usage_distribution(staff: DataFrame, sessions: DataFrame, buckets: int = 64)
         (n - active).alias("inactive_users"),
         round_half_even(gini, 3).alias("gini_coefficient"),
         round_half_even(pareto, 1).alias("pareto_pct_users_for_80_cost"),
-        round_half_even(ratio(t_double, active), 2).alias("avg_cost_per_active_user"),
+        round_half_even(ratio(t, active), 2).alias("avg_cost_per_active_user"),
     )
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import MONEY_DECIMAL
+from spendscope.functions.numeric import money_sum
 from spendscope.operators import (
     approx,
     costs,
@@ -353,7 +353,7 @@ def session_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def session_duration_stats(spark: SparkSession, base: str) -> DataFrame:
-    return users.session_duration_stats(session_stats(spark, base))
+    return users.session_duration_stats(users.staff_sessions(_sessions(spark, base), _staff(spark, base)))
 
 
 def error_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -406,13 +406,13 @@ def _user_series(spark: SparkSession, base: str) -> DataFrame:
 def _practice_series(spark: SparkSession, base: str) -> DataFrame:
     """Daily cost per staff practice; requests are summed per (email, date) before the join."""
     per_user_day = _requests(spark, base).groupBy("user_email", F.to_date("timestamp").alias("ds")).agg(
-        F.sum(F.col("cost_usd").cast(MONEY_DECIMAL)).alias("cost_dec")
+        money_sum("cost_usd").alias("cost")
     )
     staff = _staff(spark, base).select(F.col("email").alias("user_email"), "practice")
     return (
         per_user_day.join(staff, "user_email", "inner")
         .groupBy("practice", "ds")
-        .agg(F.sum("cost_dec").cast("double").alias("y"))
+        .agg(money_sum("cost").alias("y"))
     )
 
 
@@ -478,7 +478,7 @@ def approx_unique_users_by_practice(spark: SparkSession, base: str) -> DataFrame
 
 
 def approx_session_duration_quantiles(spark: SparkSession, base: str) -> DataFrame:
-    return approx.approx_session_duration_quantiles(session_stats(spark, base))
+    return approx.approx_session_duration_quantiles(users.staff_sessions(_sessions(spark, base), _staff(spark, base)))
 
 
 def approx_daily_active_users(spark: SparkSession, base: str) -> DataFrame:

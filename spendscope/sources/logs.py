@@ -76,6 +76,8 @@ def _whole_value(text: str) -> str:
 
 
 def _strip_line(lines: DataFrame) -> DataFrame:
+    # Of a key that an object repeats, the last value counts; by default Spark rejects the object.
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     # The blank test stops at the first visible character; only the lines
     # that pass are stripped, once.
     kept = lines.where(F.col("line").rlike(_VISIBLE))

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import MONEY_DECIMAL
+from spendscope.functions.numeric import money_sum
 from spendscope.operators.normalize import (
     build_tool_events,
     extract_api_errors,
@@ -210,12 +210,10 @@ def stream_daily_costs(spark: SparkSession, lines: DataFrame, root: str, prefix:
     requests = extract_api_requests(typed, prefix)
     daily = requests.groupBy(F.to_date("timestamp").alias("date")).agg(
         F.count(F.lit(1)).alias("request_count"),
-        F.sum(F.col("cost_usd").cast(MONEY_DECIMAL)).alias("cost_dec"),
+        money_sum("cost_usd").alias("total_cost"),
     )
     result = _complete_result(spark, daily, root)
-    return result.select(
-        "date", "request_count", F.col("cost_dec").cast("double").alias("total_cost")
-    ).orderBy("date")
+    return result.select("date", "request_count", "total_cost").orderBy("date")
 
 
 def stream_ingest_stats(spark: SparkSession, lines: DataFrame, root: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
