@@ -70,54 +70,48 @@ def candidate_tables(typed: DataFrame, employees: DataFrame, prefix: str = DEFAU
 def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, not-null and parent violations of a set of warehouse tables.
 
-    One row per (table_name, rule) of a fixed list, zero counts included.
-    Parent checks count the rows per key first and anti-join those counts
-    against the distinct parent keys, so a key holding a large share of the
-    rows never crowds one join task. The employee side is broadcast by the
-    planner when its measured size allows.
+    One row per (table_name, rule) of a fixed list, zero counts included. All rows
+    are first counted per table, session and email in one pass; only these counts
+    are joined with the distinct sessions and emails, so a key that holds a large
+    share of the rows never crowds one join task.
     """
-    employees = tables["employees"]
+    required_extra = {"api_requests": "model", "tool_events": "tool_name"}
     sessions = tables["sessions"]
-    emails = employees.select(F.col("email").alias("_parent_email")).distinct()
-    session_ids = sessions.select(F.col("session_id").alias("_parent_session")).distinct()
-
-    def check(table: str, rule: str, counts: DataFrame, value: F.Column) -> DataFrame:
-        return counts.agg(F.coalesce(value, F.lit(0)).cast("bigint").alias("violation_count")).select(
-            F.lit(table).alias("table_name"), F.lit(rule).alias("rule"), "violation_count"
-        )
 
-    def orphans(table: str, counted: DataFrame, key: str, parents: DataFrame, parent_key: str) -> DataFrame:
-        # Rows arrive counted per key, so the anti join sees one row per email
-        # or session however many events a key carries.
-        per_key = counted.where(F.col(key).isNotNull()).groupBy(key).agg(F.sum("_rows").alias("_rows"))
-        missing = per_key.join(parents, per_key[key] == parents[parent_key], "left_anti")
-        rule = "missing_employee" if key == "user_email" else "missing_session"
-        return check(table, rule, missing, F.sum("_rows"))
+    def checked(name: str, df: DataFrame, nulls: F.Column) -> DataFrame:
+        return df.select(F.lit(name).alias("table"), "session_id", "user_email", nulls.alias("nulls"))
 
-    per_email = employees.groupBy("email").agg(F.count(F.lit(1)).alias("_rows"))
-    sessions_by_email = sessions.groupBy("user_email").agg(F.count(F.lit(1)).alias("_rows"))
-    required_extra = {"api_requests": "model", "tool_events": "tool_name"}
-    parts = [
-        check("employees", "duplicate_key", per_email, F.sum(F.col("_rows") - 1)),
-        orphans("sessions", sessions_by_email, "user_email", emails, "_parent_email"),
-    ]
+    rows = checked("sessions", sessions, F.lit(False))
     for name in _FACT_TABLES:
-        df = tables[name]
-        null_cond = F.col("session_id").isNull() | F.col("user_email").isNull() | F.col("timestamp").isNull()
+        nulls = F.col("session_id").isNull() | F.col("user_email").isNull() | F.col("timestamp").isNull()
         if name in required_extra:
-            null_cond = null_cond | F.col(required_extra[name]).isNull()
-        # One aggregate per fact table feeds all three of its checks.
-        pairs = df.groupBy("session_id", "user_email").agg(
-            F.count(F.lit(1)).alias("_rows"), F.count_if(null_cond).alias("_nulls")
-        )
-        parts.append(check(name, "null_required", pairs, F.sum("_nulls")))
-        parts.append(orphans(name, pairs, "session_id", session_ids, "_parent_session"))
-        parts.append(orphans(name, pairs, "user_email", emails, "_parent_email"))
-
-    out = parts[0]
-    for part in parts[1:]:
-        out = out.unionByName(part)
-    return out
+            nulls = nulls | F.col(required_extra[name]).isNull()
+        rows = rows.unionAll(checked(name, tables[name], nulls))
+    counted = rows.groupBy("table", "session_id", "user_email").agg(
+        F.count(F.lit(1)).alias("rows"), F.count_if("nulls").alias("nulls")
+    )
+
+    session_ids = sessions.select("session_id", F.lit(True).alias("has_session")).distinct()
+    per_email = tables["employees"].groupBy(F.col("email").alias("user_email")).agg(F.count(F.lit(1)).alias("employees"))
+    counted = counted.join(session_ids, "session_id", "left").join(per_email, "user_email", "left")
+    missing = {
+        "null_required": F.col("nulls"),
+        "missing_session": F.when(F.col("session_id").isNotNull() & F.col("has_session").isNull(), F.col("rows")),
+        "missing_employee": F.when(F.col("user_email").isNotNull() & F.col("employees").isNull(), F.col("rows")),
+    }
+    checks = [("sessions", "missing_employee"), *[(name, rule) for name in _FACT_TABLES for rule in missing]]
+    totals = counted.agg(
+        *[F.sum(F.when(F.col("table") == name, missing[rule])).alias(f"{name}.{rule}") for name, rule in checks]
+    )
+
+    def row(name: str, rule: str, count: F.Column) -> F.Column:
+        count = F.coalesce(count, F.lit(0)).cast("bigint").alias("violation_count")
+        return F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), count)
+
+    repeated = per_email.agg(F.sum(F.col("employees") - 1).alias("repeated"))
+    return repeated.select(F.inline(F.array(row("employees", "duplicate_key", F.col("repeated"))))).unionAll(
+        totals.select(F.inline(F.array(*[row(name, rule, F.col(f"`{name}.{rule}`")) for name, rule in checks])))
+    )
 
 
 def _snapshots_dir(root: str) -> str:
