@@ -1,88 +1,67 @@
-"""Repeated runs of lines by winnowing.
+"""Repeated runs of lines by hashes of neighbouring lines.
 
-The hashes of every few neighbouring lines are numbers in a row; of each small
-window of these the smallest is a fingerprint. Two documents that share a run at
-least as long as lines and window together share a fingerprint. Each fingerprint is
-joined with its first occurrence, the match is extended to both sides line by line,
-and the later run is removed.
+Every few neighbouring lines have a hash together, and so has each long line alone.
+A hash that occurred before marks its lines as repeated, and marked lines next to
+each other that follow each other at their first occurrence too are one run. As no
+hash is left out, no repeated run is missed, wherever its parts occur first.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from spendscope.llm.common import stored, text_of
+from spendscope.llm.common import WORD, stored, text_of
 
-_RUN = "doc_id long, first_line int, n_lines int, source_doc_id long, source_line int"
+#: A line of so many words, or of so many characters where a script has no spaces, counts alone.
+LONG_WORDS, LONG_CHARACTERS = 10, 100
 
 
-def fingerprints(hashes: list[int], lines: int, window: int) -> list[tuple[int, int]]:
-    """(hash, place) of the smallest hash of ``lines`` lines in each window; the last of equal ones."""
-    grams = [hash(tuple(hashes[i : i + lines])) for i in range(len(hashes) - lines + 1)]
-    chosen = {}
-    for i in range(max(1, len(grams) - window + 1) if grams else 0):
-        place = min(range(i, min(i + window, len(grams))), key=lambda k: (grams[k], -k))
-        chosen[place] = grams[place]
-    return [(gram, place) for place, gram in chosen.items()]
+def _is_long(line: Column) -> Column:
+    begins = rf"^(?:[\x20\x09-\x0D]*+{WORD}+){{{LONG_WORDS}}}"  # possessive, so that it never steps back
+    return (F.length(line) >= LONG_CHARACTERS) | line.rlike(begins)
 
 
-def repeated_runs(docs: DataFrame, lines: int = 2, window: int = 2) -> DataFrame:
+def repeated_runs(docs: DataFrame, lines: int = 2) -> DataFrame:
     """Runs of lines that occur earlier, in a document with a smaller ``doc_id`` or further up.
 
     Returns doc_id, first_line (from 0), n_lines, source_doc_id and source_line.
-    Shared runs of ``lines`` + ``window`` - 1 lines or more are always found, those
-    of fewer than ``lines`` never. Lines are compared without white space around
-    them; a null or empty text is one empty line. Rows with a null ``doc_id`` have no runs, and
-    rows that share ``doc_id`` and text count once. Other columns are ignored.
+    Every shared run of at least ``lines`` lines is found, and every shared line of
+    at least ``LONG_WORDS`` words or ``LONG_CHARACTERS`` characters. The source is the
+    first occurrence; parts of a run that occur first in different places have a row
+    each, and these can overlap. Lines are compared without spaces around them; a null
+    or empty text is one empty line. Rows with a null ``doc_id`` have no runs, and rows
+    that share ``doc_id`` and text count once. Other columns are ignored.
     """
-    split = F.transform(F.split(text_of(docs), "\n"), lambda line: F.xxhash64(F.trim(line)))
-    hashed = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), split.alias("hashes")).distinct()
-    hashed = stored(hashed.where(F.size("hashes") >= lines), "line-hashes")
-
-    def printed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = [(doc, *x) for doc, hashes in zip(batch["doc_id"], batch["hashes"], strict=True) for x in fingerprints(hashes.tolist(), lines, window)]
-            yield pd.DataFrame(rows, columns=["doc_id", "fingerprint", "place"])
-
-    prints = hashed.mapInPandas(printed, "doc_id long, fingerprint long, place int")
+    split = F.transform(F.split(text_of(docs), "\n"), F.trim)
+    texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), split.alias("lines"))
+    hashes, long = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", _is_long)
+    hashed = stored(texts.select("doc_id", hashes.alias("hashes"), long.alias("long")), "line-hashes")
+
+    together = F.transform("hashes", lambda _, i: F.struct(i.alias("place"), F.lit(lines).alias("n"), F.xxhash64(F.slice("hashes", i + 1, lines)).alias("print")))
+    together = F.slice(together, 1, F.greatest(F.size("hashes") - lines + 1, F.lit(0)))
+    alone = F.transform("hashes", lambda x, i: F.struct(i.alias("place"), F.lit(1).alias("n"), x.alias("print")))
+    alone = F.filter(alone, lambda x: F.get("long", x["place"]))
+    prints = hashed.select("doc_id", F.explode(F.concat(together, alone)).alias("x")).select("doc_id", "x.*")
     where = F.struct("doc_id", "place")
-    firsts = prints.groupBy("fingerprint").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first < last")
-    matches = prints.join(firsts, "fingerprint").where(where > F.col("first"))
-    # The places that two documents share are no more than their lines.
-    pairs = matches.groupBy("doc_id", F.col("first.doc_id").alias("source")).agg(
-        F.sort_array(F.collect_set(F.struct("place", F.col("first.place").alias("source_place")))).alias("places")
+    firsts = prints.groupBy("print", "n").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first < last")
+    matches = prints.join(firsts, ["print", "n"]).where(where > F.col("first"))
+    matches = matches.select(
+        "doc_id", "place", (F.col("place") + F.col("n")).alias("end"), F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift")
+    )
+    # What a document shares with one place is no more than its lines.
+    shared = Window.partitionBy("doc_id", "source", "shift").orderBy("place", "end")
+    reached = F.max("end").over(shared.rowsBetween(Window.unboundedPreceding, -1))
+    begins = matches.withColumn("begins", F.when(F.col("place") <= reached, 0).otherwise(1))
+    numbered = begins.withColumn("run", F.sum("begins").over(shared.rowsBetween(Window.unboundedPreceding, 0)))
+    runs = numbered.groupBy("doc_id", "source", "shift", "run").agg(F.min("place").alias("first_line"), F.max("end").alias("end"))
+    return runs.select(
+        "doc_id",
+        "first_line",
+        (F.col("end") - F.col("first_line")).alias("n_lines"),
+        F.col("source").alias("source_doc_id"),
+        (F.col("first_line") + F.col("shift")).alias("source_line"),
     )
-    own = hashed.select("doc_id", "hashes")
-    other = hashed.select(F.col("doc_id").alias("source"), F.col("hashes").alias("source_hashes"))
-    return pairs.join(own, "doc_id").join(other, "source").mapInPandas(_extended(lines), _RUN)
-
-
-def _extended(least: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            rows = []
-            for x in batch.itertuples():
-                ours, theirs, same = x.hashes, x.source_hashes, x.doc_id == x.source
-                done = -1
-                for match in x.places:
-                    a, b = match["place"], match["source_place"]
-                    if a <= done:
-                        continue
-                    start, end = a, a
-                    while start > done + 1 and start - a + b > 0 and ours[start - 1] == theirs[start - 1 - a + b]:
-                        start -= 1
-                    while end < len(ours) and end - a + b < len(theirs) and ours[end] == theirs[end - a + b]:
-                        end += 1
-                    if end - start >= least and not (same and start - a + b >= start):
-                        rows.append((x.doc_id, start, end - start, x.source, start - a + b))
-                        done = end - 1
-            yield pd.DataFrame(rows, columns=["doc_id", "first_line", "n_lines", "source_doc_id", "source_line"])
-
-    return run
 
 
 def remove_repeats(docs: DataFrame) -> DataFrame:

@@ -68,6 +68,27 @@ def test_repeated_lines_go_from_later_documents(table):
     assert rest == {0: texts[0], 1: "x\ny", 2: texts[2], 3: "p\nq\nr"}
 
 
+def test_every_pair_of_lines_and_every_long_line_is_found(table):
+    rng = random.Random(5)
+    pool, long = words(rng, 40), " ".join(words(rng, 10))
+    texts = ["\n".join(rng.choices(pool, k=rng.randint(1, 30))) for _ in range(60)]
+    texts += [long, f"new\n{long}\nother", long, "漢字" * 50, f"last\n{'漢字' * 50}", " ".join(words(rng, 9)), None]
+    texts.append(texts[-2])  # a short line alone stays
+    seen, expected = set(), {}
+    for i, text in enumerate(texts):
+        lines, gone = (text or "").split("\n"), set()
+        for k in range(len(lines)):
+            alone = len(lines[k].split()) >= 10 or len(lines[k]) >= 100
+            for run in [lines[k : k + 2]] * (k + 1 < len(lines)) + [lines[k : k + 1]] * alone:
+                gone |= set(range(k, k + len(run))) if tuple(run) in seen else set()
+                seen.add(tuple(run))
+        expected[i] = text and "\n".join(line for k, line in enumerate(lines) if k not in gone)
+    assert {r.doc_id: r.text for r in repeated_lines.remove_repeats(table(texts)).collect()} == expected
+    for r in repeated_lines.repeated_runs(table(texts)).collect():
+        ours, theirs = texts[r.doc_id].split("\n"), texts[r.source_doc_id].split("\n")
+        assert ours[r.first_line : r.first_line + r.n_lines] == theirs[r.source_line : r.source_line + r.n_lines]
+
+
 def test_odd_and_empty_tables(odd):
     for docs, count in ((odd, odd.count()), (odd.limit(0), 0)):
         assert exact.deduplicate(docs).count() == count
