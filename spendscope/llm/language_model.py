@@ -1,11 +1,12 @@
-"""Log probabilities of texts by a small language model with a log-frequency Bloom filter.
-
-The most frequent words are classes of their own and all others share one. How
-often one class follows another is kept on a logarithmic scale in a Bloom filter:
-a count of level q is stored as q entries, and it is read back by asking for one
-level after the other until one is missing. Both the classes and the filter have
-a fixed greatest size, so the model is broadcast whatever the corpus. A word of
-the shared class counts by its own frequency, which comes from a join.
+"""Log probabilities of texts by a language model of word pairs in log-frequency Bloom filters.
+
+How often one word follows another is kept on a logarithmic scale: a count of level
+q is stored as q entries of a Bloom filter, and it is read back by asking for one
+level after the other until one is missing. All pairs of the corpus are kept. They
+are dealt over as many shards as the corpus needs, each with a filter of bounded
+size, and the pairs of a text are sent to the shards to be looked up. Only the most
+frequent words and pairs are broadcast, with their exact counts, so that no shard
+is asked for them time and again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,12 +24,15 @@ from spendscope.llm.common import stored, text_of
 from spendscope.llm.encoding import bounded
 from spendscope.llm.shingles import mixed, word_hashes
 
-#: Classes: single words, then all other words, then the end of a text.
-CLASSES = 1024
-_OTHER, _END = CLASSES - 2, CLASSES - 1
-#: Words whose counts are broadcast.
+#: Words whose counts are broadcast, and the greatest number of such pairs.
 FREQUENT = 1 << 16
+#: Tokens learned from for each shard; it has no more entries than that.
+SHARD_TOKENS = 1 << 22
+#: So many occurrences of a word are spread over what follows it by the frequency of words alone.
+WEIGHT = 100.0
 _PROBES, _BITS_PER_ENTRY = 6, 10
+#: Stands for the end of a text among the hashes of words.
+_END = np.uint64(0)
 
 
 class FrequencyFilter:
@@ -61,27 +66,45 @@ class FrequencyFilter:
             found[left] = 1.5 * 2.0 ** (level - 1) if level > 1 else 1.0
         return found
 
+    def packed(self) -> bytes:
+        return np.array([self.size, self.highest]).tobytes() + self.bits.tobytes()
+
+    @classmethod
+    def unpacked(cls, data: bytes) -> FrequencyFilter:
+        made = cls.__new__(cls)
+        made.size, made.highest = np.frombuffer(data, dtype=np.int64, count=2).tolist()
+        made.bits = np.frombuffer(data, dtype=np.uint8, offset=16)
+        return made
+
 
 @dataclass(frozen=True)
 class Model:
-    """What workers need to score texts; its size doesn't depend on the corpus."""
+    """What every worker needs to score texts; its size doesn't depend on the corpus."""
 
-    keys: np.ndarray  # of frequent words, sorted
+    keys: np.ndarray  # of frequent words and the end, sorted
     counts: np.ndarray
-    classes: np.ndarray
-    sizes: np.ndarray  # tokens of each class
-    other_words: int  # different words in the shared class
     tokens: int
     words: int  # different tokens, the end included
-    ends: int
-    pairs: FrequencyFilter
-
-    def transitions(self, weight: float = 100.0) -> np.ndarray:
-        """log10 of the probability of each class after each other, smoothed by how frequent it is."""
-        single = (self.sizes + 1) / (self.sizes.sum() + CLASSES)
-        seen = self.pairs.counts(np.arange(CLASSES * CLASSES)).reshape(CLASSES, CLASSES)
-        smoothed = seen + weight * single
-        return np.log10(smoothed / smoothed.sum(axis=1, keepdims=True))
+    shards: int
+    pairs: np.ndarray  # frequent ones, sorted
+    pair_counts: np.ndarray
+
+    def pairs_of(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For all tokens with their ends: hash, place among the frequent words (-1: none) and pair; and each text's first token.
+
+        A pair is numbered by its shard, whether its second word is rare, and 32 bits
+        of its hash. All pairs that end in the same rare word are in one shard.
+        """
+        hashes, places = word_hashes(texts)
+        tokens = np.insert(hashes, places[1:], _END)
+        at = np.minimum(np.searchsorted(self.keys, tokens), len(self.keys) - 1)
+        found = np.where(self.keys[at] == tokens, at, -1)
+        before = np.concatenate([[_END], tokens[:-1]])  # the end of one text stands before the next
+        pair = mixed(mixed(before + np.uint64(1)) + tokens)
+        rare = found < 0
+        shard = (np.where(rare, mixed(tokens), pair) >> np.uint64(32)) % np.uint64(self.shards)
+        pair = (shard << np.uint64(33)) | (rare.astype(np.uint64) << np.uint64(32)) | (pair & np.uint64(0xFFFFFFFF))
+        return tokens, found, pair, places[:-1] + np.arange(len(places) - 1)
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -101,102 +124,199 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     yield rows()
 
 
-def _class_rows(hashes: np.ndarray, places: np.ndarray, keys: np.ndarray, classes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """For all tokens with their ends: place among the frequent words (-1: none), class, and class before."""
-    at = np.minimum(np.searchsorted(keys, hashes), max(0, len(keys) - 1))
-    found = np.where(keys[at] == hashes, at, -1) if len(keys) else np.full(len(hashes), -1)
-    kinds = np.where(found >= 0, classes[found], _OTHER) if len(keys) else np.full(len(hashes), _OTHER)
-    kinds = np.insert(kinds, places[1:], _END)
-    before = np.empty_like(kinds)
-    before[1:] = kinds[:-1]
-    before[:1] = _END  # the end of one text stands before the next
-    return np.insert(found, places[1:], -2), kinds, before
+#: Rows that are sent to a shard: its filter, results so far, and pairs to look up; the arrays depend on the kind.
+_ROWS = "shard long, part long, kind int, ids array<long>, data array<binary>"
+_FILTER, _RESULT, _PAIRS, _FREQUENT = range(4)
+
+
+def _packed(values: np.ndarray, kind: type) -> bytes:
+    """The first bytes of all values, then the second ones and so on, which compresses well."""
+    values = np.ascontiguousarray(values, dtype=kind)
+    return values.view(np.uint8).reshape(len(values), values.itemsize).T.tobytes()
+
+
+def _unpacked(data: bytes, kind: type) -> np.ndarray:
+    size = np.dtype(kind).itemsize
+    return np.frombuffer(data, dtype=np.uint8).reshape(size, len(data) // size).T.copy().view(kind).ravel()
+
+
+def _rows(rows: list[tuple]) -> pa.RecordBatch:
+    kinds = [pa.int64(), pa.int64(), pa.int32(), pa.list_(pa.int64()), pa.list_(pa.binary())]
+    columns = zip(*rows, strict=True) if rows else [[]] * 5
+    return pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(columns, kinds, strict=True)], ["shard", "part", "kind", "ids", "data"])
+
+
+def _by_shard(pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
+    """Each shard with its first pair, its first one with a rare word, and its end; ``pairs`` are in order of shards."""
+    shards, first = np.unique(pairs >> np.uint64(33), return_index=True)
+    rare = np.searchsorted(pairs >> np.uint64(32), shards * np.uint64(2) + np.uint64(1))
+    yield from zip(shards.tolist(), first.tolist(), rare.tolist(), [*first[1:].tolist(), len(pairs)], strict=True)
+
+
+def _sums(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different keys in order with the sums of their counts."""
+    keys, places = np.unique(keys, return_inverse=True)
+    return keys, np.bincount(places, weights=counts, minlength=len(keys)).astype(np.int64)
+
+
+def _filters(least: float):
+    """One filter for each shard from the pairs counted in parts of the corpus, which arrive in order of shards."""
+
+    def finished(shard: int, pairs: tuple, words: tuple) -> pa.RecordBatch:
+        often = pairs[1] > least
+        followed = FrequencyFilter(*pairs)
+        data = [followed.packed(), _packed(words[0], np.uint64), _packed(words[1], np.int64)]
+        frequent = [_packed(pairs[0][often], np.uint64), _packed(pairs[1][often], np.int64)]
+        return _rows([(shard, 0, _FILTER, None, data), (shard, 0, _FREQUENT, None, frequent)])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shard, waiting, size = None, [], 0
+
+        def merged() -> list[tuple]:
+            return [_sums(*(np.concatenate(x) for x in zip(*(w[k] for w in waiting), strict=True))) for k in range(2)]
+
+        for batch in batches:
+            for number, data in zip(batch["shard"].to_pylist(), batch["data"], strict=True):
+                if number != shard:
+                    if waiting:
+                        yield finished(shard, *merged())
+                    shard, waiting, size = number, [], 0
+                pairs, counts, words = (_unpacked(x.as_py(), kind) for x, kind in zip(data, (np.uint64, np.int64, np.uint64), strict=True))
+                waiting.append(((pairs, counts), (words, counts[len(counts) - len(words) :])))
+                size += len(pairs)
+                if size > SHARD_TOKENS:
+                    waiting, size = [tuple(merged())], 0
+        if waiting:
+            yield finished(shard, *merged())
+
+    return run
 
 
 def train(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """Learns from every whole text of ``docs``: the model, and all words' counts by hash (key, n)."""
+    """Learns from every whole text of ``docs``: the model, and the filters of its shards."""
     texts = docs.select(text_of(docs).alias("text"))
     counts = texts.mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
     counts = stored(counts, "word-counts")
     ends = docs.count()
     words, tokens = counts.agg(F.count("*"), F.coalesce(F.sum("n"), F.lit(0))).first()
     top = counts.orderBy(F.desc("n"), "key").limit(FREQUENT).toArrow()
-    keys, sizes = top["key"].to_numpy().view(np.uint64), top["n"].to_numpy().astype(np.int64)
-    rank = np.arange(len(keys))
-    order = np.argsort(keys)
-    keys, sizes, classes = keys[order], sizes[order], np.minimum(rank, _OTHER)[order]
-    shares = np.bincount(classes, weights=sizes, minlength=CLASSES).astype(np.int64)
-    shares[_OTHER] += tokens - sizes.sum()
-    shares[_END] = ends
-    shared = docs.sparkSession.sparkContext.broadcast((keys, classes))  # FREQUENT words at most
+    keys = np.append(top["key"].to_numpy().view(np.uint64), _END)
+    sizes = np.append(top["n"].to_numpy(), ends).astype(np.int64)
+    order, none = np.argsort(keys), np.empty(0, dtype=np.uint64)
+    tokens += ends
+    known = (keys[order], sizes[order], tokens, words + (ends > 0), -(-tokens // SHARD_TOKENS) or 1)
+    shared = docs.sparkSession.sparkContext.broadcast(Model(*known, none, none))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(CLASSES * CLASSES, dtype=np.int64)
         for part in (part for batch in batches for part in bounded(batch)):
-            _, kinds, before = _class_rows(*word_hashes(part["text"]), *shared.value)
-            total += np.bincount(before * CLASSES + kinds, minlength=len(total))
-        seen = np.flatnonzero(total)
-        yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[seen])], ["pair", "n"])
-
-    # No more rows than pairs of classes come to the driver.
-    found = texts.mapInArrow(pairs, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    followed = FrequencyFilter(found["pair"].to_numpy(), found["n"].to_numpy())
-    other = max(0, words - min(len(keys), _OTHER))
-    return Model(keys, sizes, classes, shares, other, tokens + ends, words + (ends > 0), ends, followed), counts
-
-
-_PARTS = "doc_id long, n_tokens long, n_known long, base_score double, score double, rare array<long>"
-
-
-def score(docs: DataFrame, model: Model, counts: DataFrame, *keep: Column) -> DataFrame:
+            hashes, _, every, _ = shared.value.pairs_of(part["text"])
+            each, at, times = np.unique(every, return_index=True, return_counts=True)
+            yield _rows([
+                (shard, 0, _PAIRS, None, [_packed(each[a:c], np.uint64), _packed(times[a:c], np.int64), _packed(hashes[at[b:c]], np.uint64)])
+                for shard, a, b, c in _by_shard(each)
+            ])
+
+    dealt = texts.mapInArrow(pairs, _ROWS).repartition("shard").sortWithinPartitions("shard")
+    # A pair above this count ends in a frequent word, and there are fewer than FREQUENT of them.
+    filters = stored(dealt.mapInArrow(_filters(tokens / FREQUENT), _ROWS), "pair-filters")
+    often = [r.data for r in filters.where(F.col("kind") == _FREQUENT).select("data").toLocalIterator()]
+    frequent = np.concatenate([none, *(_unpacked(x[0], np.uint64) for x in often)])
+    times = np.concatenate([np.empty(0, dtype=np.int64), *(_unpacked(x[1], np.int64) for x in often)])
+    order = np.argsort(frequent)
+    return Model(*known, frequent[order], times[order]), filters.where(F.col("kind") == _FILTER)
+
+
+def _places(keys: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The counts of the ``wanted`` among the sorted ``keys``; 0 if missing."""
+    if len(keys) == 0:
+        return np.zeros(len(wanted), dtype=np.int64)
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return np.where(keys[at] == wanted, counts[at], 0)
+
+
+def score(docs: DataFrame, model: Model, filters: DataFrame, *keep: Column) -> DataFrame:
     """Log10 probabilities of every whole text, and the ``keep`` columns, which may use doc_id.
 
     ``base_score`` adds up the tokens' own smoothed frequencies, ``score`` is the
-    model's. A text's tokens are its words and one end; null counts as empty. Rows
-    are scored one by one, whatever their ids; an empty table gives no rows.
+    model's: each token's probability after the one before it. A text's tokens are
+    its words and one end; null counts as empty. Rows are scored one by one, whatever
+    their ids; an empty table gives no rows.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
+    every = model.tokens + model.words + 1
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
-        table = model.transitions()
-        every = np.log10(model.tokens + model.words + 1)
-        among = np.log10(model.sizes[_OTHER] + model.other_words + 1)
-        own = np.log10(np.append(model.counts + 1.0, [model.ends + 1.0, 1.0]))  # by place; -2 is the end, -1 a rare word
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, number = shared.value, TaskContext.get().partitionId() << 32
         for part in (part for batch in batches for part in bounded(batch)):
-            hashes, places = word_hashes(part["text"])
-            found, kinds, before = _class_rows(hashes, places, model.keys, model.classes)
-            first = places[:-1] + np.arange(len(part))
-            base = np.add.reduceat(own[found] - every, first)
-            step = table[before, kinds] + np.where(kinds == _OTHER, own[found] - among, 0)
-            known = np.add.reduceat(((found >= 0) | ((found == -2) & (model.ends > 0))).astype(np.int64), first)
-            rare = found == -1
-            ends = np.concatenate([[0], np.cumsum(np.add.reduceat(rare.astype(np.int64), first))])
-            keys = np.insert(hashes, places[1:], 0)[rare].view(np.int64)
-            yield pa.RecordBatch.from_arrays(
-                [
-                    part["doc_id"],
-                    pa.array(np.diff(places) + 1),
-                    pa.array(known),
-                    pa.array(base),
-                    pa.array(np.add.reduceat(step, first)),
-                    pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(keys)),
-                ],
-                ["doc_id", "n_tokens", "n_known", "base_score", "score", "rare"],
-            )
+            number += 1
+            hashes, found, pairs, first = model.pairs_of(part["text"])
+            known = found >= 0
+            n = np.where(known, model.counts[found], 0)
+            times = _places(model.pairs, pairs, model.pair_counts)
+            step = np.where(times > 0, np.log10(times + WEIGHT * (n + 1) / every), 0) - np.where(known, np.log10(n + WEIGHT), 0)
+            sizes = np.diff(np.append(first, len(hashes)))
+            sums = [np.add.reduceat(x, first) for x in ((n > 0).astype(np.int64), np.log10(n + 1.0) - np.log10(every), step)]
+            data = [_packed(x, kind) for x, kind in zip([sizes, *sums], (np.int64, np.int64, np.float64, np.float64), strict=True)]
+            rows = [(number % model.shards, number, _RESULT, part["doc_id"].to_pylist(), data)]
+            left = np.flatnonzero(times == 0)
+            left = left[np.argsort(pairs[left] >> np.uint64(32), kind="stable")]
+            texts = np.repeat(np.arange(len(part)), sizes)[left]
+            for shard, a, b, c in _by_shard(pairs[left]):
+                data = [_packed(pairs[left[a:c]], np.uint32), _packed(found[left[a:b]], np.uint32), _packed(hashes[left[b:c]], np.uint64), _packed(texts[a:c], np.uint32)]
+                rows.append((shard, number, _PAIRS, None, data))
+            yield _rows(rows)
+
+    def answered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model, current = shared.value, None
+        for batch in batches:
+            for shard, part, kind, ids, data in zip(*(batch[x] for x in ("shard", "part", "kind", "ids", "data")), strict=True):
+                shard, part, kind, data = shard.as_py(), part.as_py(), kind.as_py(), data.as_py()
+                if kind == _FILTER:
+                    current = shard, FrequencyFilter.unpacked(data[0]), _unpacked(data[1], np.uint64), _unpacked(data[2], np.int64)
+                elif kind == _RESULT:
+                    yield _rows([(shard, part, kind, ids.as_py(), data)])
+                else:
+                    low, found, words, texts = (_unpacked(x, t) for x, t in zip(data, (np.uint32, np.uint32, np.uint64, np.uint32), strict=True))
+                    times, n = np.zeros(len(low)), np.zeros(len(words), dtype=np.int64)
+                    if current and current[0] == shard:
+                        pairs = low | np.uint64(shard << 33)
+                        pairs[len(found) :] |= np.uint64(1 << 32)
+                        # The least count of the level, so that what follows a word never adds up to more than it.
+                        times = current[1].counts(pairs)
+                        times = np.where(times > 1, times / 1.5, times)
+                        n = _places(current[2], words, current[3])
+                    step = np.log10(times + WEIGHT * (np.concatenate([model.counts[found], n]) + 1) / every)
+                    step[len(found) :] -= np.log10(n + WEIGHT)
+                    each, places = np.unique(texts, return_inverse=True)
+                    sums = np.bincount(places, weights=step, minlength=len(each))
+                    data = [_packed(each, np.uint32), _packed(sums, np.float32), _packed(texts[len(found) :], np.uint32), _packed(n, np.int64)]
+                    yield _rows([(shard, part, kind, None, data)])
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ids, sums = None, []
+
+        def scores() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([ids, *map(pa.array, sums)], ["doc_id", "n_tokens", "n_known", "base_score", "score"])
+
+        for batch in batches:
+            for kind, these, data in zip(batch["kind"].to_pylist(), batch["ids"], batch["data"], strict=True):
+                data = data.as_py()
+                if kind == _RESULT:  # the first row of each part
+                    if ids is not None:
+                        yield scores()
+                    ids = these.values
+                    sums = [_unpacked(x, t) for x, t in zip(data, (np.int64, np.int64, np.float64, np.float64), strict=True)]
+                else:
+                    each, more, texts, n = (_unpacked(x, t) for x, t in zip(data, (np.uint32, np.float32, np.uint32, np.int64), strict=True))
+                    sums[3][each] += more
+                    np.add.at(sums[1], texts, (n > 0).astype(np.int64))
+                    np.add.at(sums[2], texts, np.log10(n + 1.0))
+        if ids is not None:
+            yield scores()
 
     texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    parts = stored(texts.mapInArrow(run, _PARTS).withColumn("row", F.monotonically_increasing_id()), "text-scores")
-    # Words outside the broadcast counts; one that was never counted adds nothing.
-    rare = parts.select("row", F.explode("rare").alias("key")).join(counts, "key")
-    more = rare.groupBy("row").agg(F.sum(F.log10(F.col("n") + 1)).alias("more"), F.count("*").alias("known"))
-    more_score = F.coalesce("more", F.lit(0.0))
-    return parts.drop("rare").join(more, "row", "left").select(
-        "doc_id",
-        *keep,
-        "n_tokens",
-        (F.col("n_known") + F.coalesce("known", F.lit(0))).alias("n_known"),
-        F.lit(model.tokens).cast("long").alias("train_tokens"),
-        (F.col("base_score") + more_score).alias("base_score"),
-        (F.col("score") + more_score).alias("score"),
-    )
+    sent = filters.union(texts.mapInArrow(asked, _ROWS)).repartition("shard").sortWithinPartitions("shard", "kind")
+    back = sent.mapInArrow(answered, _ROWS).repartition("part").sortWithinPartitions("part", "kind")
+    scored = back.mapInArrow(summed, "doc_id long, n_tokens long, n_known long, base_score double, score double")
+    tokens = F.lit(model.tokens).cast("long").alias("train_tokens")
+    return scored.select("doc_id", *keep, "n_tokens", "n_known", tokens, "base_score", "score")

@@ -63,6 +63,22 @@ def test_probabilities_by_counting(table, odd, monkeypatch):
     assert language_model.score(odd, model, counts).where("score <= 0").count() == odd.count()
 
 
+def test_pairs_of_rare_words_are_told_apart(table, monkeypatch):
+    monkeypatch.setattr(language_model, "FREQUENT", 50)
+    monkeypatch.setattr(language_model, "SHARD_TOKENS", 1000)  # so that there are several shards
+    names = [f"w{i}" for i in range(3000)]
+    texts = [" ".join(names[i : i + 10]) for i in range(0, 3000, 10)]
+    swapped = [" ".join(names[i] for i in range(k, 3000, 300)) for k in range(300)]  # the same words after others
+    model, filters = language_model.train(table(texts))
+    assert model.shards == filters.count() == 4
+    rows = {r.doc_id: r for r in language_model.score(table(texts + swapped), model, filters).collect()}
+    every, single = 3300 + 3001 + 1, 100 * 2 / (3300 + 3001 + 1)
+    end = 100 * 301 / every
+    expected = math.log10((1 + single) / 400) + 9 * math.log10((1 + single) / 101) + math.log10((1 + end) / 101)
+    assert sum(math.isclose(rows[i].score, expected, rel_tol=1e-5) for i in range(300)) == 300
+    assert all(rows[i].score < rows[k].score - 5 for i in range(300, 600) for k in (0, 299))
+
+
 def test_frequency_filter_keeps_orders_of_magnitude():
     import numpy as np
 
