@@ -1,9 +1,10 @@
 """SentencePiece models run by the tokenizers library.
 
 The model file is read directly: its normaliser, the marker for spaces, piece
-scores and byte fallback are rebuilt as parts of a tokenizer. While encoding, the
-first text of every few megabytes is also encoded by the sentencepiece library,
-and a difference stops the job.
+scores and byte fallback are rebuilt as parts of a tokenizer. The sentencepiece
+library also encodes every word that is new to the cache and every text that isn't
+cut into words, and a difference stops the job. Texts are only cut where no piece
+can reach across, so equal words make equal texts.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ MARKER = "▁"
 #: Kinds of pieces and of models, as the file numbers them.
 _NORMAL, _UNKNOWN, _CONTROL, _USER, _UNUSED, _BYTE = 1, 2, 3, 4, 5, 6
 _UNIGRAM, _BPE = 1, 2
+#: The settings that add no space before a text and remove none, as they stand in a model file.
+_AS_IT_IS = b"\x1a\x04\x18\x00\x20\x00"
 
 
 @dataclass
@@ -117,28 +120,33 @@ class PieceEncoder(WordEncoder):
         steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
         if model.squeeze_spaces:
             steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
-        if steps or any(MARKER in piece.lstrip(MARKER) for piece, *_ in model.pieces):
+        joins = any(MARKER in piece.lstrip(MARKER) or "\n" in piece[1:] for piece, *_ in model.pieces)
+        if steps or joins or not fallback:  # neighbouring unknown characters are one piece
             self.uncut = "(?s)^.*$"  # the model may join words
         self._clean = normalizers.Sequence(steps) if steps else None
         self.tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         parts = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
         self.tokenizer.decoder = decoders.Sequence(parts + ([decoders.Strip(" ", 1, 0)] if model.add_prefix else []))
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
+        # For words with what stands before them: later settings in a file override the ones above.
+        with open(path, "rb") as f:
+            self._inside = sentencepiece.SentencePieceProcessor(model_proto=f.read() + _AS_IT_IS)
 
     def _encoded(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, dtype="<u4").tobytes() for e in found]
 
     def encode_whole(self, texts: list[str]) -> list[bytes]:
-        texts = [self._clean.normalize_str(text) for text in texts] if self._clean else texts
-        return self._encoded([self.start + text if text else "" for text in texts])
+        clean = [self._clean.normalize_str(text) for text in texts] if self._clean else texts
+        return self._checked(self.original, texts, self._encoded([self.start + text if text else "" for text in clean]))
 
     def encode_words(self, words: list[str]) -> list[bytes]:
         out = [self.cache.get(word) for word in words]
         new = [i for i, ids in enumerate(out) if ids is None]
         for k in range(0, len(new), 20_000):
             part = new[k : k + 20_000]
-            for i, ids in zip(part, self._encoded([words[i] for i in part]), strict=True):
+            texts = [words[i] for i in part]
+            for i, ids in zip(part, self._checked(self._inside, texts, self._encoded(texts)), strict=True):
                 out[i] = ids
                 self.cache.put(words[i], ids)
         return out
@@ -146,10 +154,13 @@ class PieceEncoder(WordEncoder):
     def decode(self, ids: list[list[int]]) -> list[str]:
         return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
 
-    def check(self, text: str, ids: np.ndarray) -> None:
-        """Raises ValueError unless the sentencepiece library gives the same ids."""
-        if self.original.encode(text) != ids.tolist():
-            raise ValueError(f"ids differ from those of the sentencepiece library for a text that begins {text[:60]!r}")
+    @staticmethod
+    def _checked(library: sentencepiece.SentencePieceProcessor, texts: list[str], ids: list[bytes]) -> list[bytes]:
+        """The ``ids``; raises ValueError unless the sentencepiece library gives the same for all texts."""
+        for text, ours, theirs in zip(texts, ids, library.encode(texts, num_threads=1), strict=True):
+            if ours != struct.pack(f"<{len(theirs)}I", *theirs):
+                raise ValueError(f"ids differ from those of the sentencepiece library for a text that begins {text[:60]!r}")
+        return ids
 
 
 @lru_cache(maxsize=2)
@@ -219,5 +230,4 @@ def _encoded_parts(
 ) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     for part in (part for batch in batches for part in bounded(batch)):
         ids, sizes = encoder.encode(part["text"])
-        encoder.check(part["text"][0].as_py(), ids[: sizes[0]])
         yield part, ids, sizes
