@@ -89,6 +89,15 @@ def test_every_pair_of_lines_and_every_long_line_is_found(table):
         assert ours[r.first_line : r.first_line + r.n_lines] == theirs[r.source_line : r.source_line + r.n_lines]
 
 
+def test_a_run_goes_whole_if_its_beginning_occurs_still_earlier(table):
+    names = [words(random.Random(i), 4) for i in range(30)]
+    texts = [f"{a}\n{b}\nfirst{a}" for a, b, *_ in names]
+    texts += ["\n".join([*x, f"second{x[0]}"]) for x in names]
+    texts += ["\n".join([f"new{x[0]}", *x[:3], f"third{x[0]}"]) for x in names]
+    rest = {r.doc_id: r.text for r in repeated_lines.remove_repeats(table(texts)).collect()}
+    assert [rest[60 + i] for i in range(30)] == [f"new{x[0]}\nthird{x[0]}" for x in names]
+
+
 def test_odd_and_empty_tables(odd):
     for docs, count in ((odd, odd.count()), (odd.limit(0), 0)):
         assert exact.deduplicate(docs).count() == count
