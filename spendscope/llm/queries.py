@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm import (
     exact,
+    filter_audit,
     language_model,
     near_duplicates,
     packing,
@@ -94,3 +95,8 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
     held_out = F.coalesce(_fold(7) == 2, F.lit(True))
     model, counts = language_model.train(docs.where(~held_out))
     return language_model.score(docs, model, counts, held_out.alias("held_out"))
+
+
+def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
+    """What each of five filters removes in every order they could run in, for each source."""
+    return filter_audit.interactions(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
