@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from spendscope.llm import (
     exact,
     filter_audit,
+    jaccard_join,
     language_model,
     near_duplicates,
     packing,
@@ -100,3 +101,8 @@ def text_probabilities(spark: SparkSession, base: str) -> DataFrame:
 def filter_interactions(spark: SparkSession, base: str) -> DataFrame:
     """What each of five filters removes in every order they could run in, for each source."""
     return filter_audit.interactions(documents(spark, base), spark.read.parquet(f"{base}/labels.parquet"))
+
+
+def similar_documents(spark: SparkSession, base: str) -> DataFrame:
+    """Groups of documents that share nine tenths of their three-word shingles."""
+    return jaccard_join.join(documents(spark, base), words=3, percent=90)
