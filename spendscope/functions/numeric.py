@@ -1,7 +1,7 @@
 """Column expressions for money, rounding and guarded ratios.
 
-Money is summed through a wide decimal so that a total never depends on the
-order in which partitions are combined; the result is handed back as a double.
+Ordinary amounts are summed as decimals, so that a total never depends on the order
+in which partitions are combined; the result is handed back as a double.
 """
 
 from __future__ import annotations
@@ -9,8 +9,9 @@ from __future__ import annotations
 from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Wide enough for totals up to 1e28 dollars with ten fractional digits.
+# Totals of amounts below ORDINARY: they fit for up to 1e13 rows.
 MONEY_DECIMAL = "decimal(38,10)"
+ORDINARY = 1e15
 
 
 def _as_col(c: Column | str) -> Column:
@@ -20,11 +21,11 @@ def _as_col(c: Column | str) -> Column:
 def money_parts(c: Column | str) -> tuple[Column, Column]:
     """A double amount as an exact decimal and the double it leaves over.
 
-    The decimal holds all of an ordinary amount. What it can't hold, a value
-    beyond its range or digits past its scale, is in the second part.
+    The decimal holds all of an ordinary amount. What it can't hold, an amount of
+    ``ORDINARY`` or more or digits past its scale, is in the second part.
     """
     amount = _as_col(c)
-    exact = amount.try_cast(MONEY_DECIMAL)
+    exact = F.when(F.abs(amount) < ORDINARY, amount).try_cast(MONEY_DECIMAL)
     return exact, F.when(exact.isNull(), amount).otherwise(amount - exact.cast("double"))
 
 

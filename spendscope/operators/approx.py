@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spendscope.functions.numeric import money_sum
+from spendscope.functions.numeric import merged_money_sums, money_sums, money_total
 
 # Register counts (log2) of the HyperLogLog sketches. A sketch of 2^k
 # registers has a relative standard error near 1.04 / 2^(k/2): 0.4% at 16,
@@ -33,16 +33,16 @@ def approx_unique_users_by_practice(requests: DataFrame, staff: DataFrame) -> Da
     """Per practice request cost with an approximate distinct-user count.
 
     Counts and cost are exact; ``unique_users`` comes from a HyperLogLog
-    sketch of the emails, so the join needs no per-user pre-aggregation.
+    sketch of the emails. Requests are summed per user before the join, so an account
+    with a large share of them is one row there.
     """
-    joined = requests.select("user_email", "cost_usd").join(
-        staff.select(F.col("email").alias("user_email"), "practice"), "user_email", "inner"
-    )
+    per_user = requests.groupBy("user_email").agg(F.count(F.lit(1)).alias("requests"), *money_sums("cost_usd", "cost"))
+    joined = per_user.join(staff.select(F.col("email").alias("user_email"), "practice"), "user_email", "inner")
     g = joined.groupBy("practice").agg(
-        F.count(F.lit(1)).alias("request_count"),
-        money_sum("cost_usd").alias("total_cost"),
+        F.sum("requests").alias("request_count"),
+        *merged_money_sums("cost"),
         _distinct_estimate("user_email", GROUP_USERS_LG_K).alias("unique_users"),
-    )
+    ).withColumn("total_cost", money_total("cost"))
     return g.select(
         "practice",
         "request_count",

@@ -14,8 +14,8 @@ def weekly_retention(facts: list[DataFrame]) -> DataFrame:
     """Of the users first seen in a week, how many are active in each later week.
 
     A user is active in a week (Monday to Sunday) with any row of theirs in any
-    of ``facts``. Each table is reduced to distinct (user, week) pairs before the
-    shuffle, and a user's set of weeks is bounded by the calendar.
+    of ``facts``. The rows are reduced to distinct (user, week) pairs before they are
+    grouped by user, and a user's set of weeks is bounded by the calendar.
     """
     seen = [
         fact.where(F.col("user_email").isNotNull() & F.col("timestamp").isNotNull()).select(
@@ -25,6 +25,7 @@ def weekly_retention(facts: list[DataFrame]) -> DataFrame:
     ]
     weeks = (
         reduce(DataFrame.unionAll, seen)
+        .distinct()
         .groupBy("user_email")
         .agg(F.collect_set("week").alias("weeks"))
         .select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))

@@ -118,22 +118,28 @@ def extract_api_errors(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFr
     )
 
 
+def input_order() -> Column:
+    """The place of an event in the input as one number, which hash aggregates can hold."""
+    return F.col("line_id").cast("decimal(19,0)") * F.lit(1 << 31).cast("decimal(10,0)") + F.col("pos")
+
+
 def session_partials(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Per-session partial aggregates that can be merged with later ones.
 
-    Besides the session figures this keeps ``last_ordinal`` (line_id, pos of
-    the last event in input order) so that the owner can be chosen correctly
-    when partials of several loads or micro-batches are combined. The cost is
-    kept in two exact parts until the final rounding.
+    Besides the session figures this keeps ``last_ordinal`` (the place of the last
+    event in the input) so that the owner can be chosen correctly when partials of
+    several loads or micro-batches are combined. The cost is kept in two exact parts
+    until the final rounding.
+
+    Events are first summed up per session and email, in numbers only; the owner is
+    then chosen among these few rows.
     """
     is_request = F.col("body") == F.lit(prefix + "api_request")
-    ordinal = F.struct(F.col("line_id"), F.col("pos"))
-    return (
+    per_owner = (
         typed.where(F.col("session_id").isNotNull() & (F.col("session_id") != ""))
-        .groupBy("session_id")
+        .groupBy("session_id", "user_email")
         .agg(
-            F.max_by("user_email", ordinal).alias("user_email"),
-            F.max(ordinal).alias("last_ordinal"),
+            F.max(input_order()).alias("last_ordinal"),
             F.min("event_time").alias("started_at"),
             F.max("event_time").alias("ended_at"),
             F.count(F.lit(1)).alias("event_count"),
@@ -146,6 +152,7 @@ def session_partials(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFram
             ),
         )
     )
+    return merge_session_partials(per_owner)
 
 
 def merge_session_partials(partials: DataFrame) -> DataFrame:
@@ -187,9 +194,9 @@ def derive_sessions(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame
 
     Span from least to greatest event time, count of all events, request cost
     (half-even to 6 decimals) and tokens, and the email of the last event in
-    input order; a session whose last email is null is dropped. One shuffle
-    on ``session_id``; every aggregate is combined map-side first, so a very
-    busy session or account does not overload one task.
+    input order; a session whose last email is null is dropped. Every aggregate is
+    combined map-side first, so a very busy session or account does not overload one
+    task.
     """
     return finish_sessions(session_partials(typed, prefix))
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import merged_money_sums, money_parts, money_sums, money_total
+from spendscope.operators.normalize import input_order
 from spendscope.operators.validation import DEFAULT_PREFIX
 
 
@@ -20,11 +21,11 @@ def replayed_spend(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     day when the originals are found, and the original is taken off its own day.
     """
     exact, rest = money_parts("cost_usd")
-    delivery = F.struct("line_id", "pos", exact.alias("exact"), rest.alias("rest"))
+    first = {"first": F.min(input_order()), "first_exact": F.min_by(exact, input_order()), "first_rest": F.min_by(rest, input_order())}
     per_day = (
         typed.where(F.col("body") == F.lit(prefix + "api_request"))
         .groupBy("log_event_id", F.to_date("event_time").alias("date"))
-        .agg(F.count(F.lit(1)).alias("requests"), *money_sums("cost_usd", "cost"), F.min(delivery).alias("first"))
+        .agg(F.count(F.lit(1)).alias("requests"), *money_sums("cost_usd", "cost"), *[c.alias(name) for name, c in first.items()])
     )
     has_original = F.col("first") == F.min("first").over(Window.partitionBy("log_event_id"))
     known = F.col("log_event_id").isNotNull()
@@ -42,8 +43,8 @@ def replayed_spend(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
             "cost_exact",
             "cost_rest",
             replays("requests", F.lit(1)).alias("replayed"),
-            replays("cost_exact", F.col("first.exact")).alias("again_exact"),
-            replays("cost_rest", F.col("first.rest")).alias("again_rest"),
+            replays("cost_exact", F.col("first_exact")).alias("again_exact"),
+            replays("cost_rest", F.col("first_rest")).alias("again_rest"),
         )
         .groupBy("date")
         .agg(

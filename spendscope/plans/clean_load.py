@@ -10,8 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spendscope.operators.validation import DEFAULT_PREFIX
-from spendscope.plans.etl import TABLE_NAMES, candidate_tables, staged_events
+from spendscope.plans.etl import REJECTED, TABLE_NAMES, candidate_tables, stage_events
 from spendscope.sources.directory import EMPLOYEE_COLUMNS, read_employees
+from spendscope.sources.logs import spread
 from spendscope.sources.storage import advance_pointer, read_pointer, remove_own_folder
 
 # The verdict of a row that is published, and the rules that put it in quarantine.
@@ -45,14 +46,20 @@ def _with_flag(rows: DataFrame, key: str, parents: DataFrame, flag: str) -> Data
 
 
 def load_clean_warehouse(
-    spark: SparkSession, lines: DataFrame, directory: DataFrame, root: str, prefix: str = DEFAULT_PREFIX
+    spark: SparkSession,
+    lines: DataFrame,
+    directory: DataFrame,
+    root: str,
+    prefix: str = DEFAULT_PREFIX,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Load raw logs and directory; publish every row that breaks no constraint.
 
     Each candidate row is published or quarantined under the first rule it breaks:
     ``duplicate_key`` (employees whose email has several, differing rows, and all but
     one of equal rows), ``null_required``, ``missing_session`` (a fact whose session
-    is not published) and ``missing_employee``.
+    is not published) and ``missing_employee``. The lines are parsed over ``tasks`` tasks
+    if given.
 
     Every table is written once, below a new snapshot folder, in one folder for each
     verdict, so published and quarantined rows lie side by side. The snapshot becomes
@@ -62,8 +69,8 @@ def load_clean_warehouse(
     name = f"snapshot-{int(time.time())}-{uuid.uuid4().hex[:8]}"
     snapshot = f"{root}/snapshots/{name}"
     staging = f"{snapshot}/_staging"
-    staged_events(lines, prefix).where("is_valid").write.parquet(staging)
-    tables = candidate_tables(spark.read.parquet(staging), read_employees(directory), prefix)
+    events = stage_events(spread(lines, tasks), f"{staging}/events", prefix).where(F.col("kind") != REJECTED)
+    tables = candidate_tables(events, read_employees(directory), prefix)
 
     written: dict[str, DataFrame] = {}
 
@@ -81,17 +88,19 @@ def load_clean_warehouse(
     sessions = _with_flag(tables["sessions"], "user_email", emails, "_employee")
     verdict = F.when(F.col("_employee"), PUBLISHED).otherwise("missing_employee")
     store("sessions", sessions.select(*tables["sessions"].columns, verdict.alias("verdict")))
-    session_ids = published("sessions", "session_id")
+
+    # Parents are looked up once for each pair of session and email, not for each fact.
+    pairs = events.select("session_id", "user_email").distinct()
+    pairs = _with_flag(pairs, "session_id", published("sessions", "session_id"), "_session")
+    pairs = _with_flag(pairs, "user_email", emails, "_employee")
+    parents = F.when(~F.col("_session"), "missing_session").when(~F.col("_employee"), "missing_employee").otherwise(PUBLISHED)
+    pairs.select("session_id", "user_email", parents.alias("_parents")).write.parquet(f"{staging}/parents")
+    known = spark.read.schema("session_id string, user_email string, _parents string").parquet(f"{staging}/parents")
 
     for table, required in _REQUIRED.items():
-        facts = _with_flag(tables[table], "user_email", emails, "_employee")
-        facts = _with_flag(facts, "session_id", session_ids, "_session")
-        verdict = (
-            F.when(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required]), "null_required")
-            .when(~F.col("_session"), "missing_session")
-            .when(~F.col("_employee"), "missing_employee")
-            .otherwise(PUBLISHED)
-        )
+        facts = tables[table].join(known, ["session_id", "user_email"], "left")
+        incomplete = reduce(lambda a, b: a | b, [F.col(c).isNull() for c in required])
+        verdict = F.when(incomplete, "null_required").otherwise(F.col("_parents"))
         store(table, facts.select(*tables[table].columns, verdict.alias("verdict")))
 
     counts = reduce(DataFrame.unionAll, [_verdict_counts(table, written[table]) for table in TABLE_NAMES])

@@ -23,6 +23,7 @@ from spendscope.operators.normalize import (
     extract_api_errors,
     extract_api_requests,
     extract_user_prompts,
+    input_order,
     merge_sessions,
 )
 from spendscope.operators.overview import summary_stats
@@ -33,10 +34,12 @@ from spendscope.operators.validation import (
     validate_events,
 )
 from spendscope.sources.directory import read_employees
-from spendscope.sources.logs import ingest_counters, unpack_events
+from spendscope.sources.logs import ingest_counters, spread, unpack_events
 from spendscope.sources.storage import (
     advance_pointer,
+    list_children,
     read_pointer,
+    read_pointers,
     remove_own_folder,
     write_text_atomically,
 )
@@ -49,6 +52,12 @@ TABLE_NAMES = ("employees", "sessions", "api_requests", "tool_events", "user_pro
 
 _FACT_TABLES = ("api_requests", "tool_events", "user_prompts", "api_errors")
 
+# The rule under which all rows of a table are counted.
+ALL_ROWS = "all_rows"
+
+# The kind under which rejected events are stored.
+REJECTED = "rejected"
+
 
 def typed_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     """Typed valid events of raw lines: unpack, validate, type."""
@@ -56,24 +65,39 @@ def typed_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
 
 
 def candidate_tables(typed: DataFrame, employees: DataFrame, prefix: str = DEFAULT_PREFIX) -> dict[str, DataFrame]:
-    """The six warehouse tables derived from typed valid events and employees."""
+    """The six warehouse tables derived from typed valid events and employees.
+
+    Events that were stored by ``kind`` (see :func:`stage_events`) are read by it, so
+    each fact table reads only its own.
+    """
+
+    def of(*kinds: str) -> DataFrame:
+        return typed.where(F.col("kind").isin(*kinds)) if "kind" in typed.columns else typed
+
     return {
         "employees": employees,
         "sessions": derive_sessions(typed, prefix),
-        "api_requests": extract_api_requests(typed, prefix),
-        "tool_events": build_tool_events(typed, prefix),
-        "user_prompts": extract_user_prompts(typed, prefix),
-        "api_errors": extract_api_errors(typed, prefix),
+        "api_requests": extract_api_requests(of("api_request"), prefix),
+        "tool_events": build_tool_events(of("tool_decision", "tool_result"), prefix),
+        "user_prompts": extract_user_prompts(of("user_prompt"), prefix),
+        "api_errors": extract_api_errors(of("api_error"), prefix),
     }
 
 
 def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
     """Key, not-null and parent violations of a set of warehouse tables.
 
-    One row per (table_name, rule) of a fixed list, zero counts included. All rows
-    are first counted per table, session and email in one pass; only these counts
-    are joined with the distinct sessions and emails, so a key that holds a large
-    share of the rows never crowds one join task.
+    One row per (table_name, rule) of a fixed list, zero counts included.
+    """
+    return checked_tables(tables).where(F.col("rule") != ALL_ROWS)
+
+
+def checked_tables(tables: dict[str, DataFrame]) -> DataFrame:
+    """The counts of :func:`integrity_violations`, and each table's number of rows under the rule ``ALL_ROWS``.
+
+    All rows are first counted per table, session and email in one pass; only these
+    counts are joined with the distinct sessions and emails, so a key that holds a
+    large share of the rows never crowds one join task.
     """
     required_extra = {"api_requests": "model", "tool_events": "tool_name"}
     sessions = tables["sessions"]
@@ -100,6 +124,8 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
         "missing_employee": F.when(F.col("user_email").isNotNull() & F.col("employees").isNull(), F.col("rows")),
     }
     checks = [("sessions", "missing_employee"), *[(name, rule) for name in _FACT_TABLES for rule in missing]]
+    checks += [(name, ALL_ROWS) for name in ("sessions", *_FACT_TABLES)]
+    missing[ALL_ROWS] = F.col("rows")
     totals = counted.agg(
         *[F.sum(F.when(F.col("table") == name, missing[rule])).alias(f"{name}.{rule}") for name, rule in checks]
     )
@@ -108,8 +134,9 @@ def integrity_violations(tables: dict[str, DataFrame]) -> DataFrame:
         count = F.coalesce(count, F.lit(0)).cast("bigint").alias("violation_count")
         return F.struct(F.lit(name).alias("table_name"), F.lit(rule).alias("rule"), count)
 
-    repeated = per_email.agg(F.sum(F.col("employees") - 1).alias("repeated"))
-    return repeated.select(F.inline(F.array(row("employees", "duplicate_key", F.col("repeated"))))).unionAll(
+    repeated = per_email.agg(F.sum(F.col("employees") - 1).alias("repeated"), F.sum("employees").alias("rows"))
+    staff = [row("employees", "duplicate_key", F.col("repeated")), row("employees", ALL_ROWS, F.col("rows"))]
+    return repeated.select(F.inline(F.array(*staff))).unionAll(
         totals.select(F.inline(F.array(*[row(name, rule, F.col(f"`{name}.{rule}`")) for name, rule in checks])))
     )
 
@@ -124,6 +151,24 @@ def current_snapshot(spark: SparkSession, root: str) -> str | None:
     return f"{_snapshots_dir(root)}/{name}" if name else None
 
 
+def superseded_snapshots(spark: SparkSession, root: str, keep: int = 1) -> list[str]:
+    """Snapshot folders under ``root`` that nobody needs any more, oldest first.
+
+    The last ``keep`` published snapshots stay, and so does everything begun after the
+    current one, which may still be loading. Loads that failed before that are listed
+    too. Nothing is deleted here: earlier runs made these folders, and readers may still
+    have them open, so when they go is for the caller to decide.
+    """
+    if keep < 1:
+        raise ValueError("keep must be at least 1: the current snapshot is in use")
+    published = read_pointers(spark, f"{root}/_current")
+    if not published:
+        return []
+    # Names begin with the time at which a load started.
+    older = [name for name in sorted(list_children(spark, _snapshots_dir(root))) if name <= published[-1]]
+    return [f"{_snapshots_dir(root)}/{name}" for name in older if name not in published[-keep:]]
+
+
 def read_snapshot_table(spark: SparkSession, snapshot: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{snapshot}/{name}")
 
@@ -160,19 +205,28 @@ def staged_events(lines: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
     return type_attributes(validated, keep=("is_valid", "reject_reason"))
 
 
+def stage_events(lines: DataFrame, path: str, prefix: str = DEFAULT_PREFIX) -> DataFrame:
+    """:func:`staged_events` written to ``path`` in a folder for each ``kind``: the event types and ``REJECTED``."""
+    kind = F.when(F.col("is_valid"), F.substring("body", len(prefix) + 1, 1 << 30)).otherwise(REJECTED)
+    events = staged_events(lines, prefix).withColumn("kind", kind)
+    events.write.mode("overwrite").partitionBy("kind").parquet(path)
+    return lines.sparkSession.read.schema(events.schema).parquet(path)
+
+
 def load_warehouse(
     spark: SparkSession,
     lines: DataFrame,
     directory: DataFrame,
     root: str,
     prefix: str = DEFAULT_PREFIX,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Full refresh of the warehouse under ``root``, all or nothing.
 
-    1. Parse and validate the lines once; the typed events, with their
-       verdicts, are written to the new snapshot's staging folder (removed
-       once the tables are written) and the rejected events are kept beside
-       the tables for review.
+    1. Parse and validate the lines once, over ``tasks`` tasks if given; the
+       typed events are written by type to the new snapshot's staging folder
+       (removed once the tables are written) and the rejected events are kept
+       beside the tables for review.
     2. Write the six tables into the new snapshot folder (facts partitioned
        by event date, so date filters prune files).
     3. Check integrity on the written tables. Only when every count is zero
@@ -185,26 +239,18 @@ def load_warehouse(
     snap_name = f"snapshot-{int(time.time())}-{uuid.uuid4().hex[:8]}"
     snap = f"{_snapshots_dir(root)}/{snap_name}"
 
-    staged_events(lines, prefix).write.mode("overwrite").parquet(f"{snap}/_staging/events")
-    events = spark.read.parquet(f"{snap}/_staging/events")
-    events.where(~F.col("is_valid")).select("line_id", "pos", "body", "reject_reason").write.mode(
-        "overwrite"
-    ).parquet(f"{snap}/rejected_events")
+    events = stage_events(spread(lines, tasks), f"{snap}/_staging", prefix)
+    rejected = events.where(F.col("kind") == REJECTED).select("line_id", "pos", "body", "reject_reason")
+    rejected.write.parquet(f"{snap}/rejected_events")
 
-    tables = candidate_tables(events.where(F.col("is_valid")), read_employees(directory), prefix)
+    tables = candidate_tables(events.where(F.col("kind") != REJECTED), read_employees(directory), prefix)
     for name in TABLE_NAMES:
         _write_table(tables[name], f"{snap}/{name}", name)
     written = {name: _written_table(tables[name], f"{snap}/{name}", name) for name in TABLE_NAMES}
 
-    violations = integrity_violations(written).where(F.col("violation_count") > 0).collect()
-    counted = [
-        written[name].agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
-        for name in TABLE_NAMES
-    ]
-    all_counts = counted[0]
-    for part in counted[1:]:
-        all_counts = all_counts.unionByName(part)
-    counts = {r["table_name"]: r["row_count"] for r in all_counts.collect()}
+    checked = checked_tables(written).collect()
+    counts = {r["table_name"]: r["violation_count"] for r in checked if r["rule"] == ALL_ROWS}
+    violations = [r for r in checked if r["rule"] != ALL_ROWS and r["violation_count"]]
     # The staged copy of every parsed event was only needed to build the
     # tables; this run wrote it, so it removes it.
     remove_own_folder(spark, f"{snap}/_staging")
@@ -267,9 +313,12 @@ def etl_run_report(
         "user_prompts": (ok & body_is("user_prompt")).cast("long"),
         "api_errors": (ok & body_is("api_error")).cast("long"),
     }
-    per_session = rows.groupBy(F.when(forms_session, F.col("session_id")).alias("_session")).agg(
-        *[F.sum(c).alias(name) for name, c in counts.items()],
-        F.max_by("user_email", F.struct("line_id", "pos")).alias("_owner"),
+    owner = F.when(forms_session, F.col("user_email")).alias("_owner")
+    per_owner = rows.groupBy(F.when(forms_session, F.col("session_id")).alias("_session"), owner).agg(
+        *[F.sum(c).alias(name) for name, c in counts.items()], F.max(input_order()).alias("_last")
+    )
+    per_session = per_owner.groupBy("_session").agg(
+        *[F.sum(name).alias(name) for name in counts], F.max_by("_owner", "_last").alias("_owner")
     )
     totals = per_session.agg(
         *[F.coalesce(F.sum(name), F.lit(0)).cast("bigint").alias(name) for name in counts],

@@ -40,134 +40,137 @@ def _t(spark: SparkSession, base: str, name: str) -> DataFrame:
     return read_table(spark, base, name)
 
 
-def _lines(spark: SparkSession, base: str) -> DataFrame:
-    return _t(spark, base, "telemetry_lines")
+def _lines(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return logs.spread(_t(spark, base, "telemetry_lines"), tasks)
 
 
-def _validated(spark: SparkSession, base: str) -> DataFrame:
-    return validation.validate_events(logs.unpack_events(_lines(spark, base)))
+def _validated(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return validation.validate_events(logs.unpack_events(_lines(spark, base, tasks)))
 
 
-def _typed(spark: SparkSession, base: str) -> DataFrame:
-    return etl.typed_events(_lines(spark, base))
+def _typed(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return etl.typed_events(_lines(spark, base, tasks))
 
 
 # ---- raw log ingest and normalisation -------------------------------------
+#
+# With ``tasks``, lines are dealt over so many tasks before they are parsed.
 
 
-def read_log_batches(spark: SparkSession, base: str) -> DataFrame:
-    return logs.read_log_batches(_lines(spark, base))
+def read_log_batches(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return logs.read_log_batches(_lines(spark, base, tasks))
 
 
-def unpack_events(spark: SparkSession, base: str) -> DataFrame:
-    return logs.unpack_events(_lines(spark, base))
+def unpack_events(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return logs.unpack_events(_lines(spark, base, tasks))
 
 
-def ingest_stats(spark: SparkSession, base: str) -> DataFrame:
-    return logs.ingest_stats(_lines(spark, base))
+def ingest_stats(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return logs.ingest_stats(_lines(spark, base, tasks))
 
 
 def read_employees(spark: SparkSession, base: str) -> DataFrame:
     return _read_employees(_t(spark, base, "employee_directory"))
 
 
-def validate_events(spark: SparkSession, base: str) -> DataFrame:
-    return validation.validation_report(_validated(spark, base))
+def validate_events(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return validation.validation_report(_validated(spark, base, tasks))
 
 
-def rejected_events(spark: SparkSession, base: str) -> DataFrame:
+def rejected_events(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     """Events that fail validation, with the first rule each breaks, for review."""
-    return validation.validation_report(validation.rejected_events(_validated(spark, base))).drop("is_valid")
+    return validation.validation_report(validation.rejected_events(_validated(spark, base, tasks))).drop("is_valid")
 
 
-def validation_stats(spark: SparkSession, base: str) -> DataFrame:
-    return validation.validation_stats(_validated(spark, base))
+def validation_stats(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return validation.validation_stats(_validated(spark, base, tasks))
 
 
-def type_attributes(spark: SparkSession, base: str) -> DataFrame:
-    return _typed(spark, base)
+def type_attributes(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return _typed(spark, base, tasks)
 
 
-def classify_events(spark: SparkSession, base: str) -> DataFrame:
-    return validation.classify_events(validation.valid_events(_validated(spark, base)))
+def classify_events(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return validation.classify_events(validation.valid_events(_validated(spark, base, tasks)))
 
 
-def derive_sessions(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.derive_sessions(_typed(spark, base))
+def derive_sessions(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.derive_sessions(_typed(spark, base, tasks))
 
 
-def extract_api_requests(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.extract_api_requests(_typed(spark, base))
+def extract_api_requests(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.extract_api_requests(_typed(spark, base, tasks))
 
 
-def extract_tool_decisions(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.extract_tool_decisions(_typed(spark, base))
+def extract_tool_decisions(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.extract_tool_decisions(_typed(spark, base, tasks))
 
 
-def extract_tool_results(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.extract_tool_results(_typed(spark, base))
+def extract_tool_results(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.extract_tool_results(_typed(spark, base, tasks))
 
 
-def build_tool_events(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.build_tool_events(_typed(spark, base))
+def build_tool_events(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.build_tool_events(_typed(spark, base, tasks))
 
 
-def extract_user_prompts(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.extract_user_prompts(_typed(spark, base))
+def extract_user_prompts(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.extract_user_prompts(_typed(spark, base, tasks))
 
 
-def extract_api_errors(spark: SparkSession, base: str) -> DataFrame:
-    return normalize.extract_api_errors(_typed(spark, base))
+def extract_api_errors(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return normalize.extract_api_errors(_typed(spark, base, tasks))
 
 
-def integrity_violations(spark: SparkSession, base: str) -> DataFrame:
+def integrity_violations(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     """Integrity of the tables a load would build; events are parsed once into a checkpoint."""
     shared_root(spark)
-    events = etl.staged_events(_lines(spark, base)).checkpoint(eager=True)
+    events = etl.staged_events(_lines(spark, base, tasks)).checkpoint(eager=True)
     tables = etl.candidate_tables(events.where(F.col("is_valid")), read_employees(spark, base))
     return etl.integrity_violations(tables)
 
 
-def load_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def load_warehouse(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     root = input_folder(spark, "warehouse", base)
-    return etl.load_warehouse(spark, _lines(spark, base), _t(spark, base, "employee_directory"), root)
+    return etl.load_warehouse(spark, _lines(spark, base, tasks), _t(spark, base, "employee_directory"), root)
 
 
-def load_clean_warehouse(spark: SparkSession, base: str) -> DataFrame:
+def load_clean_warehouse(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     """Publish all rows that break no constraint and quarantine the others; counts by table and rule."""
     root = input_folder(spark, "clean-warehouse", base)
-    return clean_load.load_clean_warehouse(spark, _lines(spark, base), _t(spark, base, "employee_directory"), root)
+    return clean_load.load_clean_warehouse(spark, _lines(spark, base, tasks), _t(spark, base, "employee_directory"), root)
 
 
-def etl_run_report(spark: SparkSession, base: str) -> DataFrame:
-    return etl.etl_run_report(spark, _lines(spark, base), _t(spark, base, "employee_directory"))
+def etl_run_report(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return etl.etl_run_report(spark, _lines(spark, base, tasks), _t(spark, base, "employee_directory"))
 
 
-def daily_spend_from_logs(spark: SparkSession, base: str) -> DataFrame:
-    return etl.daily_spend_from_logs(_lines(spark, base))
+def daily_spend_from_logs(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    return etl.daily_spend_from_logs(_lines(spark, base, tasks))
 
 
-def replayed_spend(spark: SparkSession, base: str) -> DataFrame:
+def replayed_spend(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     """Daily request cost, and how much of it log events delivered again add."""
-    typed = validation.type_attributes(validation.valid_events(_validated(spark, base)), keep=("log_event_id",))
+    typed = validation.type_attributes(validation.valid_events(_validated(spark, base, tasks)), keep=("log_event_id",))
     return replays.replayed_spend(typed)
 
 
-def merge_sessions_incremental(spark: SparkSession, base: str) -> DataFrame:
+def merge_sessions_incremental(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     root = new_run_folder(spark, "sessions")
-    return etl.merge_sessions_incremental(spark, _t(spark, base, "session_facts"), _lines(spark, base), root)
+    return etl.merge_sessions_incremental(spark, _t(spark, base, "session_facts"), _lines(spark, base, tasks), root)
 
 
 # ---- streaming -------------------------------------------------------------
 
 
 def _line_stream(spark: SparkSession, base: str, files_per_trigger: int = 1000) -> DataFrame:
-    # The pattern matches a table stored as one file as well as a folder of part files.
-    return streams.read_line_stream(spark, f"{table_path(base, 'telemetry_lines')}*", files_per_trigger)
+    # A pattern that only this name matches: the table may be one file or a folder of part files.
+    return streams.read_line_stream(spark, f"{table_path(base, 'telemetry_lines')[:-1]}[t]", files_per_trigger)
 
 
 def stream_load_lines(spark: SparkSession, base: str) -> DataFrame:
-    root = new_run_folder(spark, "stream_load")
+    """Load lines that arrived since the last call for the same folder; each file is loaded once."""
+    root = input_folder(spark, "stream_load", base)
     return streams.stream_load_lines(
         spark, _line_stream(spark, base), _t(spark, base, "employee_directory"), root
     )
@@ -292,12 +295,12 @@ def tool_efficiency(spark: SparkSession, base: str) -> DataFrame:
     return tools.tool_efficiency(_tools(spark, base))
 
 
-def top_tools(spark: SparkSession, base: str) -> DataFrame:
-    return tools.top_tools(_tools(spark, base))
+def top_tools(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
+    return tools.top_tools(_tools(spark, base), n)
 
 
-def fastest_tools(spark: SparkSession, base: str) -> DataFrame:
-    return tools.fastest_tools(_tools(spark, base))
+def fastest_tools(spark: SparkSession, base: str, n: int = 15) -> DataFrame:
+    return tools.fastest_tools(_tools(spark, base), n)
 
 
 def tool_usage_by_practice(spark: SparkSession, base: str) -> DataFrame:
@@ -336,8 +339,9 @@ def level_comparison(spark: SparkSession, base: str) -> DataFrame:
     return users.level_comparison(costs.cost_by_level(_requests(spark, base), _staff(spark, base)))
 
 
-def power_users(spark: SparkSession, base: str) -> DataFrame:
-    return users.power_users(_staff(spark, base), _sessions(spark, base))
+def power_users(spark: SparkSession, base: str, top_n: int = 10) -> DataFrame:
+    """The ``top_n`` (1 to 100) users by cost."""
+    return users.power_users(_staff(spark, base), _sessions(spark, base), top_n)
 
 
 def usage_distribution(spark: SparkSession, base: str) -> DataFrame:
@@ -416,24 +420,27 @@ def _practice_series(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def forecast_costs(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.forecast_costs(_cost_series(spark, base))
+def forecast_costs(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
+    """Fitted days and ``horizon`` (1 to 60) more."""
+    return forecast.forecast_costs(_cost_series(spark, base), horizon)
 
 
-def detect_anomalies(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.detect_anomalies(_cost_series(spark, base))
+def detect_anomalies(spark: SparkSession, base: str, threshold: float = 2.0) -> DataFrame:
+    """Days further than ``threshold`` (1 to 4) deviations from the days around them are flagged."""
+    return forecast.detect_anomalies(_cost_series(spark, base), threshold)
 
 
-def anomaly_details(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.anomaly_details(forecast.detect_anomalies(_cost_series(spark, base)))
+def anomaly_details(spark: SparkSession, base: str, threshold: float = 2.0) -> DataFrame:
+    return forecast.anomaly_details(detect_anomalies(spark, base, threshold))
 
 
 def usage_growth(spark: SparkSession, base: str) -> DataFrame:
     return forecast.usage_growth(_cost_series(spark, base))
 
 
-def seasonal_forecast(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.seasonal_forecast(_cost_series(spark, base))
+def seasonal_forecast(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
+    """Fitted days and ``horizon`` (1 to 60) more."""
+    return forecast.seasonal_forecast(_cost_series(spark, base), horizon)
 
 
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -441,16 +448,18 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_backtest(_cost_series(spark, base))
 
 
-def forecast_costs_by_model(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.forecast_costs(_model_series(spark, base), keys=["model"])
+def forecast_costs_by_model(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
+    """Fitted days and ``horizon`` (1 to 60) more."""
+    return forecast.forecast_costs(_model_series(spark, base), horizon, keys=["model"])
 
 
-def detect_anomalies_by_user(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.detect_anomalies(_user_series(spark, base), keys=["user_email"])
+def detect_anomalies_by_user(spark: SparkSession, base: str, threshold: float = 2.0) -> DataFrame:
+    return forecast.detect_anomalies(_user_series(spark, base), threshold, keys=["user_email"])
 
 
-def seasonal_forecast_by_practice(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.seasonal_forecast(_practice_series(spark, base), keys=["practice"])
+def seasonal_forecast_by_practice(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
+    """Fitted days and ``horizon`` (1 to 60) more."""
+    return forecast.seasonal_forecast(_practice_series(spark, base), horizon, keys=["practice"])
 
 
 def usage_growth_by_model(spark: SparkSession, base: str) -> DataFrame:
@@ -462,9 +471,9 @@ def usage_growth_by_practice(spark: SparkSession, base: str) -> DataFrame:
     return forecast.usage_growth(_practice_series(spark, base), keys=["practice"])
 
 
-def forecast_export(spark: SparkSession, base: str) -> DataFrame:
+def forecast_export(spark: SparkSession, base: str, horizon: int = 14) -> DataFrame:
     """Forecast rows as JSON records, written as JSON lines and read back."""
-    records = sinks.json_records(forecast.forecast_costs(_cost_series(spark, base)))
+    records = sinks.json_records(forecast_costs(spark, base, horizon))
     path = new_run_folder(spark, "forecast_export")
     sinks.write_json_lines(records, path)
     return sinks.read_json_lines(spark, path)

@@ -11,10 +11,14 @@ builds that frame from JSONL files; a landed table of lines can be used as is.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from spendscope.sources.storage import new_run_folder
+
 # Declared schema of a table of raw lines.
 LINE_SCHEMA = T.StructType(
     [
@@ -28,37 +32,48 @@ LINE_SCHEMA = T.StructType(
 _EDGE_SPACE = r"(?U)^\s+|\s+$"
 # Any visible character, Unicode included: a line without one is blank.
 _VISIBLE = r"(?U)\S"
-# Up to this many file names, some 20 MB, are sent to every task.
-_MAX_BROADCAST_FILES = 100_000
+# Up to this many slices of files, some 20 MB of names and numbers, are sent to every task.
+_MAX_BROADCAST_SLICES = 100_000
 
 
 def read_jsonl_lines(spark: SparkSession, paths: str | list[str]) -> DataFrame:
     """Read JSONL log files as a table of lines in arrival order.
 
-    ``line_id`` follows the files in the order of their paths and the lines within
-    each file, however the files are split over tasks. It is the same on every
-    read of the same files. A missing path is an error.
+    ``line_id`` counts the lines of all files from 0, in the order of the files' paths,
+    blank lines included. It doesn't depend on how the files are split over tasks. The
+    files are read once here, to count the lines of each slice, and again with the
+    result. A missing path is an error.
     """
     raw = spark.read.text(paths if isinstance(paths, list) else [paths], wholetext=False)
-    in_task = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
     scanned = raw.select(
         F.col("_metadata.file_path").alias("file_name"),
-        # A file has fewer lines than bytes, and only its last slice shares a task with
-        # other slices, so twice the slice's place leaves room for the lines before it.
-        (F.col("_metadata.file_block_start") * 2 + in_task).alias("_place"),
+        F.col("_metadata.file_block_start").alias("_slice"),
+        # Grows by one from line to line of a slice.
+        F.monotonically_increasing_id().alias("_at"),
         F.col("value").alias("line"),
     )
-    # Only the names are read here, as the driver lists them for every scan.
-    listed = spark.read.format("binaryFile").load(paths).select(F.col("_metadata.file_path").alias("name"))
-    names = sorted(row["name"] for row in listed.collect())
-    files = spark.createDataFrame(list(enumerate(names)), "_file bigint, file_name string")
-    if len(names) <= _MAX_BROADCAST_FILES:
-        files = F.broadcast(files)
-    return scanned.join(files, "file_name").select(
-        (F.col("_file") * F.lit(1 << 41) + F.col("_place")).alias("line_id"), "file_name", "line"
+    slices = scanned.groupBy("file_name", "_slice").agg(F.count(F.lit(1)).alias("_lines"), F.min("_at").alias("_first"))
+    # One row for each slice, as the driver lists them for every scan.
+    before = F.sum("_lines").over(Window.orderBy("file_name", "_slice")) - F.col("_lines")
+    path = new_run_folder(spark, "line-counts")
+    slices.select("file_name", "_slice", (before - F.col("_first")).alias("_shift")).write.parquet(path)
+    numbered = spark.read.schema("file_name string, _slice long, _shift long").parquet(path)
+    if numbered.count() <= _MAX_BROADCAST_SLICES:
+        numbered = F.broadcast(numbered)
+    return scanned.join(numbered, ["file_name", "_slice"]).select(
+        (F.col("_at") + F.col("_shift")).alias("line_id"), "file_name", "line"
     )
 
 
+def spread(lines: DataFrame, tasks: int | None) -> DataFrame:
+    """``lines`` dealt over ``tasks`` tasks, or as they are for None.
+
+    Parsing is much dearer than reading. A table stored in very few row groups is parsed
+    faster after one cheap shuffle; a table that many tasks read anyway gains nothing.
+    """
+    return lines if tasks is None else lines.repartition(tasks)
+
+
 def _is_object_text(text: Column) -> Column:
     """Cheap shape test: the text starts with ``{`` and ends with ``}``."""
     return text.startswith("{") & text.endswith("}")
@@ -67,12 +82,15 @@ def _is_object_text(text: Column) -> Column:
 def _whole_value(text: str) -> str:
     """SQL for the one JSON value that fills the SQL expression ``text``, else null.
 
-    The parser ignores text after a complete value. Here the text is read as the
-    first of exactly two elements of an array, so two joined objects or trailing
-    characters make it malformed.
+    The parser ignores text after a complete value. Here the text is read as the first
+    of exactly two elements of an array, the second being a random mark. Joined objects,
+    trailing characters and text that closes the array by itself make it malformed, as
+    no text can hold the mark.
     """
-    parsed = f"from_json(concat('[', {text}, ',{{}}]'), 'array<variant>')"
-    return f"get(filter(array({parsed}), found -> size(found) = 2), 0)[0]"
+    mark = uuid.uuid4().hex
+    parsed = f"from_json(concat('[', {text}, ',\"{mark}\"]'), 'array<variant>')"
+    whole = f"size(found) = 2 AND try_variant_get(found[1], '$', 'string') = '{mark}'"
+    return f"get(filter(array({parsed}), found -> {whole}), 0)[0]"
 
 
 def _strip_line(lines: DataFrame) -> DataFrame:

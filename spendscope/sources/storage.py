@@ -91,15 +91,24 @@ def advance_pointer(spark: SparkSession, folder: str, value: str, order: int | N
     write_text_atomically(spark, f"{folder}/{key}", value)
 
 
+def _pointer_entries(spark: SparkSession, folder: str) -> list[str]:
+    return sorted(n for n in list_children(spark, folder) if n[:1].isdigit() and not n.endswith(".tmp"))
+
+
 def read_pointer(spark: SparkSession, folder: str) -> str | None:
     """Value of the newest entry of the pointer ``folder``, or None."""
-    entries = sorted(n for n in list_children(spark, folder) if n[:1].isdigit() and not n.endswith(".tmp"))
+    entries = _pointer_entries(spark, folder)
     if not entries:
         return None
     text = read_text(spark, f"{folder}/{entries[-1]}")
     return text.strip() if text is not None else None
 
 
+def read_pointers(spark: SparkSession, folder: str) -> list[str]:
+    """Values of all entries of the pointer ``folder``, the newest last."""
+    return [(read_text(spark, f"{folder}/{entry}") or "").strip() for entry in _pointer_entries(spark, folder)]
+
+
 def remove_own_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job created earlier in the same run.
 

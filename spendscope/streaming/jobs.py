@@ -11,28 +11,22 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from spendscope.functions.numeric import money_sum
 from spendscope.operators.normalize import (
-    build_tool_events,
-    extract_api_errors,
     extract_api_requests,
-    extract_user_prompts,
     finish_sessions,
     merge_session_partials,
     session_partials,
 )
 from spendscope.operators.validation import DEFAULT_PREFIX, type_attributes, validate_events
+from spendscope.plans.etl import REJECTED, candidate_tables, stage_events
 from spendscope.sources.directory import read_employees
 from spendscope.sources.logs import LINE_SCHEMA, ingest_counters
 from spendscope.sources.storage import advance_pointer, list_children, read_pointer, remove_own_folder
 
-_FACTS = {
-    "api_requests": extract_api_requests,
-    "tool_events": build_tool_events,
-    "user_prompts": extract_user_prompts,
-    "api_errors": extract_api_errors,
-}
+_FACTS = ("api_requests", "tool_events", "user_prompts", "api_errors")
 
 
 def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -43,9 +37,9 @@ def read_line_stream(spark: SparkSession, source: str, max_files_per_trigger: in
     return reader.parquet(source)
 
 
-def _run_available(stream_writer, checkpoint: str) -> None:
-    query = stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
+def _started(stream_writer, checkpoint: str) -> StreamingQuery:
+    """The stream over all lines available now."""
+    return stream_writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
 
 
 def _batch_versions(spark: SparkSession, folder: str) -> list[int]:
@@ -113,12 +107,13 @@ def stream_load_lines(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         staging = f"{root}/staging/batch_id={batch_id}"
-        _typed_batch(batch, prefix).write.mode("overwrite").parquet(staging)
-        events = spark.read.parquet(staging)
-        valid = events.where(F.col("is_valid"))
-        for name, extract in _FACTS.items():
-            extract(valid, prefix).write.mode("overwrite").parquet(f"{tables}/{name}/batch_id={batch_id}")
-        events.where(~F.col("is_valid")).groupBy("reject_reason").agg(
+        events = stage_events(batch, staging, prefix)
+        valid = events.where(F.col("kind") != REJECTED)
+        # Events are staged by type, so each table reads only its own.
+        current = candidate_tables(valid, directory, prefix)
+        for name in _FACTS:
+            current[name].write.mode("overwrite").parquet(f"{tables}/{name}/batch_id={batch_id}")
+        events.where(F.col("kind") == REJECTED).groupBy("reject_reason").agg(
             F.count(F.lit(1)).alias("event_count")
         ).write.mode("overwrite").parquet(f"{root}/rejects/batch_id={batch_id}")
         session_partials(valid, prefix).write.mode("overwrite").parquet(f"{state}/deltas/batch_id={batch_id}")
@@ -130,7 +125,7 @@ def stream_load_lines(
         # a replay of the batch stages them again from its input files.
         remove_own_folder(spark, staging)
 
-    _run_available(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint")
+    _started(lines.writeStream.foreachBatch(process), f"{root}/_checkpoint").awaitTermination()
     return stream_table_counts(spark, root)
 
 
@@ -178,7 +173,8 @@ def _complete_result(
 
     The aggregation's state is split into ``state_partitions`` stores; the
     number is fixed in the checkpoint when the query first starts, so a
-    restart keeps it. The session's own shuffle setting is restored after.
+    restart keeps it. A stream copies the session's settings when it starts, so
+    the session's own shuffle setting is back before the first batch is read.
     """
     results = f"{root}/results"
 
@@ -190,9 +186,10 @@ def _complete_result(
     spark.conf.set("spark.sql.shuffle.partitions", str(state_partitions))
     try:
         writer = aggregated.writeStream.outputMode("complete").foreachBatch(publish)
-        _run_available(writer, f"{root}/_checkpoint")
+        query = _started(writer, f"{root}/_checkpoint")
     finally:
         spark.conf.set("spark.sql.shuffle.partitions", previous)
+    query.awaitTermination()
     latest = read_pointer(spark, f"{root}/_latest")
     if latest is None:
         return spark.createDataFrame([], aggregated.schema)

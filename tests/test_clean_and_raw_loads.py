@@ -78,17 +78,18 @@ def test_raw_files_keep_order_and_quoted_text(spark, scratch, tmp_path):
         raw_files.load_raw_files(spark, f"{scratch}/none", str(tmp_path / "staff.csv"), f"{scratch}/other")
 
 
-def test_line_ids_follow_files_and_lines_across_slices(spark, tmp_path):
+def test_line_ids_count_lines_however_files_are_split(spark, tmp_path):
     for name, count in (("c", 30), ("a", 4000), ("b", 900)):
-        (tmp_path / f"{name}.jsonl").write_text("".join(f"{name}{i}\n" for i in range(count)))
+        (tmp_path / f"{name}.jsonl").write_text("".join(f"{name}{i}\n" * (i % 7 != 0) or "\n" for i in range(count)))
+    expected = [f"{n}{i}" if i % 7 else "" for n, c in (("a", 4000), ("b", 900), ("c", 30)) for i in range(c)]
     old = spark.conf.get("spark.sql.files.maxPartitionBytes")
-    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     try:
-        rows = read_jsonl_lines(spark, str(tmp_path)).orderBy("line_id").select("line", "line_id").collect()
+        for size in ("700", "2000", "1m"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            rows = read_jsonl_lines(spark, str(tmp_path)).orderBy("line_id").select("line_id", "line").collect()
+            assert [tuple(r) for r in rows] == list(enumerate(expected))
     finally:
         spark.conf.set("spark.sql.files.maxPartitionBytes", old)
-    assert [r["line"] for r in rows] == [f"{n}{i}" for n, c in (("a", 4000), ("b", 900), ("c", 30)) for i in range(c)]
-    assert len({r["line_id"] for r in rows}) == len(rows)
 
 
 def test_raw_files_equal_the_stored_lines(spark, small_dir, scratch):

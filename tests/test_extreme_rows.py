@@ -10,7 +10,7 @@ import pytest
 
 from spendscope.operators import normalize, users
 from spendscope.plans import etl
-from spendscope.sources.logs import LINE_SCHEMA, ingest_stats
+from spendscope.sources.logs import LINE_SCHEMA, ingest_stats, read_log_batches
 
 
 def _request(cost, session="s"):
@@ -23,7 +23,8 @@ def _request(cost, session="s"):
 
 def test_extreme_costs_are_summed(spark):
     # Events here are made up for the test.
-    for costs, total in ((["1e30", "2.5"], 1e30), (["1e-11"] * 3, 3e-11), (["0.1"] * 3, 0.3)):
+    cases = [(["1e30", "2.5"], 1e30), (["1e-11"] * 3, 3e-11), (["0.1"] * 3, 0.3), (["9e27"] * 2, 1.8e28), (["999999999999999.9"] * 2, 2e15)]
+    for costs, total in cases:
         line = json.dumps({"logEvents": [_request(c) for c in costs]})
         lines = spark.createDataFrame([(1, "f", line)], LINE_SCHEMA)
         row = etl.daily_spend_from_logs(lines).first()
@@ -34,6 +35,18 @@ def test_extreme_costs_are_summed(spark):
         assert merged["total_cost_usd"] == pytest.approx(2 * round(total, 6), rel=1e-12)
 
 
+def test_text_that_closes_the_array_by_itself_is_malformed(spark):
+    # Lines and messages are made up for the test.
+    forged = ['{"a":1},{}] x}', '{"logEvents":[]},{}]}', '{"a":1},"x"]}', '{"a":1}{}', '{"a":1},{"b":2}']
+    lines = spark.createDataFrame([(i, "f", text) for i, text in enumerate(forged)], LINE_SCHEMA)
+    assert [r["parsed"] for r in read_log_batches(lines).collect()] == [False] * len(forged)
+    assert tuple(ingest_stats(lines).first()) == (len(forged), 0, len(forged))
+    batch = json.dumps({"logEvents": [{"id": "e", "message": text} for text in [*forged, ' {"body": "b"} ']]})
+    lines = spark.createDataFrame([(1, "f", batch)], LINE_SCHEMA)
+    assert tuple(ingest_stats(lines).first()) == (1, 1, len(forged))
+    assert [r["body"] for r in etl.unpack_events(lines).collect()] == ["b"]
+
+
 def test_repeated_keys_keep_the_last_value(spark):
     message = json.dumps('{"body": "first", "body": "last", "attributes": {"a": 1}}')
     line = f'{{"logEvents": [], "logEvents": [{{"id": "e", "message": {message}}}]}}'

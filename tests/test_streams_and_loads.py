@@ -15,6 +15,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from spendscope.plans import etl, jobs
 from spendscope.sources.directory import read_employees
@@ -162,6 +163,38 @@ def test_load_publishes_only_clean_snapshots(spark, scratch):
         b = etl.read_snapshot_table(spark, again, name)
         assert_same_rows(a.collect(), b.select(*a.columns).collect())
 
+    # The failed load and the first one can go; with two to keep, only the failed one.
+    old = etl.superseded_snapshots(spark, root)
+    assert len(old) == 2 and current in old and again not in old
+    assert etl.superseded_snapshots(spark, root, keep=2) == [path for path in old if path != current]
+    with pytest.raises(ValueError, match="keep"):
+        etl.superseded_snapshots(spark, root, keep=0)
+
+
+def test_each_table_reads_its_own_staged_events(spark, small_dir, scratch):
+    lines = spark.read.parquet(f"{small_dir}/telemetry_lines.parquet")
+    events = etl.stage_events(lines, f"{scratch}/events").where(F.col("kind") != etl.REJECTED)
+    tables = etl.candidate_tables(events, jobs.read_employees(spark, small_dir))
+    kinds = {"api_requests": {"api_request"}, "tool_events": {"tool_decision", "tool_result"}, "user_prompts": {"user_prompt"}, "api_errors": {"api_error"}}
+    for name, expected in kinds.items():
+        assert {path.split("kind=")[1].split("/")[0] for path in tables[name].inputFiles()} >= expected
+        scan = [x for x in tables[name]._jdf.queryExecution().executedPlan().toString().splitlines() if "FileScan" in x]
+        assert len(scan) == 1 and all(kind in scan[0].split("PartitionFilters: ")[1] for kind in expected)
+
+
+def test_a_second_call_loads_nothing_again(spark, small_dir, scratch):
+    for name in ("telemetry_lines", "employee_directory"):
+        spark.read.parquet(f"{small_dir}/{name}.parquet").coalesce(1).write.parquet(f"{scratch}/in/{name}.parquet")
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    first = jobs.stream_load_lines(spark, f"{scratch}/in").collect()
+    assert jobs.stream_load_lines(spark, f"{scratch}/in").collect() == first
+    # A file that arrives later is loaded once; its lines repeat the others.
+    spark.read.parquet(f"{small_dir}/telemetry_lines.parquet").coalesce(1).write.mode("append").parquet(f"{scratch}/in/telemetry_lines.parquet")
+    for _ in range(2):
+        again = {r["table_name"]: r["row_count"] for r in jobs.stream_load_lines(spark, f"{scratch}/in").collect()}
+        assert again == {r["table_name"]: r["row_count"] * (1 + r["table_name"].startswith(("api", "tool", "user"))) for r in first}
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
 
 def test_load_of_test_folder_is_gated(spark, small_dir):
     load = Load(small_dir)
