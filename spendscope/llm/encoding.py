@@ -104,21 +104,21 @@ def _spread(ids: list[bytes], codes: np.ndarray, offsets: np.ndarray) -> tuple[n
 class ByteLevelEncoder(WordEncoder):
     """Encodes with a byte-level BPE file whose words start at single spaces.
 
-    Strings of special tokens in a text are ordinary text. No token is added.
+    The string of a special token in a text becomes that token, as in the library; such
+    texts are encoded whole. No token is added.
     """
 
-    uncut = _LONG_RUN
-
     def __init__(self, path: str):
         super().__init__()
         with open(path, encoding="utf-8") as f:
             text = f.read()
-        model = json.loads(text)["model"]
+        parts = json.loads(text)
+        model = parts["model"]
+        self.uncut = "|".join([_LONG_RUN, *(re.escape(token["content"]) for token in parts["added_tokens"])])
         merges = [tuple(m) if isinstance(m, list) else tuple(m.split(" ")) for m in model["merges"]]
         self.tokenizer = Tokenizer.from_str(text)
         # The library's own word cache only costs time when each word comes once.
         self.tokenizer.model = BPE(vocab=model["vocab"], merges=merges, cache_capacity=0)
-        self.tokenizer.encode_special_tokens = True
         self.vocab_size = self.tokenizer.get_vocab_size()
         self._newline_id = int(np.frombuffer(self.encode_whole(["\n"])[0], dtype=_ID)[0])
         self.marks = {mark: self.encode_whole([mark])[0] for mark in ",."}
