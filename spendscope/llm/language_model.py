@@ -5,8 +5,8 @@ q is stored as q entries of a Bloom filter, and it is read back by asking for on
 level after the other until one is missing. All pairs of the corpus are kept. They
 are dealt over as many shards as the corpus needs, each with a filter of bounded
 size, and the pairs of a text are sent to the shards to be looked up. Only the most
-frequent words and pairs are broadcast, with their exact counts, so that no shard
-is asked for them time and again.
+frequent words and pairs are broadcast, so that no shard is asked for them time and
+again; a pair has the same count on the logarithmic scale wherever it is looked up.
 """
 
 from __future__ import annotations
@@ -27,7 +27,9 @@ from spendscope.llm.shingles import mixed, word_hashes
 #: Words whose counts are broadcast, and the greatest number of such pairs.
 FREQUENT = 1 << 16
 #: Tokens learned from for each shard; it has no more entries than that.
-SHARD_TOKENS = 1 << 22
+SHARD_TOKENS = 1 << 21
+#: Bytes of text that a task works on at a time.
+SLICE_BYTES = 1 << 20
 #: So many occurrences of a word are spread over what follows it by the frequency of words alone.
 WEIGHT = 100.0
 _PROBES, _BITS_PER_ENTRY = 6, 10
@@ -55,7 +57,7 @@ class FrequencyFilter:
             yield ((first + np.uint64(k) * step) % np.uint64(self.size)).astype(np.int64)
 
     def counts(self, keys: np.ndarray) -> np.ndarray:
-        """About how often each key was counted; 0 if never."""
+        """The least count of each key's level; 0 if it was never counted."""
         found = np.zeros(len(keys))
         left = np.arange(len(keys))
         for level in range(1, self.highest + 1):
@@ -63,7 +65,7 @@ class FrequencyFilter:
             for at in self._places(keys[left], level):
                 hit &= (self.bits[at >> 3] >> (at & 7).astype(np.uint8) & 1) == 1
             left = left[hit]
-            found[left] = 1.5 * 2.0 ** (level - 1) if level > 1 else 1.0
+            found[left] = 2.0 ** (level - 1)
         return found
 
     def packed(self) -> bytes:
@@ -114,7 +116,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def rows() -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["key", "n"])
 
-    for part in (part for batch in batches for part in bounded(batch)):
+    for part in (part for batch in batches for part in bounded(batch, size=SLICE_BYTES)):
         new, times = np.unique(word_hashes(part["text"])[0], return_counts=True)
         keys, places = np.unique(np.concatenate([keys, new]), return_inverse=True)
         counts = np.bincount(places, weights=np.concatenate([counts, times]), minlength=len(keys)).astype(np.int64)
@@ -148,6 +150,8 @@ def _rows(rows: list[tuple]) -> pa.RecordBatch:
 
 def _by_shard(pairs: np.ndarray) -> Iterator[tuple[int, int, int, int]]:
     """Each shard with its first pair, its first one with a rare word, and its end; ``pairs`` are in order of shards."""
+    if len(pairs) == 0:
+        return
     shards, first = np.unique(pairs >> np.uint64(33), return_index=True)
     rare = np.searchsorted(pairs >> np.uint64(32), shards * np.uint64(2) + np.uint64(1))
     yield from zip(shards.tolist(), first.tolist(), rare.tolist(), [*first[1:].tolist(), len(pairs)], strict=True)
@@ -192,7 +196,7 @@ def _filters(least: float):
     return run
 
 
-def train(docs: DataFrame) -> tuple[Model, DataFrame]:
+def train(docs: DataFrame, slice_bytes: int = SLICE_BYTES) -> tuple[Model, DataFrame]:
     """Learns from every whole text of ``docs``: the model, and the filters of its shards."""
     texts = docs.select(text_of(docs).alias("text"))
     counts = texts.mapInArrow(_counted, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
@@ -208,7 +212,7 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     shared = docs.sparkSession.sparkContext.broadcast(Model(*known, none, none))
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in bounded(batch)):
+        for part in (part for batch in batches for part in bounded(batch, size=slice_bytes)):
             hashes, _, every, _ = shared.value.pairs_of(part["text"])
             each, at, times = np.unique(every, return_index=True, return_counts=True)
             yield _rows([
@@ -223,7 +227,12 @@ def train(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = np.concatenate([none, *(_unpacked(x[0], np.uint64) for x in often)])
     times = np.concatenate([np.empty(0, dtype=np.int64), *(_unpacked(x[1], np.int64) for x in often)])
     order = np.argsort(frequent)
-    return Model(*known, frequent[order], times[order]), filters.where(F.col("kind") == _FILTER)
+    return Model(*known, frequent[order], _least_of_level(times[order])), filters.where(F.col("kind") == _FILTER)
+
+
+def _least_of_level(counts: np.ndarray) -> np.ndarray:
+    """The least count of each count's level, so that what follows a word never adds up to more than it."""
+    return 2 ** (np.frexp(counts.astype(np.float64))[1].astype(np.int64) - 1)
 
 
 def _places(keys: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -234,20 +243,20 @@ def _places(keys: np.ndarray, wanted: np.ndarray, counts: np.ndarray) -> np.ndar
     return np.where(keys[at] == wanted, counts[at], 0)
 
 
-def score(docs: DataFrame, model: Model, filters: DataFrame, *keep: Column) -> DataFrame:
+def score(docs: DataFrame, model: Model, filters: DataFrame, *keep: Column, slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Log10 probabilities of every whole text, and the ``keep`` columns, which may use doc_id.
 
     ``base_score`` adds up the tokens' own smoothed frequencies, ``score`` is the
     model's: each token's probability after the one before it. A text's tokens are
     its words and one end; null counts as empty. Rows are scored one by one, whatever
-    their ids; an empty table gives no rows.
+    their ids; an empty table gives no rows. ``slice_bytes`` only bounds the memory.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     every = model.tokens + model.words + 1
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, number = shared.value, TaskContext.get().partitionId() << 32
-        for part in (part for batch in batches for part in bounded(batch)):
+        for part in (part for batch in batches for part in bounded(batch, size=slice_bytes)):
             number += 1
             hashes, found, pairs, first = model.pairs_of(part["text"])
             known = found >= 0
@@ -281,9 +290,7 @@ def score(docs: DataFrame, model: Model, filters: DataFrame, *keep: Column) -> D
                     if current and current[0] == shard:
                         pairs = low | np.uint64(shard << 33)
                         pairs[len(found) :] |= np.uint64(1 << 32)
-                        # The least count of the level, so that what follows a word never adds up to more than it.
                         times = current[1].counts(pairs)
-                        times = np.where(times > 1, times / 1.5, times)
                         n = _places(current[2], words, current[3])
                     step = np.log10(times + WEIGHT * (np.concatenate([model.counts[found], n]) + 1) / every)
                     step[len(found) :] -= np.log10(n + WEIGHT)

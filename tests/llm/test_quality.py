@@ -6,6 +6,8 @@ import math
 import random
 from collections import Counter
 
+import pytest
+
 from spendscope.llm import language_model, quality_classifier, quality_rules
 
 
@@ -63,6 +65,30 @@ def test_probabilities_by_counting(table, odd, monkeypatch):
     assert language_model.score(odd, model, counts).where("score <= 0").count() == odd.count()
 
 
+@pytest.mark.parametrize("text", ["the same words in every text", None, "", "one"])
+def test_equal_texts_have_scores(table, text):
+    model, filters = language_model.train(table([text] * 20))
+    rows = language_model.score(table([text] * 20), model, filters).collect()
+    assert len(rows) == 20 and len({r.score for r in rows}) == 1 and rows[0].score <= 0
+    assert rows[0].n_known == rows[0].n_tokens == len((text or "").split()) + 1
+
+
+def test_slices_and_frequent_pairs_change_no_score(table, monkeypatch):
+    rng = random.Random(10)
+    names = [f"w{i}" for i in range(400)]
+    texts = [" ".join(rng.choices(names, [1 / (i + 1) for i in range(400)], k=rng.randint(0, 60))) for _ in range(300)]
+    found = []
+    for frequent, size in ((1 << 16, 1 << 20), (1 << 16, 500), (20, 3000)):
+        monkeypatch.setattr(language_model, "FREQUENT", frequent)
+        model, filters = language_model.train(table(texts), slice_bytes=size)
+        rows = language_model.score(table(texts), model, filters, slice_bytes=size).collect()
+        found.append({r.doc_id: r.score for r in rows})
+    assert found[0] == pytest.approx(found[1], rel=1e-5)
+    # A filter counts a pair too often now and then.
+    close = [math.isclose(found[0][i], found[2][i], rel_tol=1e-5) for i in found[0]]
+    assert sum(close) > 0.8 * len(close) and found[0] == pytest.approx(found[2], rel=0.1)
+
+
 def test_pairs_of_rare_words_are_told_apart(table, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT", 50)
     monkeypatch.setattr(language_model, "SHARD_TOKENS", 1000)  # so that there are several shards
