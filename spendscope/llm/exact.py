@@ -54,7 +54,8 @@ def name_documents(docs: DataFrame, text: Column, *keep: Column, block_bytes: in
             rest.groupBy("row", F.ceil(F.col("blocks") / 2).cast("int").alias("blocks"), F.floor(F.col("place") / 2).alias("place"))
             .agg(left.alias("left"), right.alias("right"))
         )
-        rest = stored(_named(pairs, ["left", "right"], "name"), "pair-names")
+        # Numbers hold only for rows that come in the same order again, so the pairs are stored first.
+        rest = stored(_named(stored(pairs, "pairs"), ["left", "right"], "name"), "pair-names")
         ends.append(rest.where("blocks = 1").select("row", F.lit(level).alias("level"), "name"))
         rest = rest.where("blocks > 1")
     for end in ends:

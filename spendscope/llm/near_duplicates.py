@@ -2,8 +2,8 @@
 
 Each permutation of the shingles gives two signature values, its minimum and its
 maximum, so half as many hashes are computed. Documents that agree in a band of
-values are candidates. Groups of candidates are then compared on their full sets,
-in blocks of bounded size, and what is similar enough is linked.
+values are candidates. Candidates that share a band are compared on their full sets,
+and what is similar enough is linked.
 """
 
 from __future__ import annotations
@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from spendscope.llm.candidates import links
 from spendscope.llm.common import stored, text_of
 from spendscope.llm.components import components
 from spendscope.llm.encoding import bounded
@@ -23,8 +24,6 @@ from spendscope.llm.shingles import mixed, shingle_sets
 
 #: 35 bands of 5 values miss a pair of similarity 0.8 once in a million times, and unrelated texts hardly ever meet.
 BANDS, BAND_VALUES = 35, 5
-#: At most so many ids of candidates are broadcast; more are joined by shuffling.
-BROADCAST_ROWS = 1_000_000
 
 
 @lru_cache(maxsize=1)
@@ -61,71 +60,17 @@ def _signatures(words: int):
             ]
             yield pa.RecordBatch.from_arrays(
                 [
-                    part["doc_id"],
+                    part["id"],
                     pa.array([len(x) for x in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
                     pa.array([band_keys(x) if len(x) else [] for x in sets], pa.list_(pa.int64())),
                 ],
-                ["doc_id", "n_shingles", "digest", "bands"],
+                ["id", "n_shingles", "digest", "bands"],
             )
 
     return run
 
 
-def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set the first one that it is linked to directly or through others, by exact intersection sizes."""
-    sizes = np.array([len(x) for x in sets], dtype=np.int64)
-    values, places = np.unique(np.concatenate(sets), return_inverse=True)
-    rows = np.repeat(np.arange(len(sets)), sizes)
-    shared = np.bincount(places, minlength=len(values))[places] > 1
-    columns, rows = np.unique(places[shared], return_inverse=True)[1], rows[shared]
-    common = np.zeros((len(sets), len(sets)), dtype=np.float32)
-    order = np.argsort(columns, kind="stable")
-    columns, rows = columns[order], rows[order]
-    for start in range(0, int(columns[-1]) + 1 if len(columns) else 0, 2048):
-        a, b = np.searchsorted(columns, [start, start + 2048])
-        present = np.zeros((len(sets), 2048), dtype=np.float32)
-        present[rows[a:b], columns[a:b] - start] = 1
-        common += present @ present.T
-    common = np.rint(common).astype(np.int64)
-    linked = 100 * common >= percent * (sizes[:, None] + sizes[None, :] - common)
-    np.fill_diagonal(linked, True)
-    first = np.arange(len(sets))
-    while True:  # each takes the smallest number among its links
-        lower = np.where(linked, first[None, :], len(sets)).min(axis=1)
-        if (lower == first).all():
-            return first
-        first = lower
-
-
-def _confirm(percent: int):
-    """Compares the rows of one key with each other; they arrive sorted by key."""
-
-    def edges(ids: list[int], sets: list[bytes]) -> tuple[list[int], list[int]]:
-        first = linked_sets([np.frombuffer(x, dtype=np.uint64) for x in sets], percent)
-        moved = np.flatnonzero(first != np.arange(len(first)))
-        return [ids[i] for i in moved], [ids[first[i]] for i in moved]
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
-        for batch in batches:
-            a, b = [], []
-            for k, i, x in zip(batch["key"].to_pylist(), batch["doc_id"].to_pylist(), batch["shingles"].to_pylist(), strict=True):
-                if k != key:
-                    if len(ids) > 1:
-                        more = edges(ids, sets)
-                        a, b = a + more[0], b + more[1]
-                    key, ids, sets = k, [], []
-                ids.append(i)
-                sets.append(x)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-        if len(ids) > 1:
-            a, b = edges(ids, sets)
-            yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
-
-    return run
-
-
 def find(docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 400) -> DataFrame:
     """The group of near-duplicates that each document belongs to.
 
@@ -136,45 +81,21 @@ def find(docs: DataFrame, words: int = 5, percent: int = 80, block_rows: int = 4
     ``doc_id`` is never linked and stays. Rows that share a ``doc_id`` count as one
     document for links. Other columns are ignored; an empty table gives no rows.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    signed = stored(texts.mapInArrow(_signatures(words), "doc_id long, n_shingles long, digest binary, bands array<long>"), "signatures")
-    usable = signed.where("n_shingles > 0 and doc_id is not null")
+    texts = docs.select(F.col("doc_id").cast("long").alias("id"), text_of(docs).alias("text"))
+    signed = stored(texts.mapInArrow(_signatures(words), "id long, n_shingles long, digest binary, bands array<long>"), "signatures")
+    usable = signed.where("n_shingles > 0 and id is not null")
     # Documents with equal sets are one class from here on, named by the smallest id.
-    classes = usable.groupBy("digest").agg(F.min("doc_id").alias("class"), F.min_by("bands", "doc_id").alias("bands"))
-    banded = classes.select(F.explode("bands").alias("band"), "class")
-    meeting = banded.groupBy("band").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    candidates = components(banded.join(meeting, "band").select(F.col("class").alias("a"), F.col("low").alias("b")))
-    sizes = candidates.groupBy("component").agg(F.ceil(F.count("*") / block_rows).cast("int").alias("blocks"))
-    dealt = stored(candidates.join(sizes, "component").select(F.col("node").alias("doc_id"), "component", "blocks"), "candidates")
-    few = dealt.count() <= BROADCAST_ROWS
-    chosen = texts.join(F.broadcast(dealt) if few else dealt, "doc_id")
-    sets = chosen.mapInArrow(_sets(words), "doc_id long, component long, blocks int, shingles binary")
-    # Every two blocks of a group meet under one key, so a large group is spread over many tasks.
-    block = F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int")
-    keyed = sets.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    key = F.xxhash64("component", F.least("block", "other"), F.greatest("block", "other"))
-    compared = keyed.select(key.alias("key"), "doc_id", "shingles").repartition("key").sortWithinPartitions("key", "doc_id")
-    links = components(compared.mapInArrow(_confirm(percent), "a long, b long"))
-    named = classes.select("digest", "class").join(links.withColumnRenamed("node", "class"), "class", "left")
+    classes = usable.groupBy("digest").agg(F.min("id").alias("class"))
+    different = usable.join(classes.select(F.col("class").alias("id"), "digest"), ["id", "digest"], "left_semi")
+    found = links(different.select("id", F.explode("bands").alias("key")), texts, words, percent, block_rows)
+    named = classes.join(components(found).withColumnRenamed("node", "class"), "class", "left")
     named = named.select("digest", F.coalesce("component", "class").alias("component_id"))
-    alone = signed.where("n_shingles = 0 or doc_id is null").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
-    grouped = usable.join(named, "digest").select("doc_id", "n_shingles", "component_id")
-    return grouped.unionByName(alone).withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
-
-
-def _sets(words: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in (part for batch in batches for part in bounded(batch)):
-            rows = [x.tobytes() for x in shingle_sets(part["text"], words)]
-            yield pa.RecordBatch.from_arrays(
-                [part["doc_id"], part["component"], part["blocks"], pa.array(rows, pa.binary())],
-                ["doc_id", "component", "blocks", "shingles"],
-            )
-
-    return run
+    alone = signed.where("n_shingles = 0 or id is null").select("id", "n_shingles", F.col("id").alias("component_id"))
+    grouped = usable.join(named, "digest").select("id", "n_shingles", "component_id").unionByName(alone)
+    return grouped.withColumnRenamed("id", "doc_id").withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
 
 
-def keep_one(docs: DataFrame) -> DataFrame:
-    """``docs`` with only the first document of each group of near-duplicates, with their own columns."""
-    dropped = find(docs).where("not kept").select("doc_id").distinct()
+def keep_one(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
+    """``docs`` with only the first document of each group that :func:`find` gives, with their own columns."""
+    dropped = find(docs, words, percent).where("not kept").select("doc_id").distinct()
     return docs.join(dropped, "doc_id", "left_anti").select(*[F.col(f"`{name}`") for name in docs.columns])

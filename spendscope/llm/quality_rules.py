@@ -27,6 +27,9 @@ class Rule:
     cost: Column
 
 
+#: Words among which different ones are counted.
+WINDOW = 500
+
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 
 
@@ -93,6 +96,9 @@ def default_rules() -> list[Rule]:
     n = F.col("n_words")
     upper = F.regexp_count("text", F.lit(r"\p{Lu}"))
     lettered = F.size(F.filter("words", lambda word: word.rlike(r"\p{L}")))
+    # A long text repeats more of its words than a short one, so they are counted in windows of one size.
+    starts = F.sequence(F.lit(1), F.greatest(F.size("words"), F.lit(1)), F.lit(WINDOW))
+    different = F.aggregate(starts, F.lit(0), lambda total, start: total + F.size(F.array_distinct(F.slice("words", start, WINDOW))))
     number = F.lit(_NUMBER)
     return [
         Rule("symbols", 10 * F.col("n_symbols") > n, number),
@@ -100,7 +106,7 @@ def default_rules() -> list[Rule]:
         Rule("word_length", ~F.col("word_chars").between(2 * n, 15 * n), number),
         Rule("capitals", 10 * upper > 3 * F.col("word_chars"), _CHARACTER * F.char_length("text")),
         Rule("words_without_letters", 10 * lettered < 7 * n, _ITEM * n),
-        Rule("few_different_words", (n < 2000) & (10 * F.size(F.array_distinct("words")) < 2 * n), _ITEM * n),
+        Rule("few_different_words", 10 * different < 2 * n, _ITEM * n),
     ]
 
 

@@ -2,8 +2,8 @@
 
 A gear rolling hash runs over the bytes of a text, and a chunk ends where the hash
 is the greatest for some way to both sides. Ends depend on the text around them
-alone, so text put in before a passage doesn't shift its chunks. Equal chunks are
-found by digest; runs of chunks that occurred before are removed.
+alone, so text put in before a passage doesn't shift its chunks. Chunks that occurred
+before, in the same order at one place, are found by digest and removed.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from spendscope.llm.common import text_of
 from spendscope.llm.encoding import bounded
+from spendscope.llm.shingles import mixed
 
 _GEAR = np.random.default_rng(64).integers(1 << 32, size=256, dtype=np.uint32)
 #: The hash covers so many bytes, and is the greatest among so many to each side of a chunk's end.
@@ -63,57 +64,75 @@ def chunk_ends(data: np.ndarray) -> np.ndarray:
     return ends
 
 
-def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _chunks(least: int):
+    """Every two neighbouring chunks as one row, and each chunk of at least ``least`` bytes alone."""
     digest = xxhash.xxh3_64_intdigest
-    for part in (part for batch in batches for part in bounded(batch, size=4 << 20)):
-        counts, starts, sizes, digests = [], [], [], []
-        for text in part["text"].to_pylist():
-            raw = text.encode()
-            ends = chunk_ends(np.frombuffer(raw, dtype=np.uint8)).tolist()
-            start = 0
-            for end in ends:
-                digests.append(digest(raw[start:end]))
-                starts.append(start)
-                sizes.append(end - start)
-                start = end
-            counts.append(len(ends))
-        ids = part["doc_id"].take(pa.array(np.repeat(np.arange(len(part)), counts)))
-        yield pa.RecordBatch.from_arrays(
-            [ids, pa.array(starts, pa.int64()), pa.array(sizes, pa.int32()), pa.array(np.array(digests, dtype=np.uint64).view(np.int64))],
-            ["doc_id", "start", "size", "digest"],
-        )
-
-
-def repeated_spans(docs: DataFrame, least_bytes: int = 120) -> DataFrame:
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for part in (part for batch in batches for part in bounded(batch, size=4 << 20)):
+            counts, found = [], [[np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.int64)], [np.empty(0, dtype=np.uint64)]]
+            for text in part["text"].to_pylist():
+                raw = text.encode()
+                ends = chunk_ends(np.frombuffer(raw, dtype=np.uint8))
+                starts = np.concatenate([[0], ends[:-1]]) if len(ends) else ends
+                digests = np.array([digest(raw[a:b]) for a, b in zip(starts.tolist(), ends.tolist(), strict=True)], dtype=np.uint64)
+                long = ends - starts >= least
+                for column, pairs, alone in zip(
+                    found,
+                    (starts[:-1], ends[1:] - starts[:-1], mixed(digests[:-1] + np.uint64(1)) + digests[1:]),
+                    (starts[long], (ends - starts)[long], digests[long]),
+                    strict=True,
+                ):
+                    column += [pairs, alone]
+                counts.append(max(0, len(ends) - 1) + int(long.sum()))
+            ids = part["doc_id"].take(pa.array(np.repeat(np.arange(len(part)), counts)))
+            starts, sizes, digests = map(np.concatenate, found)
+            columns = [ids, pa.array(starts), pa.array(sizes.astype(np.int32)), pa.array(digests.view(np.int64))]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "start", "size", "digest"])
+
+    return run
+
+
+def repeated_spans(docs: DataFrame, least_bytes: int = 100) -> DataFrame:
     """Passages that occur earlier: in a document with a smaller ``doc_id``, or further up.
 
-    Returns doc_id, start and length in bytes of the UTF-8 text, and first_doc_id,
-    where the passage's first chunk occurs first. Only unbroken runs of repeated
-    chunks of at least ``least_bytes`` count, so a passage some hundred bytes longer
-    than that is always found; up to a few dozen bytes at its ends may remain. Null and
-    empty texts and null ids have no spans. Rows that share ``doc_id`` and text are
-    the same occurrence. Other columns are ignored.
+    Returns doc_id, start and length in bytes of the UTF-8 text, and first_doc_id, a
+    document that has the whole passage. A passage is a run of whole chunks that stand
+    together there too and make up at least ``least_bytes``. Chunks are some 50 bytes
+    long and end inside the repeated text, so up to a few dozen bytes at its ends remain,
+    and text must repeat over some 250 bytes to be found for sure. What a passage shares
+    with one before it is left out. Null and empty texts and null ids have no spans.
+    Rows that share ``doc_id`` and text are the same occurrence. Other columns are ignored.
     """
     texts = docs.where("doc_id is not null").select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
-    chunks = texts.mapInArrow(_chunks, "doc_id long, start long, size int, digest long")
+    chunks = texts.mapInArrow(_chunks(least_bytes), "doc_id long, start long, size int, digest long")
     place = F.struct("doc_id", "start")
     firsts = chunks.groupBy("digest").agg(F.min(place).alias("first"), F.max(place).alias("last")).where("first < last")
     again = chunks.join(firsts.select("digest", "first"), "digest").where(place > F.col("first"))
-    runs = again.groupBy("doc_id").agg(F.sort_array(F.collect_set(F.struct("start", "size", F.col("first.doc_id").alias("source")))).alias("chunks"))
+    match = F.struct(F.col("first.doc_id").alias("source"), (F.col("first.start") - F.col("start")).alias("shift"), "start", "size")
+    runs = again.groupBy("doc_id").agg(F.sort_array(F.collect_set(match)).alias("chunks"))
     return runs.mapInArrow(_merged(least_bytes), "doc_id long, start long, length long, first_doc_id long")
 
 
 def _merged(least: int):
-    """Neighbouring chunks of a document as one span; a document's chunks are no more than its text."""
+    """Chunks that follow each other in a document and at its source as one span; they are no more than its text."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows = []
             for doc, chunks in zip(batch["doc_id"].to_pylist(), batch["chunks"], strict=True):
-                start, size, source = (chunks.values.field(i).to_numpy() for i in range(3))
-                first = np.flatnonzero(np.append(True, start[1:] != start[:-1] + size[:-1]))
-                lengths = np.add.reduceat(size.astype(np.int64), first)
-                rows += [(doc, int(start[i]), int(n), int(source[i])) for i, n in zip(first, lengths, strict=True) if n >= least]
+                source, shift, start, size = (chunks.values.field(i).to_numpy().astype(np.int64) for i in range(4))
+                # Matches with one place come in order; no chunk reaches further than the next but one.
+                ends = start + size
+                apart = (source[1:] != source[:-1]) | (shift[1:] != shift[:-1]) | (start[1:] > ends[:-1])
+                first = np.flatnonzero(np.append(True, apart))
+                last = np.maximum.reduceat(ends, first)
+                spans = sorted((int(a), int(b), int(source[i])) for i, a, b in zip(first, start[first], last, strict=True) if b - a >= least)
+                reached = 0
+                for a, b, origin in spans:
+                    if b > reached:
+                        rows.append((doc, max(a, reached), b - max(a, reached), origin))
+                        reached = b
             columns = zip(*rows, strict=True) if rows else [[]] * 4
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["doc_id", "start", "length", "first_doc_id"])
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import random
 
-from spendscope.llm import exact, near_duplicates, repeated_lines, substrings
+from pyspark.sql import functions as F
+
+from spendscope.llm import candidates, exact, near_duplicates, repeated_lines, substrings
 from spendscope.llm.components import components
 
 
@@ -45,6 +47,17 @@ def test_near_duplicates_match_all_pairs(table):
     assert all(r.n_shingles == len(sets[r.doc_id]) and r.kept == (r.doc_id == r.component_id) for r in found)
 
 
+def test_a_chain_of_candidates_is_compared_in_small_units(spark):
+    # Each document shares a key with the next one only; the last ones all share theirs.
+    chain = [(k, i) for i in range(2000) for k in (i, i + 1)]
+    postings = spark.createDataFrame([*chain, *((-k, 3000 + i) for i in range(50) for k in (1, 2, 3))], "key long, id long")
+    units = candidates._units(postings).groupBy("unit").agg(F.collect_set("id").alias("ids")).collect()
+    assert max(len(u.ids) for u in units if max(u.ids) < 3000) < 20
+    together = {(i, i + 1) for u in units for i in u.ids if i + 1 in u.ids}
+    assert together >= {(i, i + 1) for i in range(1999)}
+    assert [len(u.ids) for u in units if max(u.ids) >= 3000] == [50]
+
+
 def test_components_of_a_chain(spark):
     edges = spark.createDataFrame([(i, i + 1) for i in range(20)] + [(30, 31), (40, 40)], "a long, b long")
     found = {r.node: r.component for r in components(edges).collect()}
@@ -62,6 +75,25 @@ def test_repeated_passage_goes_and_text_around_it_stays(table):
     assert rest[1].startswith(f"é {own[1]}") and rest[1].endswith("tail") and len(rest[1]) < len(texts[1]) - 400
 
 
+def test_passages_stand_whole_at_their_source(table):
+    rng = random.Random(11)
+    pool = [" ".join(words(rng, 20)) for _ in range(40)]
+    own = [" ".join(words(rng, rng.randint(5, 90))) for _ in range(200)]
+    shared = [" ".join(words(rng, n)) for n in (36, 40, 60, 150)]  # of 250 bytes and more
+    # Stitched from pieces that stand apart in earlier texts, and with passages that are repeated.
+    texts = [*pool, *(" ".join(rng.sample(pool, 3)) for _ in range(40)), *(f"{x} {rng.choice(shared)} {rng.choice(own)}" for x in own)]
+    repeated, found = 0, {}
+    for s in substrings.repeated_spans(table(texts)).collect():
+        passage = texts[s.doc_id].encode()[s.start : s.start + s.length]
+        assert s.first_doc_id <= s.doc_id and passage in texts[s.first_doc_id].encode()
+        found.setdefault(s.doc_id, []).append(passage.decode())
+    for passage in shared:
+        later = [i for i, text in enumerate(texts) if passage in text][1:]
+        repeated += len(later)
+        assert all(any(part in passage or passage[60:-60] in part for part in found.get(i, [])) for i in later)
+    assert repeated > 150
+
+
 def test_repeated_lines_go_from_later_documents(table):
     texts = ["a\nb\nc\nd\nown", "x\na\nb\nc\nd\ny", "a\nz", "p\nq\nr\np\nq\nr"]
     rest = {r.doc_id: r.text for r in repeated_lines.remove_repeats(table(texts)).collect()}

@@ -34,6 +34,22 @@ def test_measures_and_verdicts(table, odd):
     assert quality_rules.judged(odd).count() == odd.count() and quality_rules.keep_good(odd.limit(0)).count() == 0
 
 
+def test_symbols_and_characters_are_counted(table):
+    rows = {r.row.doc_id: r for r in quality_rules.judged(table(["a#b *c\n$%", "é 漢字\x0b<|> &&", None])).collect()}
+    assert [(rows[i].n_symbols, rows[i].word_chars) for i in range(3)] == [(4, 7), (5, 8), (0, 0)]
+
+
+def test_long_texts_of_few_words_go_whatever_the_order_of_rules(table):
+    rng = random.Random(12)
+    few, many = ([f"{a}{b}en" for a in "bcdfghjklmnp" for b in letters] for letters in ("aeiou", "aeiouyäöüéèáàóòíìúùâêîôû"))
+    texts = [" ".join(rng.choice(pool) for _ in range(n)) for n in (300, 3000, 40_000) for pool in (few, many)]
+    expected = [n < 500 or pool == "many" for n in (300, 3000, 40_000) for pool in ("few", "many")]
+    for rules in (None, "reversed"):
+        rules = rules and quality_rules.default_rules()[::-1]
+        verdicts = {r.row.doc_id: r.kept for r in quality_rules.judged(table(texts), rules).collect()}
+        assert [verdicts[i] for i in range(6)] == expected
+
+
 def test_neighbours_tell_held_out_texts_apart(spark, table, odd):
     rng = random.Random(7)
 
