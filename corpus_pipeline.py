@@ -11,29 +11,40 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from spendscope.llm import near_duplicates, packing, quality_rules, repeated_lines, substrings
+from spendscope.llm.common import WORD
 from spendscope.sources.storage import new_run_folder
 
 
+def with_text(docs: DataFrame) -> DataFrame:
+    """Documents with a word in their text."""
+    return docs.where(F.col("text").rlike(WORD))
+
+
 def good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Only documents that no quality rule rejects."""
     return quality_rules.keep_good(docs)
 
 
 def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without runs of lines that an earlier one has."""
-    return repeated_lines.remove_repeats(docs)
+    """Documents without runs of lines that an earlier one has; one that has no other text goes."""
+    return with_text(repeated_lines.remove_repeats(docs))
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near-duplicates."""
-    return near_duplicates.keep_one(docs)
+    """One document of each group of near-duplicates.
+
+    Little is left of near copies once their common lines are gone, so word pairs are
+    compared: longer shingles would hardly find them any more.
+    """
+    return near_duplicates.keep_one(docs, words=2)
 
 
 def without_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages that an earlier one has."""
-    return substrings.remove_repeats(docs)
+    """Documents without passages that an earlier one has; one that has no other text goes."""
+    return with_text(substrings.remove_repeats(docs))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
