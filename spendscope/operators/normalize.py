@@ -46,8 +46,8 @@ def _keys() -> list:
     return [*_KEY_COLUMNS, F.col("event_time").alias("timestamp")]
 
 
-def extract_api_requests(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> DataFrame:
-    """API requests: model, four token counts, cost and duration (bad numbers are 0)."""
+def extract_api_requests(typed: DataFrame, prefix: str = DEFAULT_PREFIX, keep: tuple[str, ...] = ()) -> DataFrame:
+    """API requests: model, four token counts, cost and duration (bad numbers are 0), and the columns in ``keep``."""
     return _of_type(typed, "api_request", prefix).select(
         *_keys(),
         "model",
@@ -57,6 +57,7 @@ def extract_api_requests(typed: DataFrame, prefix: str = DEFAULT_PREFIX) -> Data
         "cache_creation_tokens",
         "cost_usd",
         "duration_ms",
+        *keep,
     )
 
 

@@ -9,7 +9,9 @@ projection of an existing report, so it adds no shuffle of its own.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from functools import reduce
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import round_half_even
@@ -17,6 +19,7 @@ from spendscope.operators.costs import MODEL_COMPARISON_SQL
 from spendscope.operators.errors import ERROR_SUMMARY_SQL
 from spendscope.operators.tools import TOOL_OVERVIEW_SQL
 from spendscope.operators.users import USER_ACTIVITY_SQL
+from spendscope.sources.storage import new_run_folder
 
 
 def model_report(comparison: DataFrame) -> DataFrame:
@@ -67,6 +70,46 @@ def error_report(summary: DataFrame) -> DataFrame:
     )
 
 
+def numbered(table: DataFrame) -> DataFrame:
+    """A sorted table with ``row_no`` from 1 in its order.
+
+    The rows are stored as they come from the sort, each with its place in its task; a
+    task's rows then follow those of all tasks before it. No task sees the whole table.
+    """
+    path = new_run_folder(table.sparkSession, "numbered-rows")
+    place = F.monotonically_increasing_id()
+    table.withColumn("_place", place).write.parquet(path)
+    rows = table.sparkSession.read.parquet(path).withColumn("_task", F.shiftright("_place", 33))
+    tasks = rows.groupBy("_task").agg(F.count(F.lit(1)).alias("_rows"), F.min("_place").alias("_first"))
+    before = F.sum("_rows").over(Window.orderBy("_task")) - F.col("_rows")
+    shifts = tasks.select("_task", (before - F.col("_first") + 1).alias("_shift"))
+    return rows.join(shifts, "_task").withColumn("row_no", F.col("_place") + F.col("_shift")).drop("_task", "_place", "_shift")
+
+
+def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
+    """Sorted display tables, by name, as one table with a row for each cell.
+
+    Columns ``report, row_no, column_no, column_name`` and the value, as ``text_value``
+    for text columns and ``number_value`` for all others.
+    """
+
+    def cells(name: str, table: DataFrame) -> DataFrame:
+        found = []
+        for i, (column, kind) in enumerate(table.dtypes, 1):
+            text, value = kind == "string", F.col(f"`{column}`")
+            found.append(
+                F.struct(
+                    F.lit(i).alias("column_no"),
+                    F.lit(column).alias("column_name"),
+                    (value if text else F.lit(None)).cast("string").alias("text_value"),
+                    (F.lit(None) if text else value).cast("double").alias("number_value"),
+                )
+            )
+        return numbered(table).select(F.lit(name).alias("report"), "row_no", F.inline(F.array(*found)))
+
+    return reduce(DataFrame.unionAll, [cells(name, table) for name, table in tables.items()])
+
+
 MODEL_REPORT_SQL = f"""
 SELECT model AS "Model", request_count AS "Requests",
        round_even(total_cost * 100, 0) / 100 AS "Total Cost ($)",

@@ -16,7 +16,9 @@ from pyspark.sql import functions as F
 from spendscope.functions.numeric import money_sum
 from spendscope.operators import (
     approx,
+    billing,
     costs,
+    drivers,
     engagement,
     errors,
     forecast,
@@ -24,6 +26,7 @@ from spendscope.operators import (
     overview,
     replays,
     reports,
+    segments,
     tools,
     users,
     validation,
@@ -155,6 +158,22 @@ def replayed_spend(spark: SparkSession, base: str, tasks: int | None = None) ->
     return replays.replayed_spend(typed)
 
 
+def _requests_with_files(spark: SparkSession, base: str, tasks: int | None) -> DataFrame:
+    events = validation.validate_events(logs.unpack_events(_lines(spark, base, tasks), keep=("file_name",)))
+    typed = validation.type_attributes(validation.valid_events(events), keep=("file_name",))
+    return normalize.extract_api_requests(typed, keep=("file_name",))
+
+
+def cost_arrival(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    """How many days after the fact request cost reaches the logs."""
+    return billing.cost_arrival(_requests_with_files(spark, base, tasks))
+
+
+def cost_center_chargeback(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
+    """Monthly request cost of each cost center, with what can't be allocated."""
+    return billing.cost_center_chargeback(extract_api_requests(spark, base, tasks), _t(spark, base, "employee_directory"))
+
+
 def merge_sessions_incremental(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     root = new_run_folder(spark, "sessions")
     return etl.merge_sessions_incremental(spark, _t(spark, base, "session_facts"), _lines(spark, base, tasks), root)
@@ -383,6 +402,21 @@ def prompt_costs(spark: SparkSession, base: str) -> DataFrame:
     return engagement.prompt_costs(prompts, _requests(spark, base), _tools(spark, base), _errors(spark, base))
 
 
+def cost_growth_drivers(spark: SparkSession, base: str) -> DataFrame:
+    """Why daily cost rose or fell, by practice and model."""
+    return drivers.cost_growth_drivers(_requests(spark, base), _staff(spark, base))
+
+
+def model_switch_costs(spark: SparkSession, base: str) -> DataFrame:
+    """What each model's requests would have cost on every other model."""
+    return drivers.model_switch_costs(_requests(spark, base))
+
+
+def user_segments(spark: SparkSession, base: str, k: int = 4) -> DataFrame:
+    """Users in up to ``k`` groups of similar habits."""
+    return segments.user_segments(_sessions(spark, base), _t(spark, base, "prompt_facts"), _tools(spark, base), k)
+
+
 def peak_concurrent_sessions(spark: SparkSession, base: str) -> DataFrame:
     """The most sessions open at once on each day."""
     return engagement.peak_concurrent_sessions(_sessions(spark, base))
@@ -513,3 +547,8 @@ def user_report(spark: SparkSession, base: str) -> DataFrame:
 
 def error_report(spark: SparkSession, base: str) -> DataFrame:
     return reports.error_report(errors.error_summary(_errors(spark, base)))
+
+
+def report_tables(spark: SparkSession, base: str) -> DataFrame:
+    """The four display tables in one, cell by cell."""
+    return reports.report_cells({f.__name__: f(spark, base) for f in (model_report, tool_report, user_report, error_report)})

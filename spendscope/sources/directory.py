@@ -29,10 +29,15 @@ def read_employees(directory: DataFrame) -> DataFrame:
     One row per input row: repeated rows and repeated emails are kept, other
     columns are dropped, case, accents and inner spaces are untouched.
     """
+    return stripped(directory, *EMPLOYEE_COLUMNS)
+
+
+def stripped(directory: DataFrame, *columns: str) -> DataFrame:
+    """The ``columns`` without white space around their text; what is missing is the empty string."""
     present = set(directory.columns)
 
     def clean(name: str):
         raw = F.col(name).cast("string") if name in present else F.lit(None).cast("string")
         return F.coalesce(F.regexp_replace(raw, _EDGE_SPACE, ""), F.lit("")).alias(name)
 
-    return directory.select(*[clean(c) for c in EMPLOYEE_COLUMNS])
+    return directory.select(*[clean(c) for c in columns])

@@ -192,14 +192,15 @@ def _is_bad_message() -> Column:
     return F.coalesce(F.col("_entry.present") & ~F.col("_entry.parsed"), F.lit(False))
 
 
-def unpack_events(lines: DataFrame) -> DataFrame:
+def unpack_events(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per telemetry event of every parsed line, in array order.
 
     Columns ``line_id, pos, log_event_id, body, attributes, has_attributes``.
     Absent, null or empty messages are skipped; messages that are not a JSON
     object are malformed and give no row. Replayed lines are not collapsed.
+    ``keep`` may name ``file_name`` to carry it along.
     """
-    return _message_entries(lines).where(_is_event()).select(*_event_columns())
+    return _message_entries(lines).where(_is_event()).select(*_event_columns(), *keep)
 
 
 def ingest_stats(lines: DataFrame) -> DataFrame:
