@@ -34,6 +34,10 @@ def _units(postings: DataFrame) -> DataFrame:
     return homes.select("id", F.xxhash64(F.lit("home"), "home").alias("unit")).unionByName(apart.distinct())
 
 
+#: Up to so many places of documents in units are sent to every task; beyond that, the texts are shuffled to them.
+BROADCAST_ROWS = 1_000_000
+
+
 def linked_sets(sets: list[np.ndarray], percent: int) -> np.ndarray:
     """For each set the first one that it is linked to directly or through others, by exact intersection sizes."""
     sizes = np.array([len(x) for x in sets], dtype=np.int64)
@@ -90,7 +94,8 @@ def links(postings: DataFrame, texts: DataFrame, words: int, percent: int, block
     units = stored(_units(postings), "units")
     sizes = units.groupBy("unit").agg(F.count("*").alias("n")).where("n > 1").select("unit", F.ceil(F.col("n") / block_rows).cast("int").alias("blocks"))
     chosen = units.join(sizes, "unit").groupBy("id").agg(F.collect_list(F.struct("unit", "blocks")).alias("units"))
-    sets = texts.join(chosen, "id").mapInArrow(_sets(words), "id long, units array<struct<unit: long, blocks: int>>, shingles binary")
+    few = units.count() <= BROADCAST_ROWS
+    sets = texts.join(F.broadcast(chosen) if few else chosen, "id").mapInArrow(_sets(words), "id long, units array<struct<unit: long, blocks: int>>, shingles binary")
     block = F.pmod(F.xxhash64("id"), F.col("blocks")).cast("int")
     dealt = sets.select("id", "shingles", F.inline("units")).withColumn("block", block)
     keyed = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
