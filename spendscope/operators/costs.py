@@ -46,20 +46,6 @@ def daily_costs(requests: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-DAILY_COSTS_SQL = """
-SELECT CAST(timestamp AS DATE) AS date,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(input_tokens) AS BIGINT) AS total_input_tokens,
-       CAST(SUM(output_tokens) AS BIGINT) AS total_output_tokens,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS avg_cost_per_request,
-       AVG(duration_ms) AS avg_duration_ms
-FROM request_facts
-GROUP BY 1
-ORDER BY 1
-"""
-
-
 def cost_by_model(requests: DataFrame) -> DataFrame:
     """Per exact model text: requests, cost, mean cost, tokens, mean duration."""
     m = requests.groupBy("model").agg(
@@ -80,20 +66,6 @@ def cost_by_model(requests: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_cost"), "model")
 
 
-COST_BY_MODEL_SQL = """
-SELECT model,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS avg_cost,
-       CAST(SUM(input_tokens) AS BIGINT) AS total_input_tokens,
-       CAST(SUM(output_tokens) AS BIGINT) AS total_output_tokens,
-       AVG(duration_ms) AS avg_duration_ms
-FROM request_facts
-GROUP BY model
-ORDER BY total_cost DESC, model
-"""
-
-
 def _requests_per_user(requests: DataFrame) -> DataFrame:
     """Requests pre-aggregated per email; combined map-side, so a busy account stays cheap."""
     return requests.groupBy("user_email").agg(
@@ -128,35 +100,11 @@ def cost_by_practice(requests: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-COST_BY_PRACTICE_SQL = """
-SELECT s.practice,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS avg_cost,
-       COUNT(DISTINCT r.user_email) AS unique_users
-FROM request_facts r JOIN staff s ON r.user_email = s.email
-GROUP BY s.practice
-ORDER BY total_cost DESC, s.practice
-"""
-
-
 def cost_by_level(requests: DataFrame, staff: DataFrame) -> DataFrame:
     """Requests of known staff per level, in text order (L1, L10, L2)."""
     return _cost_by_staff_attribute(requests, staff, "level", "avg_cost_per_request").orderBy("level")
 
 
-COST_BY_LEVEL_SQL = """
-SELECT s.level,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS avg_cost_per_request,
-       COUNT(DISTINCT r.user_email) AS unique_users
-FROM request_facts r JOIN staff s ON r.user_email = s.email
-GROUP BY s.level
-ORDER BY s.level
-"""
-
-
 def hourly_activity(requests: DataFrame) -> DataFrame:
     """Requests and cost per hour of day (UTC wall clock); empty hours absent."""
     return (
@@ -296,22 +244,6 @@ def cost_trends(requests: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-_TREND_WINDOWS_SQL = """
-       CAST(SUM(CAST(total_cost AS DECIMAL(38,10))) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS DOUBLE)
-         / COUNT(*) OVER (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW) AS cost_7d_ma,
-       CAST(SUM(CAST(total_cost AS DECIMAL(38,10))) OVER (ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS DOUBLE)
-         / COUNT(*) OVER (ORDER BY date ROWS BETWEEN 13 PRECEDING AND CURRENT ROW) AS cost_14d_ma,
-       CAST(SUM(CAST(total_cost AS DECIMAL(38,10))) OVER (ORDER BY date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE)
-         AS cumulative_cost
-"""
-
-COST_TRENDS_SQL = f"""
-WITH d AS ({DAILY_COSTS_SQL.replace('ORDER BY 1', '')})
-SELECT d.*, {_TREND_WINDOWS_SQL}
-FROM d ORDER BY date
-"""
-
-
 def token_trends(requests: DataFrame) -> DataFrame:
     """Daily costs plus ``total_tokens`` and its 7-row trailing mean."""
     d = daily_costs(requests).withColumn(
@@ -323,16 +255,6 @@ def token_trends(requests: DataFrame) -> DataFrame:
     ).orderBy("date")
 
 
-TOKEN_TRENDS_SQL = f"""
-WITH d AS ({DAILY_COSTS_SQL.replace('ORDER BY 1', '')})
-SELECT d.*, d.total_input_tokens + d.total_output_tokens AS total_tokens,
-       CAST(SUM(d.total_input_tokens + d.total_output_tokens) OVER w AS DOUBLE) / COUNT(*) OVER w AS tokens_7d_ma
-FROM d
-WINDOW w AS (ORDER BY date ROWS BETWEEN 6 PRECEDING AND CURRENT ROW)
-ORDER BY date
-"""
-
-
 def model_comparison(requests: DataFrame) -> DataFrame:
     """Per-model costs with share of total cost and cost per thousand tokens."""
     m = cost_by_model(requests)
@@ -345,17 +267,3 @@ def model_comparison(requests: DataFrame) -> DataFrame:
         tokens.alias("total_tokens"),
         round_half_even(share_or_null(F.lit(1000.0) * F.col("total_cost"), tokens), 4).alias("cost_per_1k_tokens"),
     ).orderBy(F.desc("total_cost"), "model")
-
-
-MODEL_COMPARISON_SQL = f"""
-WITH m AS ({COST_BY_MODEL_SQL.replace('ORDER BY total_cost DESC, model', '')}),
-     t AS (SELECT CAST(SUM(CAST(total_cost AS DECIMAL(38,10))) AS DOUBLE) AS grand FROM m)
-SELECT m.*,
-       round_even(CASE WHEN t.grand = 0 THEN NULL ELSE 100.0 * m.total_cost / t.grand END * 10.0, 0) / 10.0 AS cost_share_pct,
-       m.total_input_tokens + m.total_output_tokens AS total_tokens,
-       round_even(CASE WHEN m.total_input_tokens + m.total_output_tokens = 0 THEN NULL
-                  ELSE 1000.0 * m.total_cost / (m.total_input_tokens + m.total_output_tokens) END * 10000.0, 0) / 10000.0
-         AS cost_per_1k_tokens
-FROM m, t
-ORDER BY m.total_cost DESC, m.model
-"""

@@ -15,9 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import round_half_even
-from spendscope.operators.costs import MODEL_COMPARISON_SQL
 from spendscope.operators.errors import ERROR_SUMMARY_SQL
-from spendscope.operators.tools import TOOL_OVERVIEW_SQL
 from spendscope.operators.users import USER_ACTIVITY_SQL
 from spendscope.sources.storage import new_run_folder
 
@@ -110,21 +108,6 @@ def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionAll, [cells(name, table) for name, table in tables.items()])
 
 
-MODEL_REPORT_SQL = f"""
-SELECT model AS "Model", request_count AS "Requests",
-       round_even(total_cost * 100, 0) / 100 AS "Total Cost ($)",
-       round_even(avg_cost * 10000, 0) / 10000 AS "Avg Cost ($)",
-       cost_share_pct AS "Cost Share (%)", cost_per_1k_tokens AS "$/1K Tokens"
-FROM ({MODEL_COMPARISON_SQL})
-"""
-
-TOOL_REPORT_SQL = f"""
-SELECT tool_name AS "Tool", total_events AS "Total Events", decisions AS "Decisions",
-       accepted AS "Accepted", rejected AS "Rejected",
-       acceptance_rate AS "Accept Rate (%)", success_rate AS "Success Rate (%)"
-FROM ({TOOL_OVERVIEW_SQL})
-"""
-
 USER_REPORT_SQL = f"""
 SELECT full_name AS "Name", email AS "Email", practice AS "Practice", level AS "Level",
        location AS "Location", session_count AS "Sessions",

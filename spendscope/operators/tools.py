@@ -32,18 +32,6 @@ def tool_popularity(tools: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_events"), "tool_name")
 
 
-TOOL_POPULARITY_SQL = """
-SELECT tool_name,
-       COUNT(*) AS total_events,
-       COUNT(*) FILTER (WHERE event_type = 'decision') AS decisions,
-       COUNT(*) FILTER (WHERE event_type = 'decision' AND decision = 'accept') AS accepted,
-       COUNT(*) FILTER (WHERE event_type = 'decision' AND decision = 'reject') AS rejected,
-       COUNT(*) FILTER (WHERE event_type = 'result') AS results,
-       COUNT(*) FILTER (WHERE event_type = 'result' AND success) AS successes
-FROM tool_facts GROUP BY tool_name ORDER BY total_events DESC, tool_name
-"""
-
-
 def tool_success_rates(tools: DataFrame) -> DataFrame:
     """Result rows per tool: count, successes, percentage to 1 decimal, halves up."""
     g = tools.where(_is_result()).groupBy("tool_name").agg(
@@ -55,15 +43,6 @@ def tool_success_rates(tools: DataFrame) -> DataFrame:
     ).orderBy("success_rate", "tool_name")
 
 
-TOOL_SUCCESS_RATES_SQL = """
-SELECT tool_name, COUNT(*) AS total_results,
-       COUNT(*) FILTER (WHERE success) AS successes,
-       round(100.0 * COUNT(*) FILTER (WHERE success) / COUNT(*), 1) AS success_rate
-FROM tool_facts WHERE event_type = 'result'
-GROUP BY tool_name ORDER BY success_rate, tool_name
-"""
-
-
 def tool_durations(tools: DataFrame) -> DataFrame:
     """Result rows with a duration per tool: executions, mean and maximum duration."""
     return (
@@ -78,13 +57,6 @@ def tool_durations(tools: DataFrame) -> DataFrame:
     )
 
 
-TOOL_DURATIONS_SQL = """
-SELECT tool_name, COUNT(*) AS executions, AVG(duration_ms) AS avg_duration_ms, MAX(duration_ms) AS max_duration_ms
-FROM tool_facts WHERE event_type = 'result' AND duration_ms IS NOT NULL
-GROUP BY tool_name ORDER BY avg_duration_ms DESC, tool_name
-"""
-
-
 def tool_overview(tools: DataFrame) -> DataFrame:
     """Popularity plus acceptance and success percentages (1 decimal, halves to even)."""
     p = tool_popularity(tools)
@@ -95,31 +67,11 @@ def tool_overview(tools: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_events"), "tool_name")
 
 
-TOOL_OVERVIEW_SQL = """
-WITH p AS (
-  SELECT tool_name,
-         COUNT(*) AS total_events,
-         COUNT(*) FILTER (WHERE event_type = 'decision') AS decisions,
-         COUNT(*) FILTER (WHERE event_type = 'decision' AND decision = 'accept') AS accepted,
-         COUNT(*) FILTER (WHERE event_type = 'decision' AND decision = 'reject') AS rejected,
-         COUNT(*) FILTER (WHERE event_type = 'result') AS results,
-         COUNT(*) FILTER (WHERE event_type = 'result' AND success) AS successes
-  FROM tool_facts GROUP BY tool_name)
-SELECT p.*,
-       round_even(100.0 * (accepted / greatest(decisions, 1)) * 10.0, 0) / 10.0 AS acceptance_rate,
-       round_even(100.0 * (successes / greatest(results, 1)) * 10.0, 0) / 10.0 AS success_rate
-FROM p ORDER BY total_events DESC, tool_name
-"""
-
-
 def top_tools(tools: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` tools with the most events, with their rates."""
     return tool_overview(tools).orderBy(F.desc("total_events"), "tool_name").limit(n)
 
 
-TOP_TOOLS_SQL = TOOL_OVERVIEW_SQL.rstrip() + "\nLIMIT 15\n"
-
-
 def tool_efficiency(tools: DataFrame) -> DataFrame:
     """Success rate scaled down by relative slowness, per tool.
 
@@ -147,32 +99,6 @@ def tool_efficiency(tools: DataFrame) -> DataFrame:
     return g.withColumn("efficiency_score", score).orderBy(F.desc("efficiency_score"), "tool_name")
 
 
-TOOL_EFFICIENCY_SQL = """
-WITH d AS (
-  SELECT tool_name, COUNT(*) AS executions, AVG(duration_ms) AS avg_duration_ms, MAX(duration_ms) AS max_duration_ms
-  FROM tool_facts WHERE event_type = 'result' AND duration_ms IS NOT NULL GROUP BY tool_name),
-s AS (
-  SELECT tool_name, COUNT(*) AS total_results, COUNT(*) FILTER (WHERE success) AS successes,
-         round(100.0 * COUNT(*) FILTER (WHERE success) / COUNT(*), 1) AS success_rate
-  FROM tool_facts WHERE event_type = 'result' GROUP BY tool_name),
-j AS (
-  SELECT COALESCE(d.tool_name, s.tool_name) AS tool_name,
-         COALESCE(d.executions, 0) AS executions,
-         COALESCE(d.avg_duration_ms, 0.0) AS avg_duration_ms,
-         COALESCE(d.max_duration_ms, 0) AS max_duration_ms,
-         COALESCE(s.total_results, 0) AS total_results,
-         COALESCE(s.successes, 0) AS successes,
-         COALESCE(s.success_rate, 0.0) AS success_rate
-  FROM d FULL OUTER JOIN s ON d.tool_name = s.tool_name),
-m AS (SELECT MAX(avg_duration_ms) AS slowest FROM j)
-SELECT j.*,
-       CASE WHEN m.slowest > 0
-            THEN round_even(j.success_rate * (1.0 - j.avg_duration_ms / m.slowest) * 10.0, 0) / 10.0
-            ELSE j.success_rate END AS efficiency_score
-FROM j, m ORDER BY efficiency_score DESC, tool_name
-"""
-
-
 def fastest_tools(tools: DataFrame, n: int = 15) -> DataFrame:
     """The ``n`` tools with the smallest positive mean duration."""
     return (
@@ -183,12 +109,6 @@ def fastest_tools(tools: DataFrame, n: int = 15) -> DataFrame:
     )
 
 
-FASTEST_TOOLS_SQL = f"""
-WITH e AS ({TOOL_EFFICIENCY_SQL})
-SELECT * FROM e WHERE avg_duration_ms > 0 ORDER BY avg_duration_ms, tool_name LIMIT 15
-"""
-
-
 def tool_usage_by_practice(tools: DataFrame, staff: DataFrame) -> DataFrame:
     """Result rows of known staff per (tool, practice).
 

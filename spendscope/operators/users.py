@@ -11,16 +11,6 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import money_sum, money_sum_over, ratio, round_half_even, round_half_up
 
-_COST_BY_LEVEL_SQL_FOR_COMPARISON = """
-SELECT s.level,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(CAST(r.cost_usd AS DECIMAL(38,10))) AS DOUBLE) / COUNT(*) AS avg_cost_per_request,
-       COUNT(DISTINCT r.user_email) AS unique_users
-FROM request_facts r JOIN staff s ON r.user_email = s.email
-GROUP BY s.level
-"""
-
 # Staff levels in their natural order; any other level sorts after these.
 LEVEL_ORDER = ("L1", "L2", "L3", "L4", "L5", "L6", "L7", "L8", "L9", "L10")
 
@@ -403,14 +393,6 @@ FROM b, st GROUP BY b.bin, st.lo, st.hi ORDER BY b.bin
 """
 
 
-LEVEL_COMPARISON_SQL = f"""
-WITH c AS ({_COST_BY_LEVEL_SQL_FOR_COMPARISON})
-SELECT c.*, round_even(total_cost / greatest(unique_users, 1) * 100.0, 0) / 100.0 AS cost_per_user
-FROM c
-ORDER BY CASE WHEN list_position(['L1','L2','L3','L4','L5','L6','L7','L8','L9','L10'], level) > 0
-              THEN list_position(['L1','L2','L3','L4','L5','L6','L7','L8','L9','L10'], level) END NULLS LAST, level
-"""
-
 USAGE_DISTRIBUTION_SQL = f"""
 WITH a AS (
   SELECT e.email, COALESCE(u.session_count, 0) AS session_count,

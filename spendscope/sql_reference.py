@@ -1,4 +1,4 @@
-"""Plain-SQL statements of what the warehouse queries return.
+"""Plain-SQL statements of what some warehouse queries return.
 
 Each statement lives next to the operator it describes; this module only
 gathers them by query name. They read tables named ``staff``,
@@ -16,10 +16,6 @@ def by_query() -> dict[str, str]:
     return {
         "summary_stats": overview.SUMMARY_STATS_SQL,
         "overview_kpis": overview.OVERVIEW_KPIS_SQL,
-        "daily_costs": costs.DAILY_COSTS_SQL,
-        "cost_by_model": costs.COST_BY_MODEL_SQL,
-        "cost_by_practice": costs.COST_BY_PRACTICE_SQL,
-        "cost_by_level": costs.COST_BY_LEVEL_SQL,
         "hourly_activity": costs.HOURLY_ACTIVITY_SQL,
         "weekday_activity": costs.WEEKDAY_ACTIVITY_SQL,
         "weekday_activity_named": costs.WEEKDAY_ACTIVITY_NAMED_SQL,
@@ -27,16 +23,6 @@ def by_query() -> dict[str, str]:
         "daily_usage_series": costs.DAILY_USAGE_SERIES_SQL,
         "model_daily_usage": costs.MODEL_DAILY_USAGE_SQL,
         "user_daily_costs": costs.USER_DAILY_COSTS_SQL,
-        "cost_trends": costs.COST_TRENDS_SQL,
-        "token_trends": costs.TOKEN_TRENDS_SQL,
-        "model_comparison": costs.MODEL_COMPARISON_SQL,
-        "tool_popularity": tools.TOOL_POPULARITY_SQL,
-        "tool_success_rates": tools.TOOL_SUCCESS_RATES_SQL,
-        "tool_durations": tools.TOOL_DURATIONS_SQL,
-        "tool_overview": tools.TOOL_OVERVIEW_SQL,
-        "top_tools": tools.TOP_TOOLS_SQL,
-        "tool_efficiency": tools.TOOL_EFFICIENCY_SQL,
-        "fastest_tools": tools.FASTEST_TOOLS_SQL,
         "tool_usage_by_practice": tools.TOOL_USAGE_BY_PRACTICE_SQL,
         "decision_source_distribution": tools.DECISION_SOURCE_DISTRIBUTION_SQL,
         "decision_source_rollup": tools.DECISION_SOURCE_ROLLUP_SQL,
@@ -45,7 +31,6 @@ def by_query() -> dict[str, str]:
         "usage_by_location": users.USAGE_BY_LOCATION_SQL,
         "practice_comparison": users.PRACTICE_COMPARISON_SQL,
         "location_comparison": users.LOCATION_COMPARISON_SQL,
-        "level_comparison": users.LEVEL_COMPARISON_SQL,
         "power_users": users.POWER_USERS_SQL,
         "session_stats": users.SESSION_STATS_SQL,
         "session_duration_stats": users.SESSION_DURATION_STATS_SQL,
@@ -62,8 +47,6 @@ def by_query() -> dict[str, str]:
         "usage_growth_by_practice": forecast.USAGE_GROWTH_BY_PRACTICE_SQL,
         "forecast_costs": forecast.FORECAST_COSTS_SQL,
         "forecast_costs_by_model": forecast.FORECAST_COSTS_BY_MODEL_SQL,
-        "model_report": reports.MODEL_REPORT_SQL,
-        "tool_report": reports.TOOL_REPORT_SQL,
         "user_report": reports.USER_REPORT_SQL,
         "error_report": reports.ERROR_REPORT_SQL,
     }

@@ -66,10 +66,10 @@ def test_success_rate_rounding_differs_by_report(spark):
 
 
 def test_tool_efficiency_scores(spark):
-    rows = _tool_rows("Read", 100, 99, 34) + _tool_rows("Bash", 125, 114, 5169) + _tool_rows("Edit", 100, 99, 1817)
+    rows = _tool_rows("Read", 40, 38, 50) + _tool_rows("Bash", 30, 27, 2000) + _tool_rows("Edit", 20, 16, 500)
     got = {r["tool_name"]: r["efficiency_score"] for r in tools.tool_efficiency(spark.createDataFrame(rows, TOOL_SCHEMA))
            .collect()}
-    assert got == {"Read": 98.3, "Edit": 64.2, "Bash": 0.0}
+    assert got == {"Read": 92.6, "Edit": 60.0, "Bash": 0.0}
 
 
 def _staff(spark, n, levels=None):
@@ -87,14 +87,15 @@ def _sessions(spark, costs_by_user, minutes=None):
 
 
 def test_usage_distribution_concentration(spark):
-    spend = [10, 20, 30, 50, 80, 100, 120, 150, 200, 300]
+    spend = [1, 2, 4, 8, 16, 32, 64, 128, 256, 512]
     row = users.usage_distribution(_staff(spark, 10), _sessions(spark, spend)).first()
     assert (row["active_users"], row["inactive_users"]) == (10, 0)
-    assert row["gini_coefficient"] == 0.443
-    assert row["pareto_pct_users_for_80_cost"] == 50.0
-    assert row["avg_cost_per_active_user"] == 106.0
+    # The ranks times the costs add up to 9217, the costs to 1023; three users make up 80% of these.
+    assert row["gini_coefficient"] == round(2 * 9217 / (10 * 1023) - 1.1, 3) == 0.702
+    assert row["pareto_pct_users_for_80_cost"] == 30.0
+    assert row["avg_cost_per_active_user"] == 102.3
     top = users.power_users(_staff(spark, 10), _sessions(spark, spend), top_n=5).collect()
-    assert [r["total_cost"] for r in top] == [300.0, 200.0, 150.0, 120.0, 100.0]
+    assert [r["total_cost"] for r in top] == [512.0, 256.0, 128.0, 64.0, 32.0]
 
 
 def test_idle_staff_give_zero_concentration(spark):
@@ -126,12 +127,12 @@ def test_level_orders(spark):
 
 
 def test_model_shares_and_zero_token_model(spark):
-    reqs = _requests(spark, [("u0@example.com", "a", 25000, 10000, 50), ("u0@example.com", "b", 15000, 8000, 250),
-                             ("u0@example.com", "c", 10000, 7000, 200), ("u0@example.com", "z", 0, 0, 1)])
+    reqs = _requests(spark, [("u0@example.com", "a", 2000, 1000, 4), ("u0@example.com", "b", 6000, 1000, 9),
+                             ("u0@example.com", "c", 700, 200, 2), ("u0@example.com", "z", 0, 0, 1)])
     got = {r["model"]: r for r in costs.model_comparison(reqs).collect()}
-    assert got["a"]["cost_per_1k_tokens"] == 1.4286
-    assert got["b"]["cost_per_1k_tokens"] == 10.8696
-    assert got["c"]["cost_per_1k_tokens"] == 11.7647
+    assert got["a"]["cost_per_1k_tokens"] == 1.3333
+    assert got["b"]["cost_per_1k_tokens"] == 1.2857
+    assert got["c"]["cost_per_1k_tokens"] == 2.2222
     assert got["z"]["cost_per_1k_tokens"] is None
     assert sum(r["cost_share_pct"] for r in got.values()) == pytest.approx(100.0, abs=0.2)
 

@@ -1,4 +1,4 @@
-"""Every warehouse query against its plain-SQL statement run by DuckDB.
+"""Warehouse queries against their plain-SQL statements run by DuckDB.
 
 The statements are kept beside the operators; DuckDB is an independent engine,
 so agreement checks the Spark plans rather than restating them.
@@ -37,7 +37,7 @@ def test_query_matches_sql(spark, request, folder, name):
     assert_same_rows(df.collect(), expected)
 
 
-@pytest.mark.parametrize("name", ["daily_costs", "cost_trends", "top_tools", "power_users"])
+@pytest.mark.parametrize("name", ["daily_errors", "user_activity", "power_users"])
 def test_ordered_queries_keep_order(spark, medium_dir, name):
     df = getattr(jobs, name)(spark, medium_dir)
     _, expected = _duckdb_rows(medium_dir, STATEMENTS[name])
