@@ -30,6 +30,11 @@ REQUIRED_FIELDS = {
 
 EVENT_TYPES = tuple(REQUIRED_FIELDS)
 
+# Attributes whose values become typed columns, by how they are read.
+TEXT_KEYS = ("model", "tool_name", "decision", "source", "decision_type", "decision_source", "error", "status_code")
+INTEGER_KEYS = ("input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens", "duration_ms", "prompt_length")
+TYPED_KEYS = (*COMMON_FIELDS, *TEXT_KEYS, *INTEGER_KEYS, "attempt", "cost_usd", "success")
+
 
 def _required_keys(body: Column, prefix: str) -> Column:
     """Array of required keys for the event's type, null for an unknown type."""
@@ -117,7 +122,6 @@ def type_attributes(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     def text(key: str) -> Column:
         return attrs.getItem(key)
 
-    ints = ["input_tokens", "output_tokens", "cache_read_tokens", "cache_creation_tokens", "duration_ms", "prompt_length"]
     event_time_col = F.col("event_time") if "event_time" in valid.columns else event_time(text("event.timestamp"))
     return valid.select(
         "line_id",
@@ -126,8 +130,8 @@ def type_attributes(valid: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
         event_time_col.alias("event_time"),
         text("session.id").alias("session_id"),
         text("user.email").alias("user_email"),
-        *[text(k).alias(k) for k in ("model", "tool_name", "decision", "source", "decision_type", "decision_source", "error", "status_code")],
-        *[integer_or(text(k)).alias(k) for k in ints],
+        *[text(k).alias(k) for k in TEXT_KEYS],
+        *[integer_or(text(k)).alias(k) for k in INTEGER_KEYS],
         F.when(~F.map_contains_key(attrs, "attempt"), F.lit(1).cast("bigint"))
         .otherwise(integer_or(text("attempt")))
         .alias("attempt"),

@@ -31,7 +31,7 @@ from spendscope.operators import (
     users,
     validation,
 )
-from spendscope.plans import clean_load, etl
+from spendscope.plans import clean_load, etl, sharing
 from spendscope.sources import logs, sinks
 from spendscope.sources.directory import read_employees as _read_employees
 from spendscope.sources.storage import input_folder, new_run_folder, shared_root
@@ -174,6 +174,12 @@ def cost_center_chargeback(spark: SparkSession, base: str, tasks: int | None = N
     return billing.cost_center_chargeback(extract_api_requests(spark, base, tasks), _t(spark, base, "employee_directory"))
 
 
+def shareable_logs(spark: SparkSession, base: str, tasks: int | None = None, secret: bytes | None = None) -> DataFrame:
+    """The raw lines without people, machines and prompts; without a ``secret`` each run has new pseudonyms."""
+    root = new_run_folder(spark, "shareable-logs")
+    return sharing.share_logs(spark, _lines(spark, base, tasks), _t(spark, base, "employee_directory"), root, secret)
+
+
 def merge_sessions_incremental(spark: SparkSession, base: str, tasks: int | None = None) -> DataFrame:
     root = new_run_folder(spark, "sessions")
     return etl.merge_sessions_incremental(spark, _t(spark, base, "session_facts"), _lines(spark, base, tasks), root)

@@ -93,6 +93,20 @@ def _whole_value(text: str) -> str:
     return f"get(filter(array({parsed}), found -> {whole}), 0)[0]"
 
 
+def json_object(text: str) -> str:
+    """SQL for the JSON object that fills the SQL expression ``text``, white space around it aside, else null."""
+    bare = f"trim(BOTH ' \t\n\r' FROM {text})"
+    return f"CASE WHEN startswith({bare}, '{{') AND endswith({bare}, '}}') THEN {_whole_value(text)} END"
+
+
+def with_documents(lines: DataFrame) -> DataFrame:
+    """All ``lines`` with ``is_blank`` and the parsed ``document``, which is null unless the line is a JSON object."""
+    lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    text = F.regexp_replace(F.col("line"), _EDGE_SPACE, "")
+    is_blank = ~F.coalesce(F.col("line").rlike(_VISIBLE), F.lit(False))
+    return lines.withColumns({"_text": text, "is_blank": is_blank}).withColumn("document", _line_document()).drop("_text")
+
+
 def _strip_line(lines: DataFrame) -> DataFrame:
     # Of a key that an object repeats, the last value counts; by default Spark rejects the object.
     lines.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
@@ -150,11 +164,7 @@ def _message_entries(lines: DataFrame) -> DataFrame:
             m -> named_struct(
                    'id', m.id,
                    'present', m.message IS NOT NULL AND m.message != '',
-                   'doc', CASE
-                            WHEN startswith(trim(BOTH ' \t\n\r' FROM m.message), '{{')
-                             AND endswith(trim(BOTH ' \t\n\r' FROM m.message), '}}')
-                            THEN {_whole_value('m.message')}
-                          END)),
+                   'doc', {json_object('m.message')})),
           d -> named_struct(
                  'id', d.id,
                  'present', d.present,
