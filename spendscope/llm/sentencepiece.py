@@ -119,14 +119,18 @@ class PieceEncoder(WordEncoder):
         self.start = " " if model.add_prefix else ""
         steps = [normalizers.Precompiled(model.character_map)] if model.character_map else []
         if model.squeeze_spaces:
-            steps += [normalizers.Replace(Regex(" {2,}"), " "), normalizers.Strip()]
+            # Only spaces go, not other white space; at the end, their marker counts as one.
+            steps += [normalizers.Replace(Regex(rule), to) for rule, to in ((" {2,}", " "), (f"\\A |[ {MARKER}]+\\z", ""))]
         joins = any(MARKER in piece.lstrip(MARKER) or "\n" in piece[1:] for piece, *_ in model.pieces)
         if steps or joins or not fallback:  # neighbouring unknown characters are one piece
             self.uncut = "(?s)^.*$"  # the model may join words
         self._clean = normalizers.Sequence(steps) if steps else None
         self.tokenizer.normalizer = normalizers.Replace(" ", MARKER)
         parts = [decoders.Replace(MARKER, " "), decoders.ByteFallback(), decoders.Fuse()]
-        self.tokenizer.decoder = decoders.Sequence(parts + ([decoders.Strip(" ", 1, 0)] if model.add_prefix else []))
+        self._squeezed = model.squeeze_spaces
+        if model.add_prefix and not self._squeezed:
+            parts.append(decoders.Strip(" ", 1, 0))
+        self.tokenizer.decoder = decoders.Sequence(parts)
         self.original = sentencepiece.SentencePieceProcessor(model_file=path)
         # For words with what stands before them: later settings in a file override the ones above.
         with open(path, "rb") as f:
@@ -152,7 +156,17 @@ class PieceEncoder(WordEncoder):
         return out
 
     def decode(self, ids: list[list[int]]) -> list[str]:
-        return self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        texts = self.tokenizer.decode_batch(ids, skip_special_tokens=False)
+        return [text[self._spaces_before(x) :] for text, x in zip(texts, ids, strict=True)] if self._squeezed else texts
+
+    def _spaces_before(self, ids: list[int]) -> int:
+        """Spaces that a model without extra spaces drops: one from each piece up to the first with other text."""
+        found = 0
+        for piece in map(self.tokenizer.id_to_token, ids):
+            found += piece.startswith(MARKER)
+            if piece != MARKER:
+                break
+        return found
 
     @staticmethod
     def _checked(library: sentencepiece.SentencePieceProcessor, texts: list[str], ids: list[bytes]) -> list[bytes]:
