@@ -1,9 +1,11 @@
-"""Repeated runs of lines by hashes of neighbouring lines.
+"""Repeated runs of lines by winnowing.
 
-Every few neighbouring lines have a hash together, and so has each long line alone.
-A hash that occurred before marks its lines as repeated, and marked lines next to
-each other that follow each other at their first occurrence too are one run. As no
-hash is left out, no repeated run is missed, wherever its parts occur first.
+A window slides over the lines of a text, and the line with the least hash in each
+window is its fingerprint. Equal windows choose equal lines, so a repeated run always
+shares fingerprints with its first occurrence, and lines whose fingerprint stands
+nowhere else are out of the question after one small aggregate. From the places of a
+repeated fingerprint, matches are extended both ways: over the window that chose it, and
+from there over all windows that follow each other at the first occurrence too.
 """
 
 from __future__ import annotations
@@ -38,11 +40,21 @@ def repeated_runs(docs: DataFrame, lines: int = 2) -> DataFrame:
     hashes, long = F.transform("lines", lambda line: F.xxhash64(line)), F.transform("lines", _is_long)
     hashed = stored(texts.select("doc_id", hashes.alias("hashes"), long.alias("long")), "line-hashes")
 
-    together = F.transform("hashes", lambda _, i: F.struct(i.alias("place"), F.lit(lines).alias("n"), F.xxhash64(F.slice("hashes", i + 1, lines)).alias("print")))
-    together = F.slice(together, 1, F.greatest(F.size("hashes") - lines + 1, F.lit(0)))
-    alone = F.transform("hashes", lambda x, i: F.struct(i.alias("place"), F.lit(1).alias("n"), x.alias("print")))
+    def window(start: Column) -> Column:
+        inside = F.slice("hashes", start + 1, lines)
+        least = F.array_min(inside)
+        chosen = start + F.array_position(inside, least).cast("int") - 1
+        return F.struct(start.alias("place"), F.lit(lines).alias("n"), F.xxhash64(inside).alias("print"), least.alias("fingerprint"), chosen.alias("chosen"))
+
+    # A long line is a window of its own.
+    windows = F.slice(F.transform("hashes", lambda _, i: window(i)), 1, F.greatest(F.size("hashes") - lines + 1, F.lit(0)))
+    alone = F.transform("hashes", lambda x, i: F.struct(i.alias("place"), F.lit(1).alias("n"), x.alias("print"), x.alias("fingerprint"), i.alias("chosen")))
     alone = F.filter(alone, lambda x: F.get("long", x["place"]))
-    prints = hashed.select("doc_id", F.explode(F.concat(together, alone)).alias("x")).select("doc_id", "x.*")
+    winnowed = hashed.select("doc_id", F.explode(F.concat(windows, alone)).alias("x")).select("doc_id", "x.*")
+    chosen = F.struct("doc_id", "chosen")
+    again = winnowed.groupBy("fingerprint").agg(F.min(chosen).alias("first"), F.max(chosen).alias("last")).where("first < last")
+    prints = stored(winnowed.join(again, "fingerprint", "left_semi").select("doc_id", "place", "n", "print"), "repeated-fingerprints")
+
     where = F.struct("doc_id", "place")
     firsts = prints.groupBy("print", "n").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first < last")
     matches = prints.join(firsts, ["print", "n"]).where(where > F.col("first"))
