@@ -52,11 +52,14 @@ def repeated_runs(docs: DataFrame, lines: int = 2) -> DataFrame:
     alone = F.filter(alone, lambda x: F.get("long", x["place"]))
     winnowed = hashed.select("doc_id", F.explode(F.concat(windows, alone)).alias("x")).select("doc_id", "x.*")
     chosen = F.struct("doc_id", "chosen")
+    # Stored, so that a join can split the places of a very common line over tasks.
     again = winnowed.groupBy("fingerprint").agg(F.min(chosen).alias("first"), F.max(chosen).alias("last")).where("first < last")
+    again = stored(again.select("fingerprint"), "common-lines")
     prints = stored(winnowed.join(again, "fingerprint", "left_semi").select("doc_id", "place", "n", "print"), "repeated-fingerprints")
 
     where = F.struct("doc_id", "place")
     firsts = prints.groupBy("print", "n").agg(F.min(where).alias("first"), F.max(where).alias("last")).where("first < last")
+    firsts = stored(firsts.select("print", "n", "first"), "first-runs")
     matches = prints.join(firsts, ["print", "n"]).where(where > F.col("first"))
     matches = matches.select(
         "doc_id", "place", (F.col("place") + F.col("n")).alias("end"), F.col("first.doc_id").alias("source"), (F.col("first.place") - F.col("place")).alias("shift")
