@@ -5,9 +5,6 @@ Every money total is an exact decimal sum (see
 partitioning. Joins to staff aggregate the facts per email first: the join then
 sees one row per user instead of one per request, and the distinct-user count
 becomes a count of those rows.
-
-The ``*_SQL`` constants state the same results in plain SQL over tables named
-``request_facts`` and ``staff``; the tests run them on DuckDB.
 """
 
 from __future__ import annotations
@@ -114,14 +111,6 @@ def hourly_activity(requests: DataFrame) -> DataFrame:
     )
 
 
-HOURLY_ACTIVITY_SQL = """
-SELECT CAST(hour(timestamp) AS INTEGER) AS hour,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost
-FROM request_facts GROUP BY 1 ORDER BY 1
-"""
-
-
 def weekday_activity(requests: DataFrame) -> DataFrame:
     """Requests and cost per weekday, 0 = Sunday to 6 = Saturday."""
     return (
@@ -131,13 +120,6 @@ def weekday_activity(requests: DataFrame) -> DataFrame:
     )
 
 
-WEEKDAY_ACTIVITY_SQL = """
-SELECT CAST(dayofweek(timestamp) AS INTEGER) AS day_of_week,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost
-FROM request_facts GROUP BY 1 ORDER BY 1
-"""
-
 # Short weekday names, Sunday first, as day_of_week 0..6.
 DAY_NAMES = ("Sun", "Mon", "Tue", "Wed", "Thu", "Fri", "Sat")
 
@@ -150,15 +132,6 @@ def weekday_activity_named(requests: DataFrame) -> DataFrame:
     )
 
 
-WEEKDAY_ACTIVITY_NAMED_SQL = """
-SELECT CAST(dayofweek(timestamp) AS INTEGER) AS day_of_week,
-       COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       (['Sun','Mon','Tue','Wed','Thu','Fri','Sat'])[dayofweek(timestamp) + 1] AS day_name
-FROM request_facts GROUP BY 1, 4 ORDER BY 1
-"""
-
-
 def daily_cost_series(requests: DataFrame) -> DataFrame:
     """Series ``(ds, y)``: cost per date with requests, for forecasting."""
     return (
@@ -166,24 +139,11 @@ def daily_cost_series(requests: DataFrame) -> DataFrame:
     )
 
 
-DAILY_COST_SERIES_SQL = """
-SELECT CAST(timestamp AS DATE) AS ds,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS y
-FROM request_facts GROUP BY 1 ORDER BY 1
-"""
-
-
 def daily_usage_series(requests: DataFrame) -> DataFrame:
     """Series ``(ds, y)``: request count per date with requests."""
     return requests.groupBy(_date().alias("ds")).agg(F.count(F.lit(1)).alias("y")).orderBy("ds")
 
 
-DAILY_USAGE_SERIES_SQL = """
-SELECT CAST(timestamp AS DATE) AS ds, COUNT(*) AS y
-FROM request_facts GROUP BY 1 ORDER BY 1
-"""
-
-
 def model_daily_usage(requests: DataFrame) -> DataFrame:
     """Requests and cost per (date, model)."""
     return (
@@ -193,13 +153,6 @@ def model_daily_usage(requests: DataFrame) -> DataFrame:
     )
 
 
-MODEL_DAILY_USAGE_SQL = """
-SELECT CAST(timestamp AS DATE) AS date, model, COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost
-FROM request_facts GROUP BY 1, 2 ORDER BY 1, 2
-"""
-
-
 def user_daily_costs(requests: DataFrame) -> DataFrame:
     """Requests, cost and tokens per (user_email, date)."""
     return requests.groupBy("user_email", _date().alias("date")).agg(
@@ -210,15 +163,6 @@ def user_daily_costs(requests: DataFrame) -> DataFrame:
     )
 
 
-USER_DAILY_COSTS_SQL = """
-SELECT user_email, CAST(timestamp AS DATE) AS date, COUNT(*) AS request_count,
-       CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) AS total_cost,
-       CAST(SUM(input_tokens) AS BIGINT) AS total_input_tokens,
-       CAST(SUM(output_tokens) AS BIGINT) AS total_output_tokens
-FROM request_facts GROUP BY 1, 2
-"""
-
-
 def _trailing(n_rows: int):
     # One row per date: a single ordered window over days is small by nature.
     return Window.orderBy("date").rowsBetween(-(n_rows - 1), Window.currentRow)

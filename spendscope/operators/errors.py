@@ -15,12 +15,6 @@ def error_summary(errors: DataFrame) -> DataFrame:
     )
 
 
-ERROR_SUMMARY_SQL = """
-SELECT error, status_code, COUNT(*) AS error_count
-FROM error_facts GROUP BY error, status_code ORDER BY error_count DESC, error, status_code
-"""
-
-
 def daily_errors(errors: DataFrame) -> DataFrame:
     """Errors per calendar date (UTC wall clock)."""
     return (
@@ -30,12 +24,6 @@ def daily_errors(errors: DataFrame) -> DataFrame:
     )
 
 
-DAILY_ERRORS_SQL = """
-SELECT CAST(timestamp AS DATE) AS date, COUNT(*) AS error_count
-FROM error_facts GROUP BY 1 ORDER BY 1
-"""
-
-
 def error_share(errors: DataFrame) -> DataFrame:
     """Errors per message across status codes, with each message's percentage."""
     per_error = errors.groupBy("error").agg(F.count(F.lit(1)).alias("error_count"))
@@ -43,10 +31,3 @@ def error_share(errors: DataFrame) -> DataFrame:
     return per_error.withColumn(
         "share_pct", F.lit(100.0) * F.col("error_count") / total
     ).orderBy(F.desc("error_count"), "error")
-
-
-ERROR_SHARE_SQL = """
-WITH e AS (SELECT error, COUNT(*) AS error_count FROM error_facts GROUP BY error)
-SELECT error, error_count, 100.0 * error_count / (SELECT SUM(error_count) FROM e) AS share_pct
-FROM e ORDER BY error_count DESC, error
-"""

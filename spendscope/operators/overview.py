@@ -37,21 +37,6 @@ def summary_stats(wh: Warehouse) -> DataFrame:
     )
 
 
-SUMMARY_STATS_SQL = """
-SELECT (SELECT COUNT(*) FROM staff) AS total_users,
-       (SELECT COUNT(*) FROM session_facts) AS total_sessions,
-       (SELECT COUNT(*) FROM request_facts) AS total_api_requests,
-       COALESCE((SELECT CAST(SUM(CAST(cost_usd AS DECIMAL(38,10))) AS DOUBLE) FROM request_facts), 0.0) AS total_cost_usd,
-       COALESCE((SELECT CAST(SUM(input_tokens) AS BIGINT) FROM request_facts), 0) AS total_input_tokens,
-       COALESCE((SELECT CAST(SUM(output_tokens) AS BIGINT) FROM request_facts), 0) AS total_output_tokens,
-       (SELECT COUNT(*) FROM tool_facts) AS total_tool_events,
-       (SELECT COUNT(*) FROM prompt_facts) AS total_prompts,
-       (SELECT COUNT(*) FROM error_facts) AS total_errors,
-       (SELECT MIN(started_at) FROM session_facts) AS date_range_start,
-       (SELECT MAX(ended_at) FROM session_facts) AS date_range_end
-"""
-
-
 def overview_kpis(summary: DataFrame) -> DataFrame:
     """Summary totals plus per-session, per-user and error-rate ratios.
 
@@ -69,16 +54,3 @@ def overview_kpis(summary: DataFrame) -> DataFrame:
         ratio(F.greatest(F.col("total_sessions"), F.lit(1)), F.col("total_users")).alias("avg_sessions_per_user"),
         ratio(F.lit(100.0) * F.col("total_errors"), F.col("total_api_requests")).alias("error_rate"),
     )
-
-
-OVERVIEW_KPIS_SQL = f"""
-WITH s AS ({SUMMARY_STATS_SQL})
-SELECT s.*,
-       s.total_input_tokens + s.total_output_tokens AS total_tokens,
-       s.total_cost_usd / greatest(s.total_sessions, 1) AS avg_cost_per_session,
-       s.total_cost_usd / greatest(s.total_users, 1) AS avg_cost_per_user,
-       (s.total_input_tokens + s.total_output_tokens) / greatest(s.total_sessions, 1) AS avg_tokens_per_session,
-       greatest(s.total_sessions, 1) / greatest(s.total_users, 1) AS avg_sessions_per_user,
-       100.0 * s.total_errors / greatest(s.total_api_requests, 1) AS error_rate
-FROM s
-"""

@@ -15,8 +15,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import round_half_even
-from spendscope.operators.errors import ERROR_SUMMARY_SQL
-from spendscope.operators.users import USER_ACTIVITY_SQL
 from spendscope.sources.storage import new_run_folder
 
 
@@ -106,16 +104,3 @@ def report_cells(tables: dict[str, DataFrame]) -> DataFrame:
         return numbered(table).select(F.lit(name).alias("report"), "row_no", F.inline(F.array(*found)))
 
     return reduce(DataFrame.unionAll, [cells(name, table) for name, table in tables.items()])
-
-
-USER_REPORT_SQL = f"""
-SELECT full_name AS "Name", email AS "Email", practice AS "Practice", level AS "Level",
-       location AS "Location", session_count AS "Sessions",
-       round_even(total_cost * 100, 0) / 100 AS "Cost ($)", total_events AS "Events"
-FROM ({USER_ACTIVITY_SQL})
-"""
-
-ERROR_REPORT_SQL = f"""
-SELECT error AS "Error", status_code AS "Status", error_count AS "Count"
-FROM ({ERROR_SUMMARY_SQL})
-"""

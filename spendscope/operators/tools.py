@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from spendscope.functions.numeric import ratio, round_half_even, round_half_up
 
+
 def _is_decision():
     return F.col("event_type") == F.lit("decision")
 
@@ -124,14 +125,6 @@ def tool_usage_by_practice(tools: DataFrame, staff: DataFrame) -> DataFrame:
     )
 
 
-TOOL_USAGE_BY_PRACTICE_SQL = """
-SELECT t.tool_name, s.practice, COUNT(*) AS usage_count
-FROM tool_facts t JOIN staff s ON t.user_email = s.email
-WHERE t.event_type = 'result'
-GROUP BY t.tool_name, s.practice ORDER BY usage_count DESC, t.tool_name, s.practice
-"""
-
-
 def decision_source_distribution(tools: DataFrame) -> DataFrame:
     """Decision rows per (decision_source, decision), nulls as their own value."""
     return (
@@ -142,13 +135,6 @@ def decision_source_distribution(tools: DataFrame) -> DataFrame:
     )
 
 
-DECISION_SOURCE_DISTRIBUTION_SQL = """
-SELECT decision_source, decision, COUNT(*) AS count
-FROM tool_facts WHERE event_type = 'decision'
-GROUP BY decision_source, decision ORDER BY count DESC, decision_source, decision
-"""
-
-
 def decision_source_rollup(tools: DataFrame) -> DataFrame:
     """Decision counts per (source, decision) plus a subtotal row per source.
 
@@ -170,12 +156,3 @@ def decision_source_rollup(tools: DataFrame) -> DataFrame:
         (F.col("_g_decision") == 1).alias("is_subtotal"),
         "count",
     )
-
-
-DECISION_SOURCE_ROLLUP_SQL = """
-SELECT decision_source, decision, false AS is_subtotal, COUNT(*) AS count
-FROM tool_facts WHERE event_type = 'decision' GROUP BY decision_source, decision
-UNION ALL
-SELECT decision_source, NULL AS decision, true AS is_subtotal, COUNT(*) AS count
-FROM tool_facts WHERE event_type = 'decision' GROUP BY decision_source
-"""

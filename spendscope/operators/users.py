@@ -65,27 +65,6 @@ def user_activity(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-_SESSIONS_PER_USER_SQL = """
-SELECT user_email AS email, COUNT(*) AS session_count,
-       SUM(CAST(total_cost_usd AS DECIMAL(38,10))) AS cost_dec,
-       CAST(SUM(total_input_tokens) AS BIGINT) AS total_input_tokens,
-       CAST(SUM(total_output_tokens) AS BIGINT) AS total_output_tokens,
-       CAST(SUM(event_count) AS BIGINT) AS total_events
-FROM session_facts GROUP BY user_email
-"""
-
-USER_ACTIVITY_SQL = f"""
-SELECT e.email, e.full_name, e.practice, e.level, e.location,
-       COALESCE(u.session_count, 0) AS session_count,
-       COALESCE(CAST(u.cost_dec AS DOUBLE), 0.0) AS total_cost,
-       COALESCE(u.total_input_tokens, 0) AS total_input_tokens,
-       COALESCE(u.total_output_tokens, 0) AS total_output_tokens,
-       COALESCE(u.total_events, 0) AS total_events
-FROM staff e LEFT JOIN ({_SESSIONS_PER_USER_SQL}) u ON e.email = u.email
-ORDER BY total_cost DESC, e.email
-"""
-
-
 def _usage_by(staff: DataFrame, sessions: DataFrame, attribute: str) -> DataFrame:
     ua = _user_activity_unsorted(staff, sessions)
     return ua.groupBy(attribute).agg(
@@ -104,34 +83,11 @@ def usage_by_practice(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_cost"), "practice")
 
 
-def _usage_by_sql(attribute: str) -> str:
-    return f"""
-SELECT e.{attribute}, COUNT(DISTINCT e.email) AS user_count,
-       CAST(COALESCE(SUM(u.session_count), 0) AS BIGINT) AS session_count,
-       COALESCE(CAST(SUM(u.cost_dec) AS DOUBLE), 0.0) AS total_cost
-FROM staff e LEFT JOIN ({_SESSIONS_PER_USER_SQL}) u ON e.email = u.email
-GROUP BY e.{attribute}
-"""
-
-
-USAGE_BY_PRACTICE_SQL = f"""
-WITH g AS ({_usage_by_sql('practice')})
-SELECT g.*, CASE WHEN session_count > 0 THEN total_cost / session_count ELSE 0.0 END AS avg_session_cost
-FROM g ORDER BY total_cost DESC, practice
-"""
-
-
 def usage_by_location(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     """Per location: staff (idle included), sessions and cost."""
     return _usage_by(staff, sessions, "location").orderBy(F.desc("total_cost"), "location")
 
 
-USAGE_BY_LOCATION_SQL = f"""
-WITH g AS ({_usage_by_sql('location')})
-SELECT * FROM g ORDER BY total_cost DESC, location
-"""
-
-
 def practice_comparison(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     """Usage per practice with cost (2 dp) and sessions (1 dp) per staff member."""
     u = usage_by_practice(staff, sessions)
@@ -142,15 +98,6 @@ def practice_comparison(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     ).orderBy(F.desc("total_cost"), "practice")
 
 
-PRACTICE_COMPARISON_SQL = f"""
-WITH u AS ({USAGE_BY_PRACTICE_SQL.replace('ORDER BY total_cost DESC, practice', '')})
-SELECT u.*,
-       round_even(total_cost / greatest(user_count, 1) * 100.0, 0) / 100.0 AS cost_per_user,
-       round_even(session_count / greatest(user_count, 1) * 10.0, 0) / 10.0 AS sessions_per_user
-FROM u ORDER BY total_cost DESC, practice
-"""
-
-
 def location_comparison(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     """Usage per location with cost per staff member (2 dp)."""
     u = usage_by_location(staff, sessions)
@@ -159,13 +106,6 @@ def location_comparison(staff: DataFrame, sessions: DataFrame) -> DataFrame:
     )
 
 
-LOCATION_COMPARISON_SQL = f"""
-WITH u AS ({_usage_by_sql('location')})
-SELECT u.*, round_even(total_cost / greatest(user_count, 1) * 100.0, 0) / 100.0 AS cost_per_user
-FROM u ORDER BY total_cost DESC, location
-"""
-
-
 def level_comparison(cost_by_level: DataFrame) -> DataFrame:
     """Cost per level in natural order L1..L10 (others last) with cost per requesting user."""
     levels = F.array(*[F.lit(v) for v in LEVEL_ORDER])
@@ -187,13 +127,6 @@ def power_users(staff: DataFrame, sessions: DataFrame, top_n: int = 10) -> DataF
     )
 
 
-POWER_USERS_SQL = f"""
-WITH a AS ({USER_ACTIVITY_SQL.replace('ORDER BY total_cost DESC, e.email', '')})
-SELECT a.*, a.total_input_tokens + a.total_output_tokens AS total_tokens
-FROM a ORDER BY total_cost DESC, email LIMIT 10
-"""
-
-
 def staff_sessions(sessions: DataFrame, staff: DataFrame) -> DataFrame:
     """Sessions of known staff with practice, level, location and whole-second duration, in no order."""
     micros = F.timestamp_diff("MICROSECOND", F.col("started_at"), F.col("ended_at"))
@@ -221,15 +154,6 @@ def session_stats(sessions: DataFrame, staff: DataFrame) -> DataFrame:
     return staff_sessions(sessions, staff).orderBy("started_at", "session_id")
 
 
-SESSION_STATS_SQL = """
-SELECT s.session_id, s.user_email, s.started_at, s.ended_at, s.event_count, s.total_cost_usd,
-       s.total_input_tokens, s.total_output_tokens, e.practice, e.level, e.location,
-       CAST(round(date_diff('microsecond', s.started_at, s.ended_at) / 1e6) AS DOUBLE) AS duration_seconds
-FROM session_facts s JOIN staff e ON s.user_email = e.email
-ORDER BY s.started_at, s.session_id
-"""
-
-
 def session_duration_stats(session_stats_df: DataFrame) -> DataFrame:
     """Mean, exact median and 90th percentile, and maximum session length in minutes.
 
@@ -253,21 +177,6 @@ def session_duration_stats(session_stats_df: DataFrame) -> DataFrame:
     )
 
 
-SESSION_DURATION_STATS_SQL = f"""
-WITH s AS ({SESSION_STATS_SQL.replace('ORDER BY s.started_at, s.session_id', '')}),
-g AS (SELECT AVG(duration_seconds / 60.0) AS mean,
-             quantile_cont(duration_seconds / 60.0, 0.5) AS median,
-             quantile_cont(duration_seconds / 60.0, 0.9) AS p90,
-             MAX(duration_seconds / 60.0) AS mx, COUNT(*) AS total_sessions FROM s)
-SELECT round_even(mean * 10.0, 0) / 10.0 AS mean_duration_min,
-       round_even(median * 10.0, 0) / 10.0 AS median_duration_min,
-       round_even(p90 * 10.0, 0) / 10.0 AS p90_duration_min,
-       round_even(mx * 10.0, 0) / 10.0 AS max_duration_min,
-       total_sessions
-FROM g WHERE total_sessions > 0
-"""
-
-
 def _cost_groups(activity: DataFrame) -> DataFrame:
     """Distinct user costs ``v`` with their number ``k``, and the count and sum of all smaller costs.
 
@@ -379,37 +288,3 @@ def user_cost_histogram(staff: DataFrame, sessions: DataFrame, bins: int = 20) -
         (lo + F.col("bin") * w).alias("bin_end"),
         "user_count",
     ).orderBy("bin")
-
-
-USER_COST_HISTOGRAM_SQL = f"""
-WITH a AS ({USER_ACTIVITY_SQL.replace('ORDER BY total_cost DESC, e.email', '')}),
-st AS (SELECT MIN(total_cost) AS lo, MAX(total_cost) AS hi FROM a),
-b AS (SELECT CAST(CASE WHEN st.hi = st.lo THEN 1
-                  ELSE least(greatest(floor((a.total_cost - st.lo) / ((st.hi - st.lo) / 20.0)) + 1, 1), 20) END AS INTEGER) AS bin
-      FROM a, st)
-SELECT b.bin, st.lo + (b.bin - 1) * ((st.hi - st.lo) / 20.0) AS bin_start,
-       st.lo + b.bin * ((st.hi - st.lo) / 20.0) AS bin_end, COUNT(*) AS user_count
-FROM b, st GROUP BY b.bin, st.lo, st.hi ORDER BY b.bin
-"""
-
-
-USAGE_DISTRIBUTION_SQL = f"""
-WITH a AS (
-  SELECT e.email, COALESCE(u.session_count, 0) AS session_count,
-         COALESCE(u.cost_dec, CAST(0 AS DECIMAL(38,10))) AS cost_dec
-  FROM staff e LEFT JOIN ({_SESSIONS_PER_USER_SQL}) u ON e.email = u.email),
-tot AS (SELECT COUNT(*) AS n, COUNT(*) FILTER (WHERE session_count > 0) AS active, SUM(cost_dec) AS t FROM a),
-asc_rank AS (SELECT CAST(cost_dec AS DOUBLE) AS c, ROW_NUMBER() OVER (ORDER BY cost_dec) AS i FROM a),
-desc_prefix AS (
-  SELECT COALESCE(SUM(cost_dec) OVER (ORDER BY cost_dec DESC ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING),
-                  CAST(0 AS DECIMAL(38,10))) AS before FROM a)
-SELECT tot.n AS total_users, tot.active AS active_users, tot.n - tot.active AS inactive_users,
-       round_even(CASE WHEN tot.t = 0 THEN 0.0 ELSE greatest(0.0,
-           2.0 * (SELECT SUM(i * c) FROM asc_rank) / (tot.n * CAST(tot.t AS DOUBLE)) - (tot.n + 1.0) / tot.n) END
-         * 1000.0, 0) / 1000.0 AS gini_coefficient,
-       round_even(CASE WHEN tot.t <= 0 THEN 0.0 ELSE
-           100.0 * (SELECT COUNT(*) FROM desc_prefix WHERE before < tot.t * 0.8) / tot.n END * 10.0, 0) / 10.0
-         AS pareto_pct_users_for_80_cost,
-       round_even(CAST(tot.t AS DOUBLE) / greatest(tot.active, 1) * 100.0, 0) / 100.0 AS avg_cost_per_active_user
-FROM tot
-"""

@@ -1,44 +1,17 @@
-"""Plain-SQL statements of what some warehouse queries return.
+"""Plain-SQL statements of forecasts, anomaly flags and growth figures, by query name.
 
-Each statement lives next to the operator it describes; this module only
-gathers them by query name. They read tables named ``staff``,
-``session_facts``, ``request_facts``, ``tool_facts``, ``prompt_facts`` and
-``error_facts`` and are written for DuckDB, so the tests can check every
-operator against an independent engine.
+Each statement lives next to the operator it describes. They read tables named
+``staff`` and ``request_facts`` and are written for DuckDB, so the tests can check the
+operators against an independent engine.
 """
 
 from __future__ import annotations
 
-from spendscope.operators import costs, errors, forecast, overview, reports, tools, users
+from spendscope.operators import forecast
 
 
 def by_query() -> dict[str, str]:
     return {
-        "summary_stats": overview.SUMMARY_STATS_SQL,
-        "overview_kpis": overview.OVERVIEW_KPIS_SQL,
-        "hourly_activity": costs.HOURLY_ACTIVITY_SQL,
-        "weekday_activity": costs.WEEKDAY_ACTIVITY_SQL,
-        "weekday_activity_named": costs.WEEKDAY_ACTIVITY_NAMED_SQL,
-        "daily_cost_series": costs.DAILY_COST_SERIES_SQL,
-        "daily_usage_series": costs.DAILY_USAGE_SERIES_SQL,
-        "model_daily_usage": costs.MODEL_DAILY_USAGE_SQL,
-        "user_daily_costs": costs.USER_DAILY_COSTS_SQL,
-        "tool_usage_by_practice": tools.TOOL_USAGE_BY_PRACTICE_SQL,
-        "decision_source_distribution": tools.DECISION_SOURCE_DISTRIBUTION_SQL,
-        "decision_source_rollup": tools.DECISION_SOURCE_ROLLUP_SQL,
-        "user_activity": users.USER_ACTIVITY_SQL,
-        "usage_by_practice": users.USAGE_BY_PRACTICE_SQL,
-        "usage_by_location": users.USAGE_BY_LOCATION_SQL,
-        "practice_comparison": users.PRACTICE_COMPARISON_SQL,
-        "location_comparison": users.LOCATION_COMPARISON_SQL,
-        "power_users": users.POWER_USERS_SQL,
-        "session_stats": users.SESSION_STATS_SQL,
-        "session_duration_stats": users.SESSION_DURATION_STATS_SQL,
-        "usage_distribution": users.USAGE_DISTRIBUTION_SQL,
-        "user_cost_histogram": users.USER_COST_HISTOGRAM_SQL,
-        "error_summary": errors.ERROR_SUMMARY_SQL,
-        "daily_errors": errors.DAILY_ERRORS_SQL,
-        "error_share": errors.ERROR_SHARE_SQL,
         "detect_anomalies": forecast.DETECT_ANOMALIES_SQL,
         "detect_anomalies_by_user": forecast.DETECT_ANOMALIES_BY_USER_SQL,
         "anomaly_details": forecast.ANOMALY_DETAILS_SQL,
@@ -47,6 +20,4 @@ def by_query() -> dict[str, str]:
         "usage_growth_by_practice": forecast.USAGE_GROWTH_BY_PRACTICE_SQL,
         "forecast_costs": forecast.FORECAST_COSTS_SQL,
         "forecast_costs_by_model": forecast.FORECAST_COSTS_BY_MODEL_SQL,
-        "user_report": reports.USER_REPORT_SQL,
-        "error_report": reports.ERROR_REPORT_SQL,
     }

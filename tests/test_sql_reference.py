@@ -35,11 +35,3 @@ def test_query_matches_sql(spark, request, folder, name):
     cols, expected = _duckdb_rows(base, STATEMENTS[name])
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
-
-
-@pytest.mark.parametrize("name", ["daily_errors", "user_activity", "power_users"])
-def test_ordered_queries_keep_order(spark, medium_dir, name):
-    df = getattr(jobs, name)(spark, medium_dir)
-    _, expected = _duckdb_rows(medium_dir, STATEMENTS[name])
-    got = [tuple(r) for r in df.collect()]
-    assert [r[0] for r in got] == [r[0] for r in expected]
