@@ -29,9 +29,12 @@ _ID = np.dtype("<u4")
 
 
 class WordCache:
-    """Ids of recent words in two generations, so that its size stays bounded."""
+    """Ids of recent words in two generations, so that its size stays bounded.
 
-    def __init__(self, size: int = 400_000, longest: int = 64):
+    A dictionary doubles its table at some 350,000 words; ``size`` stays below that.
+    """
+
+    def __init__(self, size: int = 340_000, longest: int = 64):
         self.size, self.longest = size, longest
         self.young: dict[str, bytes] = {}
         self.old: dict[str, bytes] = {}

@@ -23,15 +23,21 @@ from pyspark.sql import functions as F
 from spendscope.llm.common import stored, text_of
 from spendscope.llm.encoding import bounded, byte_level_encoder
 
+#: Text encoded at once: its words and ids take over ten times as much memory, in every task.
+SLICE_BYTES = 2 << 20
 _PIECE = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
 
 def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int) -> DataFrame:
     """Pieces of at most ``length`` ids of every document; only the first may be shorter."""
+    texts = docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text"))
+    return texts.mapInArrow(_tokenised(tokenizer, length, end_id), _PIECE)
 
+
+def _tokenised(tokenizer: str, length: int, end_id: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = byte_level_encoder(tokenizer)
-        for part in (part for batch in batches for part in bounded(batch)):
+        for part in (part for batch in batches for part in bounded(batch, size=SLICE_BYTES)):
             ids, sizes = encoder.encode(part["text"])
             ids = np.insert(ids, np.cumsum(sizes), end_id)
             sizes = sizes + 1
@@ -49,7 +55,7 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, length: int, end_id: int)
                 ["doc_id", "piece", "start", "length", "ids_crc32"],
             )
 
-    return docs.select(F.col("doc_id").cast("long"), text_of(docs).alias("text")).mapInArrow(run, _PIECE)
+    return run
 
 
 def pack(
